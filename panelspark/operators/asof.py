@@ -106,3 +106,52 @@ def asof_forward(
     )
     out = union.withColumn(name, F.first("__pay", ignorenulls=True).over(spec))
     return out.where(F.col("__side") == 0).select(*left.columns, name)
+
+
+def asof_join_many(
+    left: DataFrame,
+    on: Sequence[str],
+    left_time: str | Column,
+    rights: Sequence[tuple[str, DataFrame, str | Column, Sequence[str | Column], Sequence[str | Column]]],
+    strict: bool = False,
+) -> DataFrame:
+    """Several as-of joins on the same key in one sort.
+
+    ``rights`` holds ``(name, df, time, payload, order)`` tuples; each left
+    row gets struct ``name`` with the payload of that source's latest row at
+    or before its time (``order`` breaks ties, the last wins). All sources
+    share one exchange and one sort on the key.
+    """
+    on = list(on)
+    lt = F.col(left_time) if isinstance(left_time, str) else left_time
+    keyed = [F.col(k).alias(f"__k{i}") for i, k in enumerate(on)]
+    parts = []
+    types = {}
+    for j, (name, df, rtime, payload, order) in enumerate(rights):
+        rt = F.col(rtime) if isinstance(rtime, str) else rtime
+        sel = df.select(
+            *[F.col(k).alias(f"__k{i}") for i, k in enumerate(on)],
+            rt.alias("__t"),
+            F.lit(2 if strict else 0).alias("__side"),
+            *[(F.col(o) if isinstance(o, str) else o).alias(f"__o{j}_{i}") for i, o in enumerate(order)],
+            F.struct(*[F.col(p) if isinstance(p, str) else p for p in payload]).alias(f"__p_{name}"),
+        )
+        types[name] = sel.schema[f"__p_{name}"].dataType
+        parts.append(sel)
+    lrows = left.select(
+        "*", *keyed, lt.alias("__t"), F.lit(1).alias("__side"),
+        *[F.lit(None).cast(t).alias(f"__p_{n}") for n, t in types.items()],
+    )
+    union = lrows
+    for p in parts:
+        union = union.unionByName(p, allowMissingColumns=True)
+    order_cols = [c for c in union.columns if c.startswith("__o")]
+    spec = (
+        Window.partitionBy(*[f"__k{i}" for i in range(len(on))])
+        .orderBy("__t", "__side", *order_cols)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    out = union.select(
+        "*", *[F.last(f"__p_{n}", ignorenulls=True).over(spec).alias(n) for n in types]
+    ).where(F.col("__side") == 1)
+    return out.select(*left.columns, *types.keys())

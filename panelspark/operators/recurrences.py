@@ -10,10 +10,18 @@ fits a task. Only the key, the date and the inputs cross to Python.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from pyspark import cloudpickle
+
+# Kernels travel with each task by value, so executors need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 KEYS = ["sec_code", "trade_date"]
 
 

@@ -83,3 +83,21 @@ def parabolic_sar(spark: SparkSession, data_dir: str) -> DataFrame:
 def supertrend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supertrend bands and direction at 3 ten-bar ATRs."""
     return rec.supertrend(adjusted_bars(spark, data_dir))
+
+
+def signal_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MACD live state as open (true) and close (false) events."""
+    from pyspark.sql import functions as F
+
+    from panelspark.operators.signals import signal_events as events
+
+    m = macd(spark, data_dir)
+    sig = m.select("sec_code", "trade_date", F.when(F.col("live") == 1, True).when(F.col("live") == -1, False).alias("signal"))
+    return events(sig)
+
+
+def macd_reversal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First bullish MACD bar after at least five bearish ones."""
+    from panelspark.operators.signals import reversal_after
+
+    return reversal_after(macd(spark, data_dir)).select("sec_code", "trade_date", "diff")

@@ -1,0 +1,236 @@
+"""A keyed table of Parquet files with atomic, partition-wise commits.
+
+Plain Parquet has no transactions, so a table here is a folder of immutable
+data folders plus numbered manifests. A manifest lists, per partition value
+(for bars: the year), the folder that holds that partition's current files.
+A write puts new files in a fresh folder and then adds the next manifest
+under a new name; readers always use the highest manifest. A write that
+stops half-way leaves only unreferenced folders, so the old table stays
+readable and a rerun starts again from the same manifest. Upserts and
+deletes rewrite only the partitions they touch.
+
+All file operations go through Hadoop's FileSystem API, so the same code
+works on a local disk, HDFS or an object store. One writer per table is
+assumed.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MANIFESTS = "_manifests"
+
+
+class _FS:
+    def __init__(self, spark: SparkSession, root: str):
+        jvm = spark._jvm
+        self._jvm = jvm
+        self.path = lambda p: jvm.org.apache.hadoop.fs.Path(p)
+        self.fs = self.path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, p: str) -> bool:
+        return self.fs.exists(self.path(p))
+
+    def list_names(self, p: str) -> list[str]:
+        if not self.exists(p):
+            return []
+        return [s.getPath().getName() for s in self.fs.listStatus(self.path(p))]
+
+    def read_text(self, p: str) -> str:
+        stream = self.fs.open(self.path(p))
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
+    def write_new(self, p: str, text: str) -> None:
+        """Write a file under a temporary name, then rename it into place."""
+        tmp = f"{p}.tmp-{uuid.uuid4().hex[:8]}"
+        out = self.fs.create(self.path(tmp), False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if not self.fs.rename(self.path(tmp), self.path(p)):
+            raise RuntimeError(f"manifest {p} already exists: another writer committed first")
+
+
+class PartitionedTable:
+    """A table partitioned by one column, committed through manifests."""
+
+    def __init__(self, spark: SparkSession, root: str, partition_by: str, keys: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition_by = partition_by
+        self.keys = list(keys)
+        self._fs = _FS(spark, self.root)
+
+    # ----------------------------------------------------------- manifests
+    def _manifest_names(self) -> list[str]:
+        names = [n for n in self._fs.list_names(f"{self.root}/{MANIFESTS}") if n.endswith(".json")]
+        return sorted(names)
+
+    def version(self) -> int:
+        names = self._manifest_names()
+        return int(names[-1].split(".")[0]) if names else 0
+
+    def manifest(self) -> dict:
+        names = self._manifest_names()
+        if not names:
+            return {"version": 0, "partitions": {}, "schema": None}
+        return json.loads(self._fs.read_text(f"{self.root}/{MANIFESTS}/{names[-1]}"))
+
+    def _commit(self, partitions: dict[str, list[str]], schema_json: str) -> int:
+        version = self.version() + 1
+        body = {"version": version, "partition_by": self.partition_by, "partitions": partitions, "schema": schema_json}
+        self._fs.write_new(f"{self.root}/{MANIFESTS}/{version:08d}.json", json.dumps(body, sort_keys=True))
+        return version
+
+    # ---------------------------------------------------------------- read
+    def read(self) -> DataFrame:
+        """The table as of its latest manifest."""
+        m = self.manifest()
+        if not m["partitions"]:
+            raise FileNotFoundError(f"no committed data in {self.root}")
+        from pyspark.sql.types import StructType
+
+        schema = StructType.fromJson(json.loads(m["schema"]))
+        by_base: dict[str, list[str]] = {}
+        for folders in m["partitions"].values():
+            for folder in folders:
+                by_base.setdefault(folder.rsplit("/", 1)[0], []).append(folder)
+        frames = [
+            self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
+            for base, folders in sorted(by_base.items())
+        ]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out.select(*schema.fieldNames())
+
+    # --------------------------------------------------------------- write
+    def _write_partitions(self, df: DataFrame, sort_by: Sequence[str]) -> dict[str, list[str]]:
+        """Write ``df`` into a fresh folder, one sub-folder per partition
+        value; files hold disjoint, sorted key ranges."""
+        base = f"{self.root}/data-{uuid.uuid4().hex[:12]}"
+        order = [self.partition_by, *sort_by]
+        parts = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        (
+            df.repartitionByRange(parts, *order)
+            .sortWithinPartitions(*order)
+            .write.mode("errorifexists")
+            .partitionBy(self.partition_by)
+            .parquet(base)
+        )
+        written = {}
+        for name in self._fs.list_names(base):
+            if name.startswith(f"{self.partition_by}="):
+                written[name.split("=", 1)[1]] = [f"{base}/{name}"]
+        return written
+
+    def overwrite(self, df: DataFrame, sort_by: Sequence[str] = ()) -> int:
+        """Replace the whole table in one commit."""
+        written = self._write_partitions(df, sort_by or self.keys)
+        return self._commit(written, df.schema.json())
+
+    def upsert(self, batch: DataFrame, sort_by: Sequence[str] = ()) -> int:
+        """Incoming rows replace stored rows with the same key; only the
+        partitions the batch touches are rewritten."""
+        m = self.manifest()
+        if not m["partitions"]:
+            return self.overwrite(batch, sort_by)
+        touched = _partition_values(batch, self.partition_by)
+        stored = self.read()
+        kept = stored.where(_in_values(self.partition_by, touched)).join(
+            batch.select(*self.keys), on=self.keys, how="left_anti"
+        )
+        merged = kept.unionByName(batch.select(*stored.columns))
+        written = self._write_partitions(merged, sort_by or self.keys)
+        partitions = dict(m["partitions"])
+        for value in touched:
+            partitions.pop(value, None)
+        partitions.update(written)
+        return self._commit(partitions, m["schema"])
+
+    def insert_new(self, batch: DataFrame, sort_by: Sequence[str] = ()) -> int:
+        """Append batch rows whose key is not stored yet; stored rows win.
+        Only new files are written; existing partitions keep theirs."""
+        m = self.manifest()
+        if not m["partitions"]:
+            return self.overwrite(batch, sort_by)
+        stored = self.read()
+        fresh = batch.select(*stored.columns).join(stored.select(*self.keys), on=self.keys, how="left_anti")
+        written = self._write_partitions(fresh, sort_by or self.keys)
+        partitions = {k: list(v) for k, v in m["partitions"].items()}
+        for value, folders in written.items():
+            partitions.setdefault(value, []).extend(folders)
+        return self._commit(partitions, m["schema"])
+
+    def delete_where(self, condition: Column) -> int:
+        """Remove rows where ``condition`` is true; rows where it is null
+        stay. Partitions that become empty are dropped from the table."""
+        m = self.manifest()
+        stored = self.read()
+        doomed = stored.where(F.coalesce(condition, F.lit(False)))
+        touched = _partition_values(doomed, self.partition_by)
+        if not touched:
+            return m["version"]
+        keep = stored.where(_in_values(self.partition_by, touched)).where(~F.coalesce(condition, F.lit(False)))
+        written = self._write_partitions(keep, self.keys)
+        partitions = {k: v for k, v in m["partitions"].items() if k not in touched}
+        partitions.update(written)
+        return self._commit(partitions, m["schema"])
+
+
+def _partition_values(df: DataFrame, column: str) -> list[str]:
+    """Distinct partition values (as folder text). Partition values are few
+    (years or days), so this small list is the only thing collected."""
+    rows = df.select(F.col(column).cast("string").alias("v")).distinct().collect()
+    return sorted("__HIVE_DEFAULT_PARTITION__" if r.v is None else r.v for r in rows)
+
+
+def _in_values(column: str, values: Sequence[str]) -> Column:
+    plain = [v for v in values if v != "__HIVE_DEFAULT_PARTITION__"]
+    cond = F.col(column).cast("string").isin(plain)
+    if len(plain) != len(values):
+        cond = cond | F.col(column).isNull()
+    return cond
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """UTF-8, comma-separated, header line, quoting where needed; nulls are
+    empty fields and empty strings are quoted so they read back as ''."""
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("encoding", "UTF-8")
+        .option("quoteAll", False)
+        .option("escape", '"')
+        .option("nullValue", "")
+        .option("emptyValue", '""')
+        .csv(path)
+    )
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read files written by :func:`write_csv` back under a declared schema."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("encoding", "UTF-8")
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )

@@ -71,3 +71,13 @@ def rolling_min(c: Column | str, n: int, spec: WindowSpec) -> Column:
 
 def rolling_std_pop(c: Column | str, n: int, spec: WindowSpec) -> Column:
     return full(F.stddev_pop, c, n, spec)
+
+
+def round_half_even(c: Column | str, digits: int) -> Column:
+    """Round like NumPy: scale, round half-even on the binary value, unscale.
+
+    Spark's ``bround`` rounds the shortest decimal text of a double, which
+    disagrees with NumPy and DuckDB whenever that text ends in an exact 5
+    but the stored value is slightly above or below it."""
+    scale = float(10 ** digits)
+    return F.rint(_col(c) * scale) / scale

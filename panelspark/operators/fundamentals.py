@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.columns import safe_div
+from panelspark.functions.columns import round_half_even, safe_div
 from panelspark.functions.dates import day_number, month_index
 from panelspark.operators.asof import asof_join, asof_join_many
 
@@ -82,7 +82,7 @@ def daily_valuation(bars: DataFrame, reports: DataFrame, ttm_rows: DataFrame) ->
     cap = F.col("close") * shares
 
     def ratio(divisor: Column) -> Column:
-        return F.bround(safe_div(cap, divisor), 2)
+        return round_half_even(safe_div(cap, divisor), 2)
 
     return joined.where(shares.isNotNull()).select(
         "sec_code", "trade_date",

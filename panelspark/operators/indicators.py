@@ -19,6 +19,7 @@ from panelspark.functions.columns import (
     rolling_min,
     rolling_std_pop,
     rolling_sum,
+    round_half_even,
     safe_div,
     series_window,
     strict_greatest,
@@ -57,14 +58,18 @@ def atr(bars: DataFrame, n: int = 14) -> DataFrame:
     return true_range(bars).withColumn(f"atr{n}", rolling_mean("tr", n, series_window()))
 
 
+def _round3(c):
+    return round_half_even(c, 3)
+
+
 def bollinger(bars: DataFrame, n: int = 20, width: float = 2.0) -> DataFrame:
     """Mean of n closes +- width population deviations, 3 dp; band width."""
     mid = rolling_mean("close", n, series_window())
     sd = rolling_std_pop("close", n, series_window())
     df = bars.select(*KEYS, mid.alias("_mid"), sd.alias("_sd"))
-    upper = F.bround(F.col("_mid") + width * F.col("_sd"), 3)
-    lower = F.bround(F.col("_mid") - width * F.col("_sd"), 3)
-    mid3 = F.bround(F.col("_mid"), 3)
+    upper = _round3(F.col("_mid") + width * F.col("_sd"))
+    lower = _round3(F.col("_mid") - width * F.col("_sd"))
+    mid3 = _round3(F.col("_mid"))
     return df.select(
         *KEYS, mid3.alias("mid"), upper.alias("upper"), lower.alias("lower"),
         safe_div(upper - lower, mid3).alias("width"),
@@ -77,7 +82,7 @@ def williams_r(bars: DataFrame, lengths: Sequence[int] = (10, 6)) -> DataFrame:
     for n in lengths:
         hh = rolling_max("high", n, series_window())
         ll = rolling_min("low", n, series_window())
-        cols.append(F.bround(safe_div(100 * (hh - F.col("close")), hh - ll), 3).alias(f"wr{n}"))
+        cols.append(_round3(safe_div(100 * (hh - F.col("close")), hh - ll)).alias(f"wr{n}"))
     return bars.select(*KEYS, *cols)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.operators import indicators as ind
 from panelspark.operators import recurrences as rec
-from panelspark.plans.inputs import adjusted_bars
+from panelspark.plans.inputs import ADJUSTED_BARS_CTE, adjusted_bars, with_ctes
 
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +101,70 @@ def macd_reversal(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelspark.operators.signals import reversal_after
 
     return reversal_after(macd(spark, data_dir)).select("sec_code", "trade_date", "diff")
+
+
+# ------------------------------------------------------------------ oracles
+
+def _frame(n: int) -> str:
+    return f"(PARTITION BY sec_code ORDER BY trade_date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+def _full_avg(x: str, n: int) -> str:
+    return f"CASE WHEN count({x}) OVER {_frame(n)} = {n} THEN avg({x}) OVER {_frame(n)} END"
+
+
+MOVING_AVERAGES_SQL = with_ctes(
+    ADJUSTED_BARS_CTE,
+    "SELECT sec_code, trade_date, "
+    + ", ".join(f"{_full_avg('close', n)} AS ma{n}" for n in (5, 10, 20, 60, 120, 250))
+    + f", {_full_avg('volume', 5)} AS vol_ma5 FROM adjusted_bars",
+)
+
+TRUE_RANGE_SQL = with_ctes(
+    ADJUSTED_BARS_CTE + """,
+tr AS (
+  SELECT sec_code, trade_date,
+    CASE WHEN p IS NOT NULL THEN greatest(high - low, abs(high - p), abs(low - p)) END AS tr
+  FROM (SELECT *, lag(close) OVER (PARTITION BY sec_code ORDER BY trade_date) AS p FROM adjusted_bars)
+)""",
+    f"SELECT sec_code, trade_date, tr, {_full_avg('tr', 14)} AS atr14 FROM tr",
+)
+
+BALANCE_VOLUME_SQL = with_ctes(
+    ADJUSTED_BARS_CTE,
+    """SELECT sec_code, trade_date, sum(s) OVER (PARTITION BY sec_code ORDER BY trade_date
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / 10000.0 AS obv
+       FROM (SELECT *, CASE WHEN close > lag(close) OVER w THEN volume WHEN close < lag(close) OVER w THEN -volume
+                  ELSE 0.0 END AS s FROM adjusted_bars WINDOW w AS (PARTITION BY sec_code ORDER BY trade_date))""",
+)
+
+RUNNING_VWAP_SQL = with_ctes(
+    ADJUSTED_BARS_CTE,
+    """SELECT sec_code, trade_date, CASE WHEN sv <> 0 THEN stv / sv END AS vwap FROM (
+         SELECT *, sum((high + low + close) / 3 * volume) OVER w AS stv, sum(volume) OVER w AS sv FROM adjusted_bars
+         WINDOW w AS (PARTITION BY sec_code ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))""",
+)
+
+WILLIAMS_SQL = with_ctes(
+    ADJUSTED_BARS_CTE,
+    "SELECT sec_code, trade_date, "
+    + ", ".join(
+        f"round_even(1000 * (CASE WHEN count(high) OVER {_frame(n)} = {n} AND max(high) OVER {_frame(n)} <> min(low) OVER {_frame(n)} "
+        f"THEN 100 * (max(high) OVER {_frame(n)} - close) / (max(high) OVER {_frame(n)} - min(low) OVER {_frame(n)}) END), 0) / 1000 AS wr{n}"
+        for n in (10, 6)
+    )
+    + " FROM adjusted_bars",
+)
+
+BANDS_SQL = with_ctes(
+    ADJUSTED_BARS_CTE + f""",
+b AS (
+  SELECT sec_code, trade_date, {_full_avg('close', 20)} AS m,
+         CASE WHEN count(close) OVER {_frame(20)} = 20 THEN stddev_pop(close) OVER {_frame(20)} END AS sd
+  FROM adjusted_bars
+)""",
+    """SELECT sec_code, trade_date, mid, upper, lower, CASE WHEN mid <> 0 THEN (upper - lower) / mid END AS width
+       FROM (SELECT sec_code, trade_date, round_even(1000 * m, 0) / 1000 AS mid,
+                    round_even(1000 * (m + 2 * sd), 0) / 1000 AS upper, round_even(1000 * (m - 2 * sd), 0) / 1000 AS lower
+             FROM b)""",
+)

@@ -13,7 +13,20 @@ from panelspark.operators import signals as sig
 from panelspark.operators import stats
 from panelspark.operators.adjust import adjust_backward as _adjust_backward
 from panelspark.operators.adjust import adjust_forward as _adjust_forward
-from panelspark.plans.inputs import adjusted_bars, calendar, clean_bars, factors, master, raw
+from panelspark.plans.inputs import (
+    ADJUSTED_BARS_CTE,
+    CALENDAR_CTE,
+    CHANGES_CTE,
+    CLEAN_BARS_CTE,
+    MASTER_CTE,
+    adjusted_bars,
+    calendar,
+    clean_bars,
+    factors,
+    master,
+    raw,
+    with_ctes,
+)
 
 KEYS = ["sec_code", "trade_date"]
 
@@ -429,3 +442,198 @@ def missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.where(F.col("start_date") <= F.col("end_date")).select(
         "sec_code", "start_date", "end_date", (F.col("end_no") - F.col("start_no") + 1).cast("bigint").alias("missing_days")
     )
+
+
+# ------------------------------------------------------------------ oracles
+
+ADJUSTED_BARS_SQL = with_ctes(
+    ADJUSTED_BARS_CTE,
+    "SELECT sec_code, trade_date, hfq_factor, open, high, low, close, volume, amount FROM adjusted_bars",
+)
+
+FORWARD_ADJUSTED_SQL = with_ctes(
+    ADJUSTED_BARS_CTE,
+    """SELECT sec_code, trade_date, open / lf AS open, high / lf AS high, low / lf AS low, close / lf AS close,
+              volume * lf AS volume
+       FROM (SELECT *, last_value(hfq_factor) OVER (PARTITION BY sec_code ORDER BY trade_date
+                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS lf FROM adjusted_bars)""",
+)
+
+WEEKLY_MONTHLY_BARS_SQL = with_ctes(
+    CLEAN_BARS_CTE,
+    """SELECT sec_code, level, bucket, arg_min(open, trade_date) AS open, max(high) AS high, min(low) AS low,
+              arg_max(close, trade_date) AS close, sum(volume) AS volume, sum(amount) AS amount, count(*) AS bars
+       FROM (SELECT *, '1wk' AS level, (date_trunc('week', trade_date) + INTERVAL 4 DAY)::DATE AS bucket FROM clean_bars
+             UNION ALL SELECT *, '1mon', last_day(trade_date) FROM clean_bars)
+       GROUP BY 1, 2, 3""",
+)
+
+LIMIT_FLAGS_SQL = with_ctes(
+    CLEAN_BARS_CTE + CHANGES_CTE,
+    "SELECT sec_code, trade_date, change AS change_pct, is_limit_up, is_limit_down, near_limit_up FROM limit_flags",
+)
+
+MARKET_BREADTH_SQL = with_ctes(
+    CLEAN_BARS_CTE + CHANGES_CTE,
+    """SELECT trade_date, count(*) FILTER (WHERE change > 0) AS up, count(*) FILTER (WHERE change <= 0) AS down,
+              count(*) FILTER (WHERE is_limit_up) AS limit_up, count(*) FILTER (WHERE is_limit_down) AS limit_down,
+              sum(amount) AS turnover, avg(change) AS avg_change
+       FROM limit_flags WHERE change IS NOT NULL AND abs(change) <= 0.31 GROUP BY 1""",
+)
+
+ADVANCE_DECLINE_SQL = with_ctes(
+    CLEAN_BARS_CTE + CHANGES_CTE,
+    """SELECT trade_date, risers, n - risers AS others, CASE WHEN n - risers <> 0 THEN risers / (n - risers) END AS ratio
+       FROM (SELECT trade_date, count(*) FILTER (WHERE change > 0) AS risers, count(*) AS n FROM changes GROUP BY 1)""",
+)
+
+_MONTHLY_RETURNS_CTE = """,
+monthly AS (
+  SELECT sec_code, date_trunc('month', trade_date)::DATE AS month,
+         CASE WHEN arg_min(close, trade_date) = 0 THEN 0.0
+              ELSE arg_max(close, trade_date) / arg_min(close, trade_date) - 1 END AS ret
+  FROM adjusted_bars GROUP BY 1, 2
+)"""
+
+RETURN_BUCKETS_SQL = with_ctes(
+    ADJUSTED_BARS_CTE + _MONTHLY_RETURNS_CTE,
+    """SELECT month, lo, hi, count(*) AS securities FROM monthly
+       JOIN (VALUES (-1.0, -0.5), (-0.5, -0.2), (-0.2, 0.0), (0.0, 0.2), (0.2, 0.5), (0.5, 1.0), (1.0, 1000.0)) AS b(lo, hi)
+         ON ret >= lo AND ret < hi
+       GROUP BY 1, 2, 3""",
+)
+
+LIMIT_LADDER_SQL = with_ctes(
+    CLEAN_BARS_CTE + CHANGES_CTE,
+    """SELECT trade_date, count(*) AS limit_ups, max(streak)::INT AS max_streak, sum(streak)::BIGINT AS weighted FROM (
+         SELECT *, sum(CASE WHEN is_limit_up THEN 1 ELSE 0 END) OVER (PARTITION BY sec_code, grp ORDER BY trade_date) AS streak FROM (
+           SELECT *, sum(CASE WHEN is_limit_up THEN 0 ELSE 1 END) OVER (PARTITION BY sec_code ORDER BY trade_date) AS grp
+           FROM limit_flags))
+       WHERE is_limit_up GROUP BY 1""",
+)
+
+TURNOVER_RATE_RANK_SCORE_SQL = with_ctes(
+    CLEAN_BARS_CTE,
+    """SELECT sec_code, trade_date,
+              CASE WHEN turnover_rate IS NOT NULL THEN
+                (rank() OVER (PARTITION BY trade_date ORDER BY turnover_rate NULLS LAST)
+                 + (count(*) OVER (PARTITION BY trade_date, turnover_rate) - 1) / 2.0)
+                / count(turnover_rate) OVER (PARTITION BY trade_date) END AS score
+       FROM clean_bars""",
+)
+
+TURNOVER_RATE_QUANTILE_SCORE_SQL = with_ctes(
+    CLEAN_BARS_CTE,
+    """SELECT b.sec_code, b.trade_date,
+              CASE WHEN b.turnover_rate IS NULL THEN NULL
+                   WHEN b.turnover_rate >= q[5] THEN 1.0 WHEN b.turnover_rate >= q[4] THEN 0.75
+                   WHEN b.turnover_rate >= q[3] THEN 0.5 WHEN b.turnover_rate >= q[2] THEN 0.25 ELSE 0.0 END AS score
+       FROM clean_bars b LEFT JOIN (
+         SELECT trade_date, quantile_cont(turnover_rate, [0, 0.25, 0.5, 0.75, 1]) AS q FROM clean_bars GROUP BY 1
+       ) USING (trade_date)""",
+)
+
+CAP_BAND_SQL = with_ctes(
+    CLEAN_BARS_CTE,
+    """SELECT sec_code, trade_date, cap, CASE WHEN cap <= 4e9 THEN 'small' WHEN cap <= 15e9 THEN 'mid'
+              WHEN cap <= 50e9 THEN 'large' ELSE 'huge' END AS band
+       FROM (SELECT sec_code, trade_date, CASE WHEN turnover_rate <> 0 THEN amount / turnover_rate END AS cap FROM clean_bars)
+       WHERE cap >= 0""",
+)
+
+PACKED_CLOSES_SQL = with_ctes(
+    CLEAN_BARS_CTE,
+    """SELECT sec_code, list(trade_date ORDER BY trade_date) AS dates, list(close ORDER BY trade_date) AS closes,
+              count(*) AS bars FROM clean_bars GROUP BY 1""",
+)
+
+BOARD_FIRST_CLOSES_SQL = with_ctes(
+    CLEAN_BARS_CTE + MASTER_CTE,
+    """SELECT d.trade_date,
+              max(CASE WHEN f.board = 'main' THEN b.close END) AS main,
+              max(CASE WHEN f.board = 'growth' THEN b.close END) AS growth,
+              max(CASE WHEN f.board = 'star' THEN b.close END) AS star,
+              max(CASE WHEN f.board = 'north' THEN b.close END) AS north
+       FROM (SELECT DISTINCT trade_date FROM clean_bars) d
+       LEFT JOIN clean_bars b ON b.trade_date = d.trade_date
+        AND b.sec_code IN (SELECT min(sec_code) FROM master GROUP BY board)
+       LEFT JOIN (SELECT board, min(sec_code) AS sec_code FROM master GROUP BY board) f ON f.sec_code = b.sec_code
+       GROUP BY 1""",
+)
+
+_MA_CTE = """,
+ma AS (
+  SELECT *,
+    CASE WHEN count(close) OVER w5 = 5 THEN avg(close) OVER w5 END AS ma5,
+    CASE WHEN count(close) OVER w10 = 10 THEN avg(close) OVER w10 END AS ma10,
+    CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS ma20,
+    CASE WHEN count(close) OVER w60 = 60 THEN avg(close) OVER w60 END AS ma60,
+    CASE WHEN count(close) OVER w120 = 120 THEN avg(close) OVER w120 END AS ma120,
+    CASE WHEN count(close) OVER w250 = 250 THEN avg(close) OVER w250 END AS ma250,
+    CASE WHEN count(volume) OVER w5 = 5 THEN avg(volume) OVER w5 END AS vol_ma5
+  FROM adjusted_bars
+  WINDOW w5 AS (PARTITION BY sec_code ORDER BY trade_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+         w10 AS (PARTITION BY sec_code ORDER BY trade_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+         w20 AS (PARTITION BY sec_code ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w60 AS (PARTITION BY sec_code ORDER BY trade_date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW),
+         w120 AS (PARTITION BY sec_code ORDER BY trade_date ROWS BETWEEN 119 PRECEDING AND CURRENT ROW),
+         w250 AS (PARTITION BY sec_code ORDER BY trade_date ROWS BETWEEN 249 PRECEDING AND CURRENT ROW)
+)"""
+
+MA5_MA20_CROSSOVER_SQL = with_ctes(
+    ADJUSTED_BARS_CTE + _MA_CTE,
+    """SELECT sec_code, trade_date, direction FROM (
+         SELECT sec_code, trade_date,
+           CASE WHEN ma5 > ma20 AND lag(ma5 > ma20) OVER w = false THEN 'up'
+                WHEN ma5 < ma20 AND lag(ma5 < ma20) OVER w = false THEN 'down' END AS direction
+         FROM ma WINDOW w AS (PARTITION BY sec_code ORDER BY trade_date))
+       WHERE direction IS NOT NULL""",
+)
+
+MA_STACK_SQL = with_ctes(
+    ADJUSTED_BARS_CTE + _MA_CTE,
+    "SELECT sec_code, trade_date, coalesce(ma5 > ma10 AND ma10 > ma20 AND ma20 > ma60, false) AS aligned FROM ma",
+)
+
+CLOSE_CHANGE_ROWS_SQL = with_ctes(
+    CLEAN_BARS_CTE,
+    """SELECT sec_code, trade_date, close FROM (
+         SELECT *, lag(close) OVER (PARTITION BY sec_code ORDER BY trade_date) AS p FROM clean_bars)
+       WHERE p IS NULL OR close <> p""",
+)
+
+TOP_MONTHLY_TENTH_SQL = with_ctes(
+    ADJUSTED_BARS_CTE + _MONTHLY_RETURNS_CTE,
+    """SELECT month, sec_code, ret, rank::INT AS rank FROM (
+         SELECT *, count(*) OVER (PARTITION BY month) AS n,
+                row_number() OVER (PARTITION BY month ORDER BY ret DESC, sec_code) AS rank FROM monthly)
+       WHERE n >= 10 AND rank <= floor(n / 10)""",
+)
+
+YEAR_SCORE_EXTREMES_SQL = with_ctes(
+    ADJUSTED_BARS_CTE,
+    """SELECT sec_code, score, CASE WHEN t <= k THEN 'top' ELSE 'bottom' END AS side FROM (
+         SELECT *, floor(count(*) OVER () * 0.1) AS k,
+                row_number() OVER (ORDER BY score DESC, sec_code) AS t,
+                row_number() OVER (ORDER BY score ASC, sec_code) AS b
+         FROM (SELECT sec_code, CASE WHEN arg_min(close, trade_date) = 0 THEN 0.0
+                 ELSE (arg_max(close, trade_date) - arg_min(close, trade_date)) / abs(arg_min(close, trade_date)) END AS score
+               FROM adjusted_bars WHERE trade_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' GROUP BY 1))
+       WHERE t <= k OR b <= k""",
+)
+
+DAILY_COMPLETENESS_SQL = with_ctes(
+    CLEAN_BARS_CTE + CALENDAR_CTE + """,
+days AS (
+  SELECT c.trade_date, count(b.sec_code) AS bars
+  FROM calendar c LEFT JOIN clean_bars b ON b.trade_date = c.trade_date GROUP BY 1
+)""",
+    "SELECT trade_date, bars, bars >= 0.9 * (SELECT quantile_cont(bars, 0.5) FROM days) AS complete FROM days",
+)
+
+ELIGIBLE_UNIVERSE_SQL = with_ctes(
+    MASTER_CTE,
+    """SELECT sec_code, list_date FROM master
+       WHERE list_date <= DATE '2025-12-31' - INTERVAL 365 DAY AND (delist_date IS NULL OR delist_date > DATE '2025-12-31')
+         AND NOT is_st AND NOT contains(sec_name, '退') AND NOT contains(sec_name, 'PT')""",
+)

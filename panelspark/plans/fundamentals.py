@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.dates import quarter_end_before
 from panelspark.operators import fundamentals as fu
-from panelspark.plans.inputs import clean_bars, master, raw, reports
+from panelspark.plans.inputs import (
+    CLEAN_BARS_CTE,
+    _int_date_sql,
+    _norm_code_sql,
+    _num_sql,
+    clean_bars,
+    master,
+    raw,
+    reports,
+    with_ctes,
+)
 from panelspark.sources import ingest
 
 
@@ -96,3 +106,104 @@ def recent_report(spark: SparkSession, data_dir: str, as_of: str = "2025-10-15",
     rows = r.where(F.col("report_date") == newest)
     latest = rows.groupBy("sec_code").agg(F.max(F.struct("pub_date", "report_date", "oper_rev", "net_profit_parent")).alias("w"))
     return latest.select("sec_code", "w.report_date", "w.pub_date", "w.oper_rev", "w.net_profit_parent")
+
+
+# ------------------------------------------------------------------ oracles
+
+def _reports_cte(tables=("balance_sheets", "income_statements", "cash_flows")) -> str:
+    """DuckDB CTEs ``rep_<table>`` (versions) and ``reports`` (merged)."""
+    parts = []
+    for t in tables:
+        m = ingest.STATEMENT_MEASURES[t]
+        cols = ", ".join(f"max({_num_sql(src)}) AS {dst}" for src, dst in m.items())
+        parts.append(
+            f"""rep_{t} AS (
+  SELECT * FROM (
+    SELECT {_norm_code_sql('MARKET_CODE')} AS sec_code, {_int_date_sql('REPORTING_PERIOD')} AS report_date,
+           {_int_date_sql('CASE WHEN ANN_DATE <> 0 THEN ANN_DATE END')} AS pub_date, {cols}
+    FROM {t} WHERE starts_with(lower(trim(STATEMENT_TYPE)), 'consolidated') GROUP BY 1, 2, 3)
+  WHERE pub_date IS NOT NULL AND report_date IS NOT NULL
+)"""
+        )
+    keys = " UNION ".join(f"SELECT sec_code, report_date, pub_date FROM rep_{t}" for t in tables)
+    joins = "\n".join(
+        f"ASOF LEFT JOIN rep_{t} ON k.sec_code = rep_{t}.sec_code AND k.report_date = rep_{t}.report_date "
+        f"AND k.pub_date >= rep_{t}.pub_date"
+        for t in tables
+    )
+    measures = ", ".join(
+        (f"rep_{t}.{dst}" if t in tables else f"CAST(NULL AS DOUBLE) AS {dst}")
+        for t in ingest.STATEMENT_MEASURES for dst in ingest.STATEMENT_MEASURES[t].values()
+    )
+    label = (
+        "CASE month(k.report_date) WHEN 3 THEN 'season1' WHEN 6 THEN 'half_year' WHEN 9 THEN 'season3' "
+        "WHEN 12 THEN 'year' END AS report_period"
+    )
+    parts.append(
+        f"""reports AS (
+  SELECT k.sec_code, k.report_date, k.pub_date, {label}, {measures}
+  FROM ({keys}) k
+  {joins}
+)"""
+    )
+    return ",\n".join(parts)
+
+
+def _latest_cte(tables) -> str:
+    return _reports_cte(tables) + """,
+latest AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY sec_code, report_date ORDER BY pub_date DESC) AS rn FROM reports) WHERE rn = 1)"""
+
+
+REPORT_TABLE_SQL = with_ctes(
+    _reports_cte(),
+    "SELECT sec_code, report_date, pub_date, report_period, " + ", ".join(ingest.REPORT_MEASURES) + " FROM reports",
+)
+
+_TTM_BODY = """SELECT l.sec_code, l.report_date, l.pub_date,
+  CASE WHEN month(l.report_date) = 12 THEN l.{m} ELSE l.{m} + a.{m} - p.{m} END AS {out}"""
+
+TTM_SQL = with_ctes(
+    _latest_cte(("income_statements", "cash_flows")),
+    """SELECT l.sec_code, l.report_date, l.pub_date,
+         CASE WHEN month(l.report_date) = 12 THEN l.oper_rev ELSE l.oper_rev + a.oper_rev - p.oper_rev END AS rev_ttm,
+         CASE WHEN month(l.report_date) = 12 THEN l.net_profit_parent
+              ELSE l.net_profit_parent + a.net_profit_parent - p.net_profit_parent END AS profit_ttm,
+         CASE WHEN month(l.report_date) = 12 THEN l.net_op_cash_flows
+              ELSE l.net_op_cash_flows + a.net_op_cash_flows - p.net_op_cash_flows END AS ocf_ttm
+       FROM latest l
+       LEFT JOIN latest p ON p.sec_code = l.sec_code AND p.report_date = (l.report_date - INTERVAL 1 YEAR)::DATE
+       LEFT JOIN latest a ON a.sec_code = l.sec_code AND a.report_date = make_date(year(l.report_date) - 1, 12, 31)""",
+)
+
+ASOF_REPORTS_SQL = with_ctes(
+    CLEAN_BARS_CTE + ",\n" + _reports_cte() + """,
+per_pub AS (
+  SELECT sec_code, pub_date, max(report_date) AS report_date,
+         arg_max_null(oper_rev, report_date) AS oper_rev, arg_max_null(net_profit_parent, report_date) AS net_profit_parent,
+         arg_max_null(equity, report_date) AS equity
+  FROM reports GROUP BY 1, 2
+)""",
+    """SELECT b.sec_code, b.trade_date, r.report_date, r.pub_date, r.oper_rev, r.net_profit_parent, r.equity
+       FROM clean_bars b ASOF LEFT JOIN per_pub r ON b.sec_code = r.sec_code AND b.trade_date >= r.pub_date""",
+)
+
+_DIVIDENDS_CTE = f""",
+divs AS (
+  SELECT DISTINCT {_norm_code_sql('sec_code')} AS sec_code, {_int_date_sql('announce_date')} AS announce_date,
+         {_int_date_sql('record_date')} AS record_date, {_int_date_sql('ex_date')} AS ex_date,
+         {_int_date_sql('pay_date')} AS pay_date, cash_per_share, bonus_per_10
+  FROM dividends WHERE lower(trim(progress)) = 'done' AND ex_date IS NOT NULL
+)"""
+
+DIVIDEND_YIELD_SQL = with_ctes(
+    CLEAN_BARS_CTE + _DIVIDENDS_CTE,
+    """SELECT b.sec_code, b.trade_date, c.cash AS cash_12m, CASE WHEN b.close <> 0 THEN c.cash / b.close END AS dividend_yield
+       FROM clean_bars b LEFT JOIN (
+         SELECT b2.sec_code, b2.trade_date, coalesce(sum(d.cash_per_share), 0.0) AS cash
+         FROM clean_bars b2 LEFT JOIN divs d ON d.sec_code = b2.sec_code
+           AND d.ex_date > b2.trade_date - INTERVAL 365 DAY AND d.ex_date <= b2.trade_date
+         WHERE b2.sec_code IN (SELECT sec_code FROM divs)
+         GROUP BY 1, 2
+       ) c USING (sec_code, trade_date)""",
+)

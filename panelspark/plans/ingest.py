@@ -155,3 +155,8 @@ WITH d AS (
 SELECT CASE WHEN n > 1 THEN base || '_' || substr(md5(coalesce(plan_text, '')), 1, 8) ELSE base END AS row_id,
        sec_code, announce_date, record_date, ex_date, pay_date, cash_per_share, bonus_per_10
 FROM k"""
+
+def _report_table_sql() -> str:
+    from panelspark.plans.fundamentals import REPORT_TABLE_SQL
+
+    return REPORT_TABLE_SQL

@@ -223,6 +223,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+#: Marker the CSV parser returns for an unquoted empty field, so that such a
+#: field reads as null while a quoted "" reads as an empty string.
+_EMPTY_FIELD = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read files written by :func:`write_csv` back under a declared schema."""
     return (
@@ -230,6 +235,8 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("escape", '"')
+        .option("nullValue", _EMPTY_FIELD)
+        .option("emptyValue", "")
         .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)

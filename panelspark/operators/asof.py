@@ -42,7 +42,7 @@ def asof_join(
     pay = F.struct(*[F.col(p) if isinstance(p, str) else p for p in payload])
     orders = [F.col(o) if isinstance(o, str) else o for o in right_order]
     right_rows = right.select(
-        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(on)],
+        *[F.col(k) for k in on],
         rt.alias("__t"),
         F.lit(2 if strict else 0).alias("__side"),
         *[o.alias(f"__o{i}") for i, o in enumerate(orders)],
@@ -51,14 +51,13 @@ def asof_join(
     pay_type = right_rows.schema["__pay"].dataType
     left_rows = left.select(
         "*",
-        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(on)],
         lt.alias("__t"),
         F.lit(1).alias("__side"),
         F.lit(None).cast(pay_type).alias("__pay"),
     )
     union = left_rows.unionByName(right_rows, allowMissingColumns=True)
     order = ["__t", "__side", *[f"__o{i}" for i in range(len(orders))]]
-    base = Window.partitionBy(*[f"__k{i}" for i in range(len(on))]).orderBy(*order)
+    base = Window.partitionBy(*on).orderBy(*order)
     back = F.last("__pay", ignorenulls=True).over(
         base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -85,7 +84,7 @@ def asof_forward(
     lt = F.col(left_time) if isinstance(left_time, str) else left_time
     rt = F.col(right_time) if isinstance(right_time, str) else right_time
     right_rows = right.select(
-        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(on)],
+        *[F.col(k) for k in on],
         rt.alias("__t"),
         F.lit(1).alias("__side"),
         F.struct(*[F.col(p) if isinstance(p, str) else p for p in payload]).alias("__pay"),
@@ -93,14 +92,13 @@ def asof_forward(
     pay_type = right_rows.schema["__pay"].dataType
     left_rows = left.select(
         "*",
-        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(on)],
         lt.alias("__t"),
         F.lit(0).alias("__side"),
         F.lit(None).cast(pay_type).alias("__pay"),
     )
     union = left_rows.unionByName(right_rows, allowMissingColumns=True)
     spec = (
-        Window.partitionBy(*[f"__k{i}" for i in range(len(on))])
+        Window.partitionBy(*on)
         .orderBy("__t", "__side")
         .rowsBetween(Window.currentRow, Window.unboundedFollowing)
     )
@@ -119,27 +117,36 @@ def asof_join_many(
 
     ``rights`` holds ``(name, df, time, payload, order)`` tuples; each left
     row gets struct ``name`` with the payload of that source's latest row at
-    or before its time (``order`` breaks ties, the last wins). All sources
-    share one exchange and one sort on the key.
+    or before its time (``order`` breaks ties, the last wins). ``payload`` is
+    a list of columns, or one struct column that may be null on rows that
+    should not match. All sources share one exchange and one sort on the key.
+    Several entries may name the same DataFrame; list each payload once per
+    DataFrame by passing a dict ``{name: struct column}`` as payload.
     """
     on = list(on)
     lt = F.col(left_time) if isinstance(left_time, str) else left_time
-    keyed = [F.col(k).alias(f"__k{i}") for i, k in enumerate(on)]
     parts = []
     types = {}
     for j, (name, df, rtime, payload, order) in enumerate(rights):
         rt = F.col(rtime) if isinstance(rtime, str) else rtime
+        if isinstance(payload, dict):
+            pays = dict(payload)
+        elif isinstance(payload, Column):
+            pays = {name: payload}
+        else:
+            pays = {name: F.struct(*[F.col(p) if isinstance(p, str) else p for p in payload])}
         sel = df.select(
-            *[F.col(k).alias(f"__k{i}") for i, k in enumerate(on)],
+            *[F.col(k) for k in on],
             rt.alias("__t"),
             F.lit(2 if strict else 0).alias("__side"),
             *[(F.col(o) if isinstance(o, str) else o).alias(f"__o{j}_{i}") for i, o in enumerate(order)],
-            F.struct(*[F.col(p) if isinstance(p, str) else p for p in payload]).alias(f"__p_{name}"),
+            *[c.alias(f"__p_{n}") for n, c in pays.items()],
         )
-        types[name] = sel.schema[f"__p_{name}"].dataType
+        for n in pays:
+            types[n] = sel.schema[f"__p_{n}"].dataType
         parts.append(sel)
     lrows = left.select(
-        "*", *keyed, lt.alias("__t"), F.lit(1).alias("__side"),
+        "*", lt.alias("__t"), F.lit(1).alias("__side"),
         *[F.lit(None).cast(t).alias(f"__p_{n}") for n, t in types.items()],
     )
     union = lrows
@@ -147,7 +154,7 @@ def asof_join_many(
         union = union.unionByName(p, allowMissingColumns=True)
     order_cols = [c for c in union.columns if c.startswith("__o")]
     spec = (
-        Window.partitionBy(*[f"__k{i}" for i in range(len(on))])
+        Window.partitionBy(*on)
         .orderBy("__t", "__side", *order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

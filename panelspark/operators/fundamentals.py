@@ -69,12 +69,11 @@ def daily_valuation(bars: DataFrame, reports: DataFrame, ttm_rows: DataFrame) ->
 
     Three point-in-time lookups (latest report, latest year-end report,
     latest trailing measures) share one sort per security."""
-    year_end = reports.where(F.month("report_date") == 12)
+    year_end = F.when(F.month("report_date") == 12, F.struct("net_profit_parent"))
     joined = asof_join_many(
         bars.select("sec_code", "trade_date", "close"), ["sec_code"], "trade_date",
         [
-            ("r", reports, "pub_date", ["cap_stk", "equity"], ["report_date"]),
-            ("y", year_end, "pub_date", ["net_profit_parent"], ["report_date"]),
+            ("r", reports, "pub_date", {"r": F.struct("cap_stk", "equity"), "y": year_end}, ["report_date"]),
             ("t", ttm_rows, "pub_date", ["profit_ttm", "rev_ttm", "ocf_ttm"], ["report_date"]),
         ],
     )

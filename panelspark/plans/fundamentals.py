@@ -110,14 +110,14 @@ def recent_report(spark: SparkSession, data_dir: str, as_of: str = "2025-10-15",
 
 # ------------------------------------------------------------------ oracles
 
-def _reports_cte(tables=("balance_sheets", "income_statements", "cash_flows")) -> str:
-    """DuckDB CTEs ``rep_<table>`` (versions) and ``reports`` (merged)."""
+def _reports_cte(tables=("balance_sheets", "income_statements", "cash_flows"), name: str = "reports") -> str:
+    """DuckDB CTEs ``<name>_<table>`` (versions) and ``<name>`` (merged)."""
     parts = []
     for t in tables:
         m = ingest.STATEMENT_MEASURES[t]
         cols = ", ".join(f"max({_num_sql(src)}) AS {dst}" for src, dst in m.items())
         parts.append(
-            f"""rep_{t} AS (
+            f"""{name}_{t} AS (
   SELECT * FROM (
     SELECT {_norm_code_sql('MARKET_CODE')} AS sec_code, {_int_date_sql('REPORTING_PERIOD')} AS report_date,
            {_int_date_sql('CASE WHEN ANN_DATE <> 0 THEN ANN_DATE END')} AS pub_date, {cols}
@@ -125,14 +125,14 @@ def _reports_cte(tables=("balance_sheets", "income_statements", "cash_flows")) -
   WHERE pub_date IS NOT NULL AND report_date IS NOT NULL
 )"""
         )
-    keys = " UNION ".join(f"SELECT sec_code, report_date, pub_date FROM rep_{t}" for t in tables)
+    keys = " UNION ".join(f"SELECT sec_code, report_date, pub_date FROM {name}_{t}" for t in tables)
     joins = "\n".join(
-        f"ASOF LEFT JOIN rep_{t} ON k.sec_code = rep_{t}.sec_code AND k.report_date = rep_{t}.report_date "
-        f"AND k.pub_date >= rep_{t}.pub_date"
+        f"ASOF LEFT JOIN {name}_{t} ON k.sec_code = {name}_{t}.sec_code AND k.report_date = {name}_{t}.report_date "
+        f"AND k.pub_date >= {name}_{t}.pub_date"
         for t in tables
     )
     measures = ", ".join(
-        (f"rep_{t}.{dst}" if t in tables else f"CAST(NULL AS DOUBLE) AS {dst}")
+        (f"{name}_{t}.{dst}" if t in tables else f"CAST(NULL AS DOUBLE) AS {dst}")
         for t in ingest.STATEMENT_MEASURES for dst in ingest.STATEMENT_MEASURES[t].values()
     )
     label = (
@@ -140,7 +140,7 @@ def _reports_cte(tables=("balance_sheets", "income_statements", "cash_flows")) -
         "WHEN 12 THEN 'year' END AS report_period"
     )
     parts.append(
-        f"""reports AS (
+        f"""{name} AS (
   SELECT k.sec_code, k.report_date, k.pub_date, {label}, {measures}
   FROM ({keys}) k
   {joins}
@@ -149,33 +149,31 @@ def _reports_cte(tables=("balance_sheets", "income_statements", "cash_flows")) -
     return ",\n".join(parts)
 
 
-def _latest_cte(tables) -> str:
-    return _reports_cte(tables) + """,
-latest AS (SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY sec_code, report_date ORDER BY pub_date DESC) AS rn FROM reports) WHERE rn = 1)"""
+def _latest_cte(tables, name: str = "reports", latest: str = "latest") -> str:
+    return _reports_cte(tables, name) + f""",
+{latest} AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY sec_code, report_date ORDER BY pub_date DESC) AS rn FROM {name}) WHERE rn = 1)"""
 
 
-REPORT_TABLE_SQL = with_ctes(
-    _reports_cte(),
-    "SELECT sec_code, report_date, pub_date, report_period, " + ", ".join(ingest.REPORT_MEASURES) + " FROM reports",
-)
-
-_TTM_BODY = """SELECT l.sec_code, l.report_date, l.pub_date,
-  CASE WHEN month(l.report_date) = 12 THEN l.{m} ELSE l.{m} + a.{m} - p.{m} END AS {out}"""
-
-TTM_SQL = with_ctes(
-    _latest_cte(("income_statements", "cash_flows")),
-    """SELECT l.sec_code, l.report_date, l.pub_date,
+def _ttm_select(latest: str) -> str:
+    return f"""SELECT l.sec_code, l.report_date, l.pub_date,
          CASE WHEN month(l.report_date) = 12 THEN l.oper_rev ELSE l.oper_rev + a.oper_rev - p.oper_rev END AS rev_ttm,
          CASE WHEN month(l.report_date) = 12 THEN l.net_profit_parent
               ELSE l.net_profit_parent + a.net_profit_parent - p.net_profit_parent END AS profit_ttm,
          CASE WHEN month(l.report_date) = 12 THEN l.net_op_cash_flows
               ELSE l.net_op_cash_flows + a.net_op_cash_flows - p.net_op_cash_flows END AS ocf_ttm
-       FROM latest l
-       LEFT JOIN latest p ON p.sec_code = l.sec_code AND p.report_date = (l.report_date - INTERVAL 1 YEAR)::DATE
-       LEFT JOIN latest a ON a.sec_code = l.sec_code AND a.report_date = make_date(year(l.report_date) - 1, 12, 31)""",
+       FROM {latest} l
+       LEFT JOIN {latest} p ON p.sec_code = l.sec_code AND p.report_date = (l.report_date - INTERVAL 1 YEAR)::DATE
+       LEFT JOIN {latest} a ON a.sec_code = l.sec_code AND a.report_date = make_date(year(l.report_date) - 1, 12, 31)"""
+
+
+REPORT_TABLE_SQL = with_ctes(
+    _reports_cte(),
+    "SELECT sec_code, report_date, pub_date, report_period, " + ", ".join(ingest.REPORT_MEASURES) + " FROM reports",
 )
 
+TTM_SQL = with_ctes(_latest_cte(("income_statements", "cash_flows")), _ttm_select("latest"))
+
 ASOF_REPORTS_SQL = with_ctes(
     CLEAN_BARS_CTE + ",\n" + _reports_cte() + """,
 per_pub AS (
@@ -207,3 +205,34 @@ DIVIDEND_YIELD_SQL = with_ctes(
          GROUP BY 1, 2
        ) c USING (sec_code, trade_date)""",
 )
+
+
+def _r2(x: str) -> str:
+    return f"round_even(100 * ({x}), 0) / 100"
+
+
+DAILY_VALUATION_SQL = with_ctes(
+    CLEAN_BARS_CTE + ",\n" + _reports_cte() + ",\n"
+    + _latest_cte(("income_statements", "cash_flows"), name="ttm_reports", latest="ttm_latest")
+    + ",\nttm AS (" + _ttm_select("ttm_latest") + """),
+rp AS (SELECT sec_code, pub_date, arg_max_null(cap_stk, report_date) AS cap_stk, arg_max_null(equity, report_date) AS equity
+       FROM reports GROUP BY 1, 2),
+yp AS (SELECT sec_code, pub_date, arg_max_null(net_profit_parent, report_date) AS np
+       FROM reports WHERE month(report_date) = 12 GROUP BY 1, 2),
+tp AS (SELECT sec_code, pub_date, arg_max_null(profit_ttm, report_date) AS pt, arg_max_null(rev_ttm, report_date) AS rt,
+              arg_max_null(ocf_ttm, report_date) AS ot FROM ttm GROUP BY 1, 2),
+v AS (
+  SELECT b.sec_code, b.trade_date, b.close * rp.cap_stk AS cap, rp.equity, yp.np, tp.pt, tp.rt, tp.ot, rp.cap_stk
+  FROM clean_bars b
+  ASOF LEFT JOIN rp ON b.sec_code = rp.sec_code AND b.trade_date >= rp.pub_date
+  ASOF LEFT JOIN yp ON b.sec_code = yp.sec_code AND b.trade_date >= yp.pub_date
+  ASOF LEFT JOIN tp ON b.sec_code = tp.sec_code AND b.trade_date >= tp.pub_date
+)""",
+    f"""SELECT sec_code, trade_date, cap AS market_cap,
+              CASE WHEN np <> 0 THEN {_r2('cap / np')} END AS pe,
+              CASE WHEN pt <> 0 THEN {_r2('cap / pt')} END AS pe_ttm,
+              CASE WHEN equity <> 0 THEN {_r2('cap / equity')} END AS pb,
+              CASE WHEN rt <> 0 THEN {_r2('cap / rt')} END AS ps,
+              CASE WHEN ot <> 0 THEN {_r2('cap / ot')} END AS pcf
+       FROM v WHERE cap_stk IS NOT NULL""",
+)

@@ -15,18 +15,32 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_raw(spark, data_dir, name)
 
 
-def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One valid raw bar per security and trading day."""
-    return ingest.bars(raw(spark, data_dir, "daily_bars"))
+def _yyyymmdd(d: str) -> int:
+    return int(d.replace("-", ""))
+
+
+def clean_bars(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """One valid raw bar per security and trading day, optionally only for
+    days in [start, end]. The range is applied to the landed integer date,
+    so it reaches the Parquet scan as a pushed filter (row groups outside it
+    are skipped); cleaning is per day, so it commutes with the filter."""
+    landed = raw(spark, data_dir, "daily_bars")
+    if start is not None:
+        landed = landed.where(F.col("trade_date") >= _yyyymmdd(start))
+    if end is not None:
+        landed = landed.where(F.col("trade_date") <= _yyyymmdd(end))
+    return ingest.bars(landed)
 
 
 def factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.clean_factors(raw(spark, data_dir, "adjust_factors"))
 
 
-def adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backward-adjusted clean bars: the series every indicator uses."""
-    return adjust_backward(clean_bars(spark, data_dir), factors(spark, data_dir))
+def adjusted_bars(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Backward-adjusted clean bars: the series every indicator uses. A date
+    range limits the bars read; factors are read whole because a bar's
+    factor may come from before (or, at listing, after) the range."""
+    return adjust_backward(clean_bars(spark, data_dir, start, end), factors(spark, data_dir))
 
 
 def master(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -296,7 +296,7 @@ def period_score(spark: SparkSession, data_dir: str, start: str = "2025-01-01",
     """First-to-last change of adjusted close in a date range; the best and
     worst floor(n*pct) securities. The ranking runs over one row per
     security, a set bounded by the listing, not by history."""
-    bars = adjusted_bars(spark, data_dir).where(F.col("trade_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    bars = adjusted_bars(spark, data_dir, start, end)
     s = _period_scores(bars)
     everyone = Window.partitionBy(F.lit(1))
     k = F.floor(F.count(F.lit(1)).over(everyone) * pct)

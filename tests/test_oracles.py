@@ -44,6 +44,7 @@ CASES = [
     ("fundamentals", "ttm_measures", "fundamentals", "TTM_SQL", 1e-9),
     ("fundamentals", "asof_reports", "fundamentals", "ASOF_REPORTS_SQL", 1e-9),
     ("fundamentals", "dividend_yield", "fundamentals", "DIVIDEND_YIELD_SQL", 1e-9),
+    ("fundamentals", "daily_valuation", "fundamentals", "DAILY_VALUATION_SQL", 1e-9),
     ("seats", "seat_event_returns", "seats", "SEAT_EVENT_RETURNS_SQL", 1e-9),
     ("seats", "hot_reasons", "seats", "HOT_REASONS_SQL", 1e-9),
     ("seats", "top_seats", "seats", "TOP_SEATS_SQL", 1e-9),

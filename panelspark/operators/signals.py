@@ -131,3 +131,26 @@ def bar_numbers(df: DataFrame) -> DataFrame:
 def any_in_last(flag: Column, n: int) -> Column:
     """True if ``flag`` held on this bar or any of the n-1 before it."""
     return F.coalesce(F.bool_or(F.coalesce(flag, F.lit(False))).over(trailing(series_window(), n)), F.lit(False))
+
+
+def agree_across_levels(days: DataFrame, levels: dict[str, DataFrame]) -> DataFrame:
+    """Targets per security and day from signals on several bar levels.
+
+    Each level DataFrame has sec_code, bar_end (the day its bar finishes)
+    and side ('long'/'short'). A day takes each level's last finished bar
+    at or before it (one shared sort per security); the target is long if
+    every level is long, short if any level is short."""
+    from panelspark.operators.asof import asof_join_many
+
+    joined = asof_join_many(
+        days, ["sec_code"], "trade_date",
+        [(name, df, "bar_end", ["side"], []) for name, df in levels.items()],
+    )
+    sides = [F.col(f"{n}.side") for n in levels]
+    all_long = F.lit(True)
+    any_short = F.lit(False)
+    for s in sides:
+        all_long = all_long & F.coalesce(s == "long", F.lit(False))
+        any_short = any_short | F.coalesce(s == "short", F.lit(False))
+    target = F.when(any_short, F.lit("short")).when(all_long, F.lit("long"))
+    return joined.select("sec_code", "trade_date", target.alias("target")).where(F.col("target").isNotNull())

@@ -637,3 +637,36 @@ ELIGIBLE_UNIVERSE_SQL = with_ctes(
        WHERE list_date <= DATE '2025-12-31' - INTERVAL 365 DAY AND (delist_date IS NULL OR delist_date > DATE '2025-12-31')
          AND NOT is_st AND NOT contains(sec_name, '退') AND NOT contains(sec_name, 'PT')""",
 )
+
+
+# ------------------------------------------------------- sessions, custom
+
+def session_grid(spark: SparkSession, data_dir: str, levels=("1m", "5m", "15m", "30m", "1h", "1d", "1wk")) -> DataFrame:
+    """Expected bar times of the mainland market between the first and last
+    day of the quote feed, for each bar level: trading days come from the
+    benchmark calendar, sessions 09:30-11:30 and 13:00-15:00 with both ends
+    included, weekly bars on Fridays."""
+    from panelspark.operators.sessions import session_grid as grid
+
+    feed_days = raw(spark, data_dir, "quote_feed").agg(
+        F.min(F.to_date("published_at")).alias("a"), F.max(F.to_date("published_at")).alias("b")
+    )
+    days = calendar(spark, data_dir).join(
+        F.broadcast(feed_days), (F.col("trade_date") >= F.col("a")) & (F.col("trade_date") <= F.col("b"))
+    ).select("trade_date")
+    out = None
+    for level in levels:
+        g = grid(days, level).select(F.lit("cn").alias("market"), F.lit(level).alias("level"), "bar_time")
+        out = g if out is None else out.unionByName(g)
+    return out
+
+
+def custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user function applied per security: each adjusted close's distance
+    below its running peak (the panel form is ``transform_panel``)."""
+    from panelspark.operators.custom import drawdown, transform_each
+
+    return transform_each(
+        adjusted_bars(spark, data_dir).select(*KEYS, "close"), drawdown,
+        "sec_code string, trade_date date, drawdown double",
+    )

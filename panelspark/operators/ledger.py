@@ -45,6 +45,7 @@ def _positions_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
     avg_s_before = np.full(n, np.nan)
     lq = sq = 0.0
     al = as_ = np.nan
+    lpq = lqq = spq = sqq = 0.0
     day = None
     opened_today = 0.0
     for i, row in enumerate(pdf.itertuples(index=False)):
@@ -54,11 +55,17 @@ def _positions_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         q, p, kind = float(row.order_amount), float(row.order_price), row.order_type
         avg_s_before[i] = as_
         if kind == "order_long":
-            al = p if lq <= 0 else (al * lq + p * q) / (lq + q)
+            if lq <= 0:
+                lpq = lqq = 0.0
+            lpq, lqq = lpq + p * q, lqq + q
+            al = lpq / lqq
             lq += q
             opened_today += q
         elif kind == "order_short":
-            as_ = p if sq <= 0 else (as_ * sq + p * q) / (sq + q)
+            if sq <= 0:
+                spq = sqq = 0.0
+            spq, sqq = spq + p * q, sqq + q
+            as_ = spq / sqq
             sq += q
         elif kind == "order_close_long":
             closed[i] = min(q, lq)
@@ -75,11 +82,70 @@ def _positions_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def positions_by_scan(fills: DataFrame) -> DataFrame:
+    """The same result as :func:`positions`, walked fill by fill in pandas
+    per (account, security); kept as the reference the window form is
+    tested against."""
+    return fills.groupBy("account", "sec_code").applyInPandas(_positions_kernel, POSITION_SCHEMA)
+
+
+def _side(df: DataFrame, side: str, open_type: str, close_type: str) -> DataFrame:
+    """Quantity, closed amount and average cost of one side, with windows.
+
+    A quantity that closing never takes below zero is the running sum of
+    signed fills minus the running minimum of that sum (floored at zero), so
+    it needs no row-by-row walk. An opening fill on a flat side starts a new
+    cost segment; the average is taken over the segment's opening fills and
+    carried forward between them."""
+    w = Window.partitionBy("account", "sec_code").orderBy("fill_ts", "fill_id")
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    t, q, p = F.col("order_type"), F.col("order_amount"), F.col("order_price")
+    is_open = t == open_type
+    signed = F.when(is_open, q).when(t == close_type, -q).otherwise(F.lit(0.0))
+    df = df.withColumn(f"_s_{side}", F.sum(signed).over(run))
+    floor = F.least(F.lit(0.0), F.min(f"_s_{side}").over(run))
+    df = df.withColumn(f"{side}_qty", F.col(f"_s_{side}") - floor)
+    prev = F.coalesce(F.lag(f"{side}_qty").over(w), F.lit(0.0))
+    df = df.withColumn(f"_prev_{side}", prev)
+    df = df.withColumn(
+        f"_closed_{side}", F.when(t == close_type, F.col(f"_prev_{side}") - F.col(f"{side}_qty")).otherwise(F.lit(0.0))
+    )
+    starts = F.when(is_open & (F.col(f"_prev_{side}") <= 0), 1).otherwise(0)
+    df = df.withColumn(f"_seg_{side}", F.sum(starts).over(run))
+    seg = Window.partitionBy("account", "sec_code", f"_seg_{side}").orderBy("fill_ts", "fill_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    cost = F.sum(F.when(is_open, p * q)).over(seg) / F.sum(F.when(is_open, q)).over(seg)
+    df = df.withColumn(f"_avg_at_{side}", F.when(is_open, cost))
+    df = df.withColumn(f"avg_{side}", F.last(f"_avg_at_{side}", ignorenulls=True).over(run))
+    return df
+
+
 def positions(fills: DataFrame) -> DataFrame:
     """Running long and short quantity after each fill, average opening
     cost per side since it was last flat, and the long quantity available
-    under T+1 (not opened on the same calendar day)."""
-    return fills.groupBy("account", "sec_code").applyInPandas(_positions_kernel, POSITION_SCHEMA)
+    under T+1 (not opened on the same calendar day).
+
+    Everything is a window over (account, security) in fill order, which
+    Spark sorts and streams, so even an account holding most of the fills
+    is processed without gathering its group in memory."""
+    df = _side(fills, "long", "order_long", "order_close_long")
+    df = _side(df, "short", "order_short", "order_close_short")
+    w = Window.partitionBy("account", "sec_code").orderBy("fill_ts", "fill_id")
+    day = Window.partitionBy("account", "sec_code", F.to_date("fill_ts")).orderBy("fill_ts", "fill_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    opened_today = F.sum(F.when(F.col("order_type") == "order_long", F.col("order_amount")).otherwise(0.0)).over(day)
+    closed = F.when(F.col("order_type") == "order_close_long", F.col("_closed_long")).when(
+        F.col("order_type") == "order_close_short", F.col("_closed_short")
+    ).otherwise(F.lit(0.0))
+    return df.select(
+        "fill_id", "account", "sec_code", "fill_ts", "order_type", "order_price", "order_amount", "initial_cash",
+        "long_qty", "short_qty", "avg_long", "avg_short",
+        F.greatest(F.lit(0.0), F.col("long_qty") - opened_today).alias("available_long"),
+        closed.alias("closed_qty"),
+        F.lag("avg_short").over(w).alias("avg_short_before"),
+    )
 
 
 def cash(pos: DataFrame, costs: float = COSTS) -> DataFrame:

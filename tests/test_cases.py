@@ -294,3 +294,21 @@ def test_histogram_includes_empty_bins(spark, n):
     out = stats.histogram(df, "x", 20).orderBy("bin").collect()
     assert len(out) == 20 and sum(r["count"] for r in out) == 4 * n
     assert out[0]["count"] == 2 * n and out[2]["count"] == n and out[-1]["count"] == n and out[1]["count"] == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_window_positions_equal_fill_by_fill_walk(spark, scale):
+    from panelspark.plans.inputs import raw
+    from tests.support import data_dir
+
+    fills = ingest.fill_table(raw(spark, data_dir(scale), "order_fills"))
+    cols = ["long_qty", "short_qty", "avg_long", "avg_short", "available_long", "closed_qty", "avg_short_before"]
+    a = {r.fill_id: r for r in lg.positions(fills).collect()}
+    b = {r.fill_id: r for r in lg.positions_by_scan(fills).collect()}
+    assert a.keys() == b.keys()
+    for k in b:
+        for c in cols:
+            x, y = getattr(a[k], c), getattr(b[k], c)
+            nx = x is None or math.isnan(x)
+            ny = y is None or math.isnan(y)
+            assert nx == ny and (nx or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)), (k, c, x, y)

@@ -62,10 +62,13 @@ def asof_join(
         base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     if forward_fallback:
-        ahead = F.first("__pay", ignorenulls=True).over(
-            base.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        # With no right row at or before it, every right row of the key is
+        # later, so the earliest later one is the key's first right row: a
+        # whole-partition frame computed once, not a frame per row.
+        first = F.first("__pay", ignorenulls=True).over(
+            base.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         )
-        back = F.coalesce(back, ahead)
+        back = F.coalesce(back, first)
     out = union.withColumn(name, back).where(F.col("__side") == 1)
     return out.select(*left.columns, name)
 
@@ -97,12 +100,14 @@ def asof_forward(
         F.lit(None).cast(pay_type).alias("__pay"),
     )
     union = left_rows.unionByName(right_rows, allowMissingColumns=True)
+    # Walk the key backwards in time with a running frame (linear), so the
+    # last right row seen is the earliest one at or after the left row.
     spec = (
         Window.partitionBy(*on)
-        .orderBy("__t", "__side")
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        .orderBy(F.desc("__t"), F.desc("__side"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    out = union.withColumn(name, F.first("__pay", ignorenulls=True).over(spec))
+    out = union.withColumn(name, F.last("__pay", ignorenulls=True).over(spec))
     return out.where(F.col("__side") == 0).select(*left.columns, name)
 
 

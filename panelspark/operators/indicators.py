@@ -29,17 +29,44 @@ from panelspark.functions.columns import (
 KEYS = ["sec_code", "trade_date"]
 
 
+def prefix_means(df: DataFrame, column: str, lengths: Sequence[int], prefix: str) -> DataFrame:
+    """Adds ``{prefix}{n}``: the mean of the last n values of ``column``,
+    null unless all n rows exist and are non-null.
+
+    One running sum and one running count serve every length; each mean is
+    then a difference of two running values n rows apart (``lag``), so the
+    cost is linear in the rows whatever the lengths, where a sliding frame
+    would re-aggregate n rows per output row. The running sum is kept in
+    DECIMAL so that the difference is exact: equal means stay equal, and a
+    long history does not erode precision."""
+    w = series_window()
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = F.col(column).cast("decimal(38,12)")
+    cs, cn, rn = f"_cs_{column}", f"_cn_{column}", f"_rn_{column}"
+    df = df.select(
+        "*",
+        F.sum(F.coalesce(x, F.lit(0).cast("decimal(38,12)"))).over(run).alias(cs),
+        F.count(x).over(run).alias(cn),
+        F.row_number().over(w).alias(rn),
+    )
+    cols = []
+    for n in lengths:
+        before_s = F.when(F.col(rn) > n, F.lag(cs, n).over(w)).when(F.col(rn) == n, F.lit(0).cast("decimal(38,12)"))
+        before_n = F.when(F.col(rn) > n, F.lag(cn, n).over(w)).when(F.col(rn) == n, F.lit(0))
+        full_frame = (F.col(cn) - before_n) == n
+        mean = ((F.col(cs) - before_s) / F.lit(n)).cast("double")
+        cols.append(F.when(full_frame, mean).alias(f"{prefix}{n}"))
+    return df.select("*", *cols).drop(cs, cn, rn)
+
+
 def moving_averages(
     bars: DataFrame,
     windows: Sequence[int] = (5, 10, 20, 60, 120, 250),
     vol_windows: Sequence[int] = (5,),
 ) -> DataFrame:
     """Adds ``maN`` of close and ``vol_maN`` of volume (full frames only)."""
-    return bars.select(
-        "*",
-        *[rolling_mean("close", n, series_window()).alias(f"ma{n}") for n in windows],
-        *[rolling_mean("volume", n, series_window()).alias(f"vol_ma{n}") for n in vol_windows],
-    )
+    df = prefix_means(bars, "close", windows, "ma")
+    return prefix_means(df, "volume", vol_windows, "vol_ma") if vol_windows else df
 
 
 def true_range(bars: DataFrame) -> DataFrame:

@@ -113,11 +113,18 @@ def _full_avg(x: str, n: int) -> str:
     return f"CASE WHEN count({x}) OVER {_frame(n)} = {n} THEN avg({x}) OVER {_frame(n)} END"
 
 
+def _exact_avg(x: str, n: int) -> str:
+    return (
+        f"CASE WHEN count({x}) OVER {_frame(n)} = {n} "
+        f"THEN CAST(avg(CAST({x} AS DECIMAL(38,12))) OVER {_frame(n)} AS DOUBLE) END"
+    )
+
+
 MOVING_AVERAGES_SQL = with_ctes(
     ADJUSTED_BARS_CTE,
     "SELECT sec_code, trade_date, "
-    + ", ".join(f"{_full_avg('close', n)} AS ma{n}" for n in (5, 10, 20, 60, 120, 250))
-    + f", {_full_avg('volume', 5)} AS vol_ma5 FROM adjusted_bars",
+    + ", ".join(f"{_exact_avg('close', n)} AS ma{n}" for n in (5, 10, 20, 60, 120, 250))
+    + f", {_exact_avg('volume', 5)} AS vol_ma5 FROM adjusted_bars",
 )
 
 TRUE_RANGE_SQL = with_ctes(

@@ -564,13 +564,13 @@ BOARD_FIRST_CLOSES_SQL = with_ctes(
 _MA_CTE = """,
 ma AS (
   SELECT *,
-    CASE WHEN count(close) OVER w5 = 5 THEN avg(close) OVER w5 END AS ma5,
-    CASE WHEN count(close) OVER w10 = 10 THEN avg(close) OVER w10 END AS ma10,
-    CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS ma20,
-    CASE WHEN count(close) OVER w60 = 60 THEN avg(close) OVER w60 END AS ma60,
-    CASE WHEN count(close) OVER w120 = 120 THEN avg(close) OVER w120 END AS ma120,
-    CASE WHEN count(close) OVER w250 = 250 THEN avg(close) OVER w250 END AS ma250,
-    CASE WHEN count(volume) OVER w5 = 5 THEN avg(volume) OVER w5 END AS vol_ma5
+    CASE WHEN count(close) OVER w5 = 5 THEN CAST(avg(CAST(close AS DECIMAL(38,12))) OVER w5 AS DOUBLE) END AS ma5,
+    CASE WHEN count(close) OVER w10 = 10 THEN CAST(avg(CAST(close AS DECIMAL(38,12))) OVER w10 AS DOUBLE) END AS ma10,
+    CASE WHEN count(close) OVER w20 = 20 THEN CAST(avg(CAST(close AS DECIMAL(38,12))) OVER w20 AS DOUBLE) END AS ma20,
+    CASE WHEN count(close) OVER w60 = 60 THEN CAST(avg(CAST(close AS DECIMAL(38,12))) OVER w60 AS DOUBLE) END AS ma60,
+    CASE WHEN count(close) OVER w120 = 120 THEN CAST(avg(CAST(close AS DECIMAL(38,12))) OVER w120 AS DOUBLE) END AS ma120,
+    CASE WHEN count(close) OVER w250 = 250 THEN CAST(avg(CAST(close AS DECIMAL(38,12))) OVER w250 AS DOUBLE) END AS ma250,
+    CASE WHEN count(volume) OVER w5 = 5 THEN CAST(avg(CAST(volume AS DECIMAL(38,12))) OVER w5 AS DOUBLE) END AS vol_ma5
   FROM adjusted_bars
   WINDOW w5 AS (PARTITION BY sec_code ORDER BY trade_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
          w10 AS (PARTITION BY sec_code ORDER BY trade_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),

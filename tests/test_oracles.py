@@ -48,6 +48,24 @@ CASES = [
     ("seats", "seat_event_returns", "seats", "SEAT_EVENT_RETURNS_SQL", 1e-9),
     ("seats", "hot_reasons", "seats", "HOT_REASONS_SQL", 1e-9),
     ("seats", "top_seats", "seats", "TOP_SEATS_SQL", 1e-9),
+    ("studies", "bias", "studies", "BIAS_SQL", 1e-9),
+    ("studies", "psy", "studies", "PSY_SQL", 1e-9),
+    ("studies", "bbi", "studies", "BBI_SQL", 1e-9),
+    ("studies", "donchian", "studies", "DONCHIAN_SQL", 1e-9),
+    ("studies", "volume_ratio", "studies", "VOLUME_RATIO_SQL", 1e-9),
+    ("studies", "cr", "studies", "CR_SQL", 1e-9),
+    ("studies", "dpo", "studies", "DPO_SQL", 1e-9),
+    ("studies", "brar", "studies", "BRAR_SQL", 1e-9),
+    ("studies", "dfma", "studies", "DFMA_SQL", 1e-9),
+    ("studies", "momentum", "studies", "MOMENTUM_SQL", 1e-9),
+    ("studies", "mfi", "studies", "MFI_SQL", 1e-9),
+    ("studies", "asi", "studies", "ASI_SQL", 1e-9),
+    ("studies", "vortex", "studies", "VORTEX_SQL", 1e-9),
+    ("studies", "cmf", "studies", "CMF_SQL", 1e-9),
+    ("studies", "pvt", "studies", "PVT_SQL", 1e-9),
+    ("studies", "cmo", "studies", "CMO_SQL", 1e-9),
+    ("studies", "ulcer_index", "studies", "ULCER_SQL", 1e-9),
+    ("studies", "choppiness", "studies", "CHOPPINESS_SQL", 1e-9),
 ]
 
 

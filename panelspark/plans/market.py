@@ -13,6 +13,7 @@ from panelspark.operators import signals as sig
 from panelspark.operators import stats
 from panelspark.operators.adjust import adjust_backward as _adjust_backward
 from panelspark.operators.adjust import adjust_forward as _adjust_forward
+from panelspark.operators.screens import top_fraction
 from panelspark.plans.inputs import (
     ADJUSTED_BARS_CTE,
     CALENDAR_CTE,
@@ -294,17 +295,10 @@ def _period_scores(bars: DataFrame) -> DataFrame:
 
 def period_score(spark: SparkSession, data_dir: str, start: str = "2025-01-01", end: str = "2025-12-31", pct: float = 0.1) -> DataFrame:
     """First-to-last change of adjusted close in a date range; the best and
-    worst floor(n*pct) securities. The ranking runs over one row per
-    security, a set bounded by the listing, not by history."""
+    worst floor(n*pct) securities, each side taken as an ordered limit."""
     bars = adjusted_bars(spark, data_dir, start, end)
-    s = _period_scores(bars)
-    everyone = Window.partitionBy(F.lit(1))
-    k = F.floor(F.count(F.lit(1)).over(everyone) * pct)
-    top = F.row_number().over(Window.orderBy(F.desc("score"), "sec_code"))
-    bottom = F.row_number().over(Window.orderBy(F.asc("score"), "sec_code"))
-    ranked = s.select("sec_code", "score", k.alias("k"), top.alias("t"), bottom.alias("b"))
-    side = F.when(F.col("t") <= F.col("k"), F.lit("top")).when(F.col("b") <= F.col("k"), F.lit("bottom"))
-    return ranked.select("sec_code", "score", side.alias("side")).where(F.col("side").isNotNull())
+    picked = top_fraction(_period_scores(bars), "score", pct, names=("top", "bottom"))
+    return picked.select("sec_code", "score", "side")
 
 
 def top_monthly_frame(spark: SparkSession, data_dir: str) -> DataFrame:

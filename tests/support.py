@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -31,7 +32,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -39,6 +40,8 @@ def _norm(v):
         return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if hasattr(v, "tolist"):
         return tuple(_norm(x) for x in v.tolist())
     if v is pd.NaT:

@@ -66,6 +66,12 @@ CASES = [
     ("studies", "cmo", "studies", "CMO_SQL", 1e-9),
     ("studies", "ulcer_index", "studies", "ULCER_SQL", 1e-9),
     ("studies", "choppiness", "studies", "CHOPPINESS_SQL", 1e-9),
+    ("screens", "band_signal", "screens", "BAND_SIGNAL_SQL", 1e-9),
+    ("screens", "fall_below", "screens", "FALL_BELOW_SQL", 1e-9),
+    ("screens", "liquid_alignment", "screens", "LIQUID_ALIGNMENT_SQL", 1e-9),
+    ("screens", "daily_top_gainers", "screens", "DAILY_TOP_GAINERS_SQL", 1e-9),
+    ("screens", "latest_bars", "screens", "LATEST_BARS_SQL", 1e-9),
+    ("screens", "trading_days", "screens", "TRADING_DAYS_SQL", 1e-9),
 ]
 
 

@@ -169,7 +169,14 @@ def _grid(firsts: DataFrame, keys: list[str], cal: DataFrame) -> DataFrame:
     """Each key's trading days from its first fill to the calendar's end.
     ``cal`` has trade_date and day_no and is bounded by the calendar."""
     last_no = cal.agg(F.max("day_no")).scalar()
-    start = firsts.join(F.broadcast(cal), cal.trade_date >= F.col("first_day")).groupBy(*keys).agg(F.min("day_no").alias("a"))
+    # The first trading day on or after each distinct first-fill date: both
+    # sides are bounded by the calendar, so this small range join does not
+    # grow with the number of accounts and securities.
+    days = firsts.select("first_day").distinct()
+    start_of = days.join(F.broadcast(cal), cal.trade_date >= F.col("first_day")).groupBy("first_day").agg(
+        F.min("day_no").alias("a")
+    )
+    start = firsts.join(F.broadcast(start_of), "first_day").select(*keys, "a")
     return start.select(*keys, F.explode(F.sequence("a", F.lit(last_no))).alias("day_no")).join(F.broadcast(cal), "day_no")
 
 

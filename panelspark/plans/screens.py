@@ -9,10 +9,10 @@ results, used by the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.columns import rolling_mean, rolling_std_pop, series_window
+from panelspark.functions.columns import rolling_mean, rolling_std_pop, safe_div, series_window
 from panelspark.operators import recurrences as rec
 from panelspark.operators import screens as sc
 from panelspark.operators import stats
@@ -24,9 +24,12 @@ from panelspark.plans.inputs import (
     adjusted_bars,
     calendar,
     clean_bars,
+    raw,
     with_ctes,
 )
+from panelspark.plans.ingest import HOLDINGS_TABLE_SQL
 from panelspark.plans.market import industry_composition
+from panelspark.sources import ingest
 from panelspark.sources.query import latest_per_entity
 
 KEYS = ["sec_code", "trade_date"]
@@ -90,6 +93,42 @@ def industry_turnover_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.share_of_total(comp, "turnover", "trade_date")
 
 
+def breakout_by_cap(spark: SparkSession, data_dir: str, memory: int = 60, turnover_floor: float = 5e8) -> DataFrame:
+    """Bars in a liquid breakout on long means, with the liquidity floor set
+    by size: the adjusted close within 15% above MA120 or within 10% above
+    MA250; turnover above 500 million; turnover rate above 2% for a cap
+    (turnover / turnover rate) up to 15 billion and above 1% beyond; and a
+    trigger (that state on more than twice the 30-bar mean volume) on this
+    bar or one of the previous ``memory`` bars."""
+    w = series_window()
+    bars = moving_averages(adjusted_bars(spark, data_dir), (120, 250), (30,))
+    c = F.col("close")
+    up = ((F.col("ma120") < c) & (c < 1.15 * F.col("ma120"))) | ((F.col("ma250") < c) & (c < 1.1 * F.col("ma250")))
+    cap = safe_div(F.col("amount"), F.col("turnover_rate"))
+    rate_floor = F.when(cap <= 15e9, F.lit(0.02)).otherwise(F.lit(0.01))
+    liquid = (F.col("amount") > turnover_floor) & (F.col("turnover_rate") > rate_floor)
+    state = F.coalesce(up & liquid, F.lit(False))
+    df = bars.select(*KEYS, "close", "amount", state.alias("_state"),
+                     F.coalesce(F.col("volume") > 2 * F.col("vol_ma30"), F.lit(False)).alias("_heavy"))
+    recent = F.max((F.col("_state") & F.col("_heavy")).cast("int")).over(w.rowsBetween(-memory, 0)) == 1
+    return df.withColumn("_recent", recent).where(F.col("_state") & F.col("_recent")).select(*KEYS, "close", "amount")
+
+
+def fund_follow_signal(spark: SparkSession, data_dir: str, buy_above: float = 0.05, sell_below: float = -0.5) -> DataFrame:
+    """Per security and half-year or annual report: shares held by all
+    funds, the change against the previous such report, and a signal, true
+    (follow in) above +5% and false (follow out) below -50%. Only the full
+    reports (06-30 and 12-31) are compared, since quarter reports list the
+    top ten holdings only."""
+    h = ingest.holdings_table(raw(spark, data_dir, "fund_holdings"))
+    full = h.where(F.month("report_date").isin(6, 12))
+    held = full.groupBy("sec_code", "report_date").agg(F.sum("shares").alias("fund_shares"))
+    prev = F.lag("fund_shares").over(Window.partitionBy("sec_code").orderBy("report_date"))
+    df = held.select("sec_code", "report_date", "fund_shares", (safe_div(F.col("fund_shares"), prev) - 1).alias("change"))
+    signal = F.when(F.col("change") > buy_above, F.lit(True)).when(F.col("change") < sell_below, F.lit(False))
+    return df.select("sec_code", "report_date", "fund_shares", "change", signal.alias("signal"))
+
+
 # ------------------------------------------------------------------ oracles
 
 def _fr(n: int) -> str:
@@ -147,8 +186,32 @@ r AS (SELECT *, row_number() OVER (PARTITION BY sec_code ORDER BY trade_date DES
 
 TRADING_DAYS_SQL = with_ctes(CALENDAR_CTE, "SELECT trade_date FROM calendar")
 
+BREAKOUT_BY_CAP_SQL = with_ctes(
+    ADJUSTED_BARS_CTE + f""",
+m AS (SELECT sec_code, trade_date, close, amount, turnover_rate, volume, {_exact_mean('close', 120)} AS ma120,
+             {_exact_mean('close', 250)} AS ma250, {_exact_mean('volume', 30)} AS vol_ma30 FROM adjusted_bars),
+s AS (SELECT *,
+             coalesce(((ma120 < close AND close < 1.15 * ma120) OR (ma250 < close AND close < 1.1 * ma250))
+                      AND amount > 5e8
+                      AND turnover_rate > CASE WHEN (CASE WHEN turnover_rate <> 0 THEN amount / turnover_rate END) <= 15e9
+                                               THEN 0.02 ELSE 0.01 END, false) AS st,
+             coalesce(volume > 2 * vol_ma30, false) AS heavy FROM m),
+r AS (SELECT *, max(CASE WHEN st AND heavy THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY sec_code ORDER BY trade_date ROWS BETWEEN 60 PRECEDING AND CURRENT ROW) AS rec FROM s)""",
+    "SELECT sec_code, trade_date, close, amount FROM r WHERE st AND rec = 1",
+)
+
+FUND_FOLLOW_SQL = f"""
+WITH h AS ({HOLDINGS_TABLE_SQL}),
+held AS (SELECT sec_code, report_date, sum(shares) AS fund_shares FROM h WHERE month(report_date) IN (6, 12) GROUP BY 1, 2),
+c AS (SELECT *, CASE WHEN lag(fund_shares) OVER w <> 0 THEN fund_shares / lag(fund_shares) OVER w END - 1 AS change
+      FROM held WINDOW w AS (PARTITION BY sec_code ORDER BY report_date))
+SELECT sec_code, report_date, fund_shares, change,
+       CASE WHEN change > 0.05 THEN true WHEN change < -0.5 THEN false END AS signal FROM c
+"""
+
 
 __all__ = [
-    "band_signal", "daily_top_gainers", "fall_below", "industry_turnover_share", "latest_bars",
+    "band_signal", "breakout_by_cap", "fund_follow_signal", "daily_top_gainers", "fall_below", "industry_turnover_share", "latest_bars",
     "liquid_alignment", "macd_signals", "trading_days",
 ]

@@ -72,6 +72,8 @@ CASES = [
     ("screens", "daily_top_gainers", "screens", "DAILY_TOP_GAINERS_SQL", 1e-9),
     ("screens", "latest_bars", "screens", "LATEST_BARS_SQL", 1e-9),
     ("screens", "trading_days", "screens", "TRADING_DAYS_SQL", 1e-9),
+    ("screens", "breakout_by_cap", "screens", "BREAKOUT_BY_CAP_SQL", 1e-9),
+    ("screens", "fund_follow_signal", "screens", "FUND_FOLLOW_SQL", 1e-9),
 ]
 
 

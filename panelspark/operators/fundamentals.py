@@ -155,3 +155,23 @@ def passing_reports(latest: DataFrame) -> DataFrame:
         & (safe_div(F.col("tot_liab"), F.col("tot_assets")) <= 0.6)
     )
     return df.withColumn("_ok", F.coalesce(ok, F.lit(False))).where("_ok").select("sec_code", "report_date", "pub_date")
+
+
+def fill_publication_time(reports: DataFrame, sibling: DataFrame, keys=("sec_code", "report_date")) -> DataFrame:
+    """Where a report's publication day is missing or only repeats its
+    period end, take the sibling table's publication day for the same
+    security and period."""
+    sib = sibling.groupBy(*keys).agg(F.max("pub_date").alias("_sib_pub"))
+    pub = F.col("pub_date")
+    needs = pub.isNull() | (pub == F.col("report_date"))
+    return reports.join(sib, list(keys), "left").withColumn(
+        "pub_date", F.when(needs & F.col("_sib_pub").isNotNull(), F.col("_sib_pub")).otherwise(pub)
+    ).drop("_sib_pub")
+
+
+def fill_yearly_totals(yearly: DataFrame, details: DataFrame, measure: str, entity: str = "sec_code",
+                       year: str = "year") -> DataFrame:
+    """Fill a null yearly total with the sum of that year's detail rows."""
+    sums = details.groupBy(entity, year).agg(F.sum(measure).alias("_detail"))
+    return yearly.join(sums, [entity, year], "left").withColumn(measure, F.coalesce(F.col(measure), F.col("_detail"))).drop("_detail")
+

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.dates import week_friday
@@ -38,3 +38,19 @@ def session_grid(days: DataFrame, level: str, sessions=MAINLAND_SESSIONS) -> Dat
     )
     midnight = F.to_timestamp_ntz(F.date_format("trade_date", "yyyy-MM-dd"))
     return minutes.select(F.timestamp_add("MINUTE", F.col("m"), midnight).alias("bar_time"))
+
+
+def period_table(spark: SparkSession, start: str, end: str, kind: str = "month") -> DataFrame:
+    """One row per calendar month or quarter touching [start, end], with
+    its first and last day (clipped to the range)."""
+    step = {"month": 1, "quarter": 3}[kind]
+    unit = "month" if kind == "month" else "quarter"
+    s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
+    first = F.trunc(s, unit)
+    df = spark.range(1).select(F.explode(F.sequence(first, e, F.expr(f"INTERVAL {step} MONTH"))).alias("p"))
+    last = F.date_sub(F.add_months("p", step), 1)
+    return df.select(
+        F.greatest("p", s).alias("period_start"), F.least(last, e).alias("period_end"),
+        F.year("p").alias("year"), (F.month("p") if kind == "month" else F.quarter("p")).alias(kind),
+    )
+

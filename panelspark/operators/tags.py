@@ -110,3 +110,77 @@ def fuzzy_match(aliases: DataFrame, catalogue: DataFrame, min_shared: int = 2) -
         "alias", F.coalesce("tag", F.col("alias")).alias("tag"), F.coalesce("shared", F.lit(0)).cast("bigint").alias("shared"),
         F.col("tag").isNull().alias("is_new"),
     )
+
+
+def tag_by_industry(master: DataFrame, current: DataFrame | None = None, industry_to_main: DataFrame | None = None,
+                    force: bool = False) -> DataFrame:
+    """Default main tag per security: its industry mapped through
+    ``industry_to_main`` (industry, main_tag), or the industry itself when
+    no mapping is given, else 'other'. Securities with an active tag in
+    ``current`` keep it unless ``force``. Returns sec_code, tag."""
+    m = master.select("sec_code", tag_text(F.col("industry")).alias("industry"))
+    if industry_to_main is not None:
+        mapping = industry_to_main.select(tag_text(F.col("industry")).alias("industry"), tag_text(F.col("main_tag")).alias("main"))
+        m = m.join(mapping, "industry", "left").select("sec_code", F.coalesce("main", F.lit("other")).alias("tag"))
+    else:
+        m = m.select("sec_code", F.col("industry").alias("tag"))
+    if current is None or force:
+        return m
+    kept = current.where("active").select("sec_code", "tag")
+    return kept.unionByName(m.join(kept.select("sec_code"), "sec_code", "left_anti"))
+
+
+def delete_tag(tags: DataFrame, tag: str) -> DataFrame:
+    """Remove ``tag`` everywhere. A security whose active tag it was falls
+    back to its oldest remaining tag (lowest seq), or to a new 'other' tag
+    when none remains. ``tags`` is the long table of ``apply_tag_changes``."""
+    gone = tags.where(F.col("tag") == tag)
+    rest = tags.where(F.col("tag") != tag)
+    lost = gone.where("active").select("sec_code").distinct()
+    oldest = rest.groupBy("sec_code").agg(F.min_by("tag", "seq").alias("_fallback"))
+    fallback = lost.join(oldest, "sec_code", "left")
+    fixed = rest.join(fallback, "sec_code", "left").withColumn(
+        "active", F.when(F.col("_fallback").isNotNull(), F.col("tag") == F.col("_fallback")).otherwise(F.col("active"))
+    ).drop("_fallback")
+    orphans = fallback.where(F.col("_fallback").isNull()).select(
+        "sec_code", F.lit("other").alias("tag"), F.lit(None).cast("timestamp").alias("first_set"),
+        F.lit(None).cast("timestamp").alias("last_set"), F.lit(1).alias("seq"), F.lit(True).alias("active"),
+        F.lit(False).alias("set_by_user"),
+    )
+    return fixed.unionByName(orphans, allowMissingColumns=True)
+
+
+def pool_merge(pools: DataFrame, members: DataFrame | None, pool: str, pool_date, mode: str = "overwrite") -> DataFrame:
+    """Update a table of dated pools (pool, pool_date, sec_code): ``overwrite``
+    replaces that pool's members on that date, ``append`` adds members not
+    there yet, ``delete`` removes the pool on every date."""
+    this = (F.col("pool") == pool) & (F.col("pool_date") == F.lit(pool_date))
+    if mode == "delete":
+        return pools.where(F.col("pool") != pool)
+    new = members.select(F.lit(pool).alias("pool"), F.lit(pool_date).cast("date").alias("pool_date"), "sec_code")
+    if mode == "overwrite":
+        return pools.where(~this).unionByName(new.distinct())
+    if mode == "append":
+        return pools.unionByName(new).distinct()
+    raise ValueError(f"unknown mode {mode!r}")
+
+
+def group_breadth(flags: DataFrame, groups: DataFrame, group_col: str = "tag") -> DataFrame:
+    """Per day and group: members, risers, fallers (flat counts as down),
+    limit-up and limit-down counts, turnover and mean change, ordered by
+    turnover. ``flags`` is the output of ``limit_flags``; ``groups`` maps
+    sec_code to ``group_col`` (securities without one count as 'other')."""
+    df = flags.join(groups.select("sec_code", group_col), "sec_code", "left").withColumn(
+        group_col, F.coalesce(F.col(group_col), F.lit("other"))
+    )
+    agg = df.groupBy("trade_date", group_col).agg(
+        F.count(F.lit(1)).alias("members"),
+        F.count_if(F.col("change") > 0).alias("up"),
+        F.count_if(F.col("change") <= 0).alias("down"),
+        F.count_if("is_limit_up").alias("limit_up"),
+        F.count_if("is_limit_down").alias("limit_down"),
+        F.sum("amount").alias("turnover"),
+        F.avg("change").alias("mean_change"),
+    )
+    pos = F.row_number().over(Window.partitionBy("trade_date").orderBy(F.desc("turnover"), F.desc("members"), group_col)) - 1
+    return agg.withColumn("position", pos.cast("int"))

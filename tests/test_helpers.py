@@ -100,3 +100,59 @@ def test_scorer_and_pipeline(spark):
     pipe = cu.FactorPipeline(lambda x: x.withColumn("twice", F.col("v") * 2), signal=F.col("twice") > 4, score=F.col("v") / 10, keys=("k", "d"))
     out = {(r.k, r.d): (r.filter_result, r.score_result) for r in pipe.run(df).collect()}
     assert out[("A", 1)] == (False, pytest.approx(0.1)) and out[("A", 2)] == (True, pytest.approx(0.5))
+
+
+def test_tag_upkeep_and_pools(spark):
+    from panelspark.operators import tags as tg
+
+    master = spark.createDataFrame([("A", "Banks "), ("B", None), ("C", "media")], "sec_code string, industry string")
+    mapping = spark.createDataFrame([("banks", "finance")], "industry string, main_tag string")
+    current = spark.createDataFrame([("C", "games", True)], "sec_code string, tag string, active boolean")
+    got = {r.sec_code: r.tag for r in tg.tag_by_industry(master, current, mapping).collect()}
+    assert got == {"A": "finance", "B": "other", "C": "games"}
+    assert {r.sec_code: r.tag for r in tg.tag_by_industry(master, current, mapping, force=True).collect()}["C"] == "other"
+    t0 = dt.datetime(2024, 1, 1)
+    tags = spark.createDataFrame(
+        [("A", "x", t0, t0, 1, False, False), ("A", "y", t0, t0, 2, True, False), ("B", "y", t0, t0, 1, True, True),
+         ("C", "z", t0, t0, 1, True, False)],
+        "sec_code string, tag string, first_set timestamp, last_set timestamp, seq int, active boolean, set_by_user boolean",
+    )
+    after = {(r.sec_code, r.tag): r.active for r in tg.delete_tag(tags, "y").collect()}
+    assert after == {("A", "x"): True, ("B", "other"): True, ("C", "z"): True}
+    d1, d2 = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    pools = spark.createDataFrame([("hot", d1, "A"), ("hot", d2, "A"), ("cold", d1, "B")], "pool string, pool_date date, sec_code string")
+    new = spark.createDataFrame([("C",), ("A",)], "sec_code string")
+    over = sorted((r.pool, r.pool_date, r.sec_code) for r in tg.pool_merge(pools, new.where("sec_code = 'C'"), "hot", d1).collect())
+    assert over == [("cold", d1, "B"), ("hot", d1, "C"), ("hot", d2, "A")]
+    app = tg.pool_merge(pools, new, "hot", d1, "append")
+    assert app.where("pool = 'hot' AND pool_date = '2024-01-02'").count() == 2
+    assert tg.pool_merge(pools, None, "hot", d1, "delete").count() == 1
+    flags = spark.createDataFrame(
+        [("A", d1, 0.1, True, False, 10.0), ("B", d1, -0.02, False, False, 5.0), ("C", d1, 0.0, False, False, 1.0)],
+        "sec_code string, trade_date date, change double, is_limit_up boolean, is_limit_down boolean, amount double",
+    )
+    groups = spark.createDataFrame([("A", "g1"), ("B", "g1")], "sec_code string, tag string")
+    b = {r.tag: r for r in tg.group_breadth(flags, groups).collect()}
+    assert (b["g1"].members, b["g1"].up, b["g1"].down, b["g1"].limit_up, b["g1"].turnover, b["g1"].position) == (2, 1, 1, 1, 15.0, 0)
+    assert b["other"].down == 1 and b["other"].position == 1
+
+
+def test_period_table_and_report_fills(spark):
+    from panelspark.operators.fundamentals import fill_publication_time, fill_yearly_totals
+    from panelspark.operators.sessions import period_table
+
+    months = period_table(spark, "2024-01-15", "2024-03-10").collect()
+    assert [(r.period_start, r.period_end, r.month) for r in months] == [
+        (dt.date(2024, 1, 15), dt.date(2024, 1, 31), 1), (dt.date(2024, 2, 1), dt.date(2024, 2, 29), 2),
+        (dt.date(2024, 3, 1), dt.date(2024, 3, 10), 3),
+    ]
+    assert [r.quarter for r in period_table(spark, "2024-02-01", "2024-12-31", "quarter").collect()] == [1, 2, 3, 4]
+    q1, q2 = dt.date(2024, 3, 31), dt.date(2024, 6, 30)
+    reps = spark.createDataFrame([("A", q1, None), ("A", q2, q2), ("B", q1, dt.date(2024, 4, 20))], "sec_code string, report_date date, pub_date date")
+    sib = spark.createDataFrame([("A", q1, dt.date(2024, 4, 25)), ("A", q2, dt.date(2024, 8, 20)), ("B", q1, dt.date(2024, 4, 1))],
+                                "sec_code string, report_date date, pub_date date")
+    got = {(r.sec_code, r.report_date): r.pub_date for r in fill_publication_time(reps, sib).collect()}
+    assert got == {("A", q1): dt.date(2024, 4, 25), ("A", q2): dt.date(2024, 8, 20), ("B", q1): dt.date(2024, 4, 20)}
+    yearly = spark.createDataFrame([("A", 2023, None), ("A", 2024, 7.0)], "sec_code string, year int, raised double")
+    details = spark.createDataFrame([("A", 2023, 1.0), ("A", 2023, 2.0), ("A", 2024, 9.0)], "sec_code string, year int, raised double")
+    assert {r.year: r.raised for r in fill_yearly_totals(yearly, details, "raised").collect()} == {2023: 3.0, 2024: 7.0}

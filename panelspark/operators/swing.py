@@ -133,3 +133,41 @@ def zones(stroke_points: DataFrame) -> DataFrame:
     overlap; after a zone the next search starts at its last turn, else the
     window slides by one turn. width = |high - low| / |low|."""
     return stroke_points.groupBy("sec_code").applyInPandas(_zones, ZONE_SCHEMA)
+
+
+MERGED_SCHEMA = (
+    "sec_code string, start_date date, end_date date, known_at date, low double, high double, width double, "
+    "level int, span int"
+)
+
+
+def _merge_zones(pdf: pd.DataFrame) -> pd.DataFrame:
+    z = pdf.sort_values(["end_date", "start_date"], kind="mergesort").reset_index(drop=True)
+    rows = []
+    cur = None
+    for r in z.itertuples(index=False):
+        if cur is not None and r.low <= cur["high"] and cur["low"] <= r.high:
+            cur = {
+                **cur, "end_date": r.end_date, "known_at": r.known_at, "low": min(cur["low"], r.low),
+                "high": max(cur["high"], r.high), "level": cur["level"] + 1, "span": cur["span"] + r.span,
+            }
+        else:
+            cur = {
+                "start_date": r.start_date, "end_date": r.end_date, "known_at": r.known_at, "low": r.low,
+                "high": r.high, "level": 1, "span": r.span,
+            }
+        width = abs(cur["high"] - cur["low"]) / abs(cur["low"]) if cur["low"] else None
+        rows.append((r.sec_code, cur["start_date"], cur["end_date"], cur["known_at"], cur["low"], cur["high"],
+                     width, cur["level"], cur["span"]))
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in MERGED_SCHEMA.split(", ")])
+
+
+def merged_zones(zone_rows: DataFrame) -> DataFrame:
+    """Successive zones of a security merged while their price ranges
+    overlap: the union range, how many zones it holds (``level``) and their
+    summed ``span`` in bars. One row per zone with the merged zone as it
+    stands after that zone, known from ``known_at``. ``zone_rows`` has the
+    zone columns plus ``known_at`` and ``span``; a security has a few
+    zones a year, so one group is small."""
+    return zone_rows.groupBy("sec_code").applyInPandas(_merge_zones, MERGED_SCHEMA)
+

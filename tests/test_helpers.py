@@ -156,3 +156,19 @@ def test_period_table_and_report_fills(spark):
     yearly = spark.createDataFrame([("A", 2023, None), ("A", 2024, 7.0)], "sec_code string, year int, raised double")
     details = spark.createDataFrame([("A", 2023, 1.0), ("A", 2023, 2.0), ("A", 2024, 9.0)], "sec_code string, year int, raised double")
     assert {r.year: r.raised for r in fill_yearly_totals(yearly, details, "raised").collect()} == {2023: 3.0, 2024: 7.0}
+
+
+def test_merged_zones_by_hand(spark):
+    from panelspark.operators.swing import merged_zones
+
+    d = [dt.date(2024, 1, i) for i in range(1, 10)]
+    zones = spark.createDataFrame(
+        [("A", d[0], d[2], d[3], 10.0, 12.0, 0.2, 20), ("A", d[2], d[4], d[5], 11.0, 13.0, 0.18, 30),
+         ("A", d[4], d[6], d[7], 20.0, 21.0, 0.05, 10), ("B", d[0], d[1], d[1], 5.0, 6.0, 0.2, 5)],
+        "sec_code string, start_date date, end_date date, known_at date, low double, high double, width double, span int",
+    )
+    got = {(r.sec_code, r.end_date): (r.start_date, r.low, r.high, r.level, r.span) for r in merged_zones(zones).collect()}
+    assert got[("A", d[2])] == (d[0], 10.0, 12.0, 1, 20)
+    assert got[("A", d[4])] == (d[0], 10.0, 13.0, 2, 50)
+    assert got[("A", d[6])] == (d[4], 20.0, 21.0, 1, 10)
+    assert got[("B", d[1])] == (d[0], 5.0, 6.0, 1, 5)

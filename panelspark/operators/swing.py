@@ -171,3 +171,43 @@ def merged_zones(zone_rows: DataFrame) -> DataFrame:
     zones a year, so one group is small."""
     return zone_rows.groupBy("sec_code").applyInPandas(_merge_zones, MERGED_SCHEMA)
 
+
+#: Zone classes: a merged zone is narrow at width <= 0.4; its level is low
+#: at <= 3 merged zones; a midpoint move above +0.5 is a big rise.
+NARROW_WIDTH = 0.4
+LOW_LEVEL = 3
+BIG_MOVE = 0.5
+
+STATE_SCHEMA = "sec_code string, known_at date, end_date date, good boolean, trending boolean"
+
+
+def _zone_states(pdf: pd.DataFrame) -> pd.DataFrame:
+    z = pdf.sort_values(["known_at", "end_date"], kind="mergesort").reset_index(drop=True)
+    recent: list = []
+    rows = []
+    for r in z.itertuples(index=False):
+        state = (r.low, r.high, r.width, r.level)
+        if recent and r.low <= recent[-1][1] and recent[-1][0] <= r.high:
+            recent[-1] = state
+        else:
+            recent = (recent + [state])[-5:]
+        good = trending = None
+        if len(recent) == 5:
+            mids = [(a + b) / 2 for a, b, _, _ in recent]
+            big_up = [bool(m0) and (m1 - m0) / m0 > BIG_MOVE for m0, m1 in zip(mids, mids[1:])]
+            narrow = [w is not None and not np.isnan(w) and w <= NARROW_WIDTH for _, _, w, _ in recent]
+            low_level = recent[4][3] <= LOW_LEVEL
+            good = not any(big_up) and narrow[3] and narrow[4] and not low_level
+            trending = not any(big_up[:3]) and narrow[3] and narrow[4] and low_level
+        rows.append((r.sec_code, r.known_at, r.end_date, good, trending))
+    return pd.DataFrame(rows, columns=["sec_code", "known_at", "end_date", "good", "trending"])
+
+
+def zone_states(merged: DataFrame) -> DataFrame:
+    """After each merged-zone update, classify the last five merged zones
+    (an update that overlaps the latest one replaces it). ``good``: no big
+    rise between them, the last two narrow and the last above the low
+    level; ``trending``: no big rise before the last move, the last two
+    narrow and the last at the low level. Null until five zones exist."""
+    return merged.groupBy("sec_code").applyInPandas(_zone_states, STATE_SCHEMA)
+

@@ -72,6 +72,23 @@ def swing_range(spark: SparkSession, data_dir: str, max_width: float = 0.5, min_
     )
 
 
+def swing_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar, the pattern of the security's last five merged swing zones
+    as known that day: ``good`` (no big rise, recent zones narrow, the last
+    one merged from more than three) and ``trending`` (the same but the last
+    move free and the last zone young). Bars before five zones exist are
+    left out."""
+    bars, z = _zones_with_spans(spark, data_dir)
+    states = swing.zone_states(swing.merged_zones(z))
+    joined = asof_join(
+        bars.select("sec_code", "trade_date"), states, on=["sec_code"], left_time="trade_date",
+        right_time="known_at", payload=["good", "trending"], name="s", right_order=["end_date"],
+    )
+    return joined.where(F.col("s.good").isNotNull()).select(
+        "sec_code", "trade_date", F.col("s.good").alias("good"), F.col("s.trending").alias("trending")
+    )
+
+
 def multi_level_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily targets where the daily and weekly levels agree: daily long
     when MA5 > MA20 (short when below); weekly long when the week's close is

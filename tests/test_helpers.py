@@ -172,3 +172,22 @@ def test_merged_zones_by_hand(spark):
     assert got[("A", d[4])] == (d[0], 10.0, 13.0, 2, 50)
     assert got[("A", d[6])] == (d[4], 20.0, 21.0, 1, 10)
     assert got[("B", d[1])] == (d[0], 5.0, 6.0, 1, 5)
+
+
+def test_zone_states_by_hand(spark):
+    from panelspark.operators.swing import zone_states
+
+    d = [dt.date(2024, 1, i) for i in range(1, 12)]
+    rows = [
+        ("A", d[0], d[0], 10.0, 11.0, 0.1, 1), ("A", d[1], d[1], 12.0, 13.0, 0.08, 1), ("A", d[2], d[2], 14.0, 15.0, 0.07, 1),
+        ("A", d[3], d[3], 16.0, 17.0, 0.06, 1), ("A", d[4], d[4], 18.0, 19.0, 0.05, 4),
+        # overlaps the latest zone: replaces it
+        ("A", d[5], d[5], 18.0, 19.5, 0.08, 5),
+        # a big rise into a young zone
+        ("A", d[6], d[6], 40.0, 41.0, 0.02, 1),
+    ]
+    z = spark.createDataFrame(rows, "sec_code string, known_at date, end_date date, low double, high double, width double, level int")
+    got = {r.known_at: (r.good, r.trending) for r in zone_states(z).collect()}
+    assert got[d[3]] == (None, None)
+    assert got[d[4]] == (True, False) and got[d[5]] == (True, False)
+    assert got[d[6]] == (False, True)

@@ -211,3 +211,52 @@ def zone_states(merged: DataFrame) -> DataFrame:
     narrow and the last at the low level. Null until five zones exist."""
     return merged.groupBy("sec_code").applyInPandas(_zone_states, STATE_SCHEMA)
 
+
+SEGMENT_SCHEMA = (
+    "sec_code string, turn_date date, confirmed_at date, direction string, value double, change double, "
+    "bars int, slope double"
+)
+
+
+def _segments(pdf: pd.DataFrame) -> pd.DataFrame:
+    pts = pdf[pdf["kind"] != "current"].sort_values("turn_date", kind="mergesort").reset_index(drop=True)
+    rows = []
+    window: list = []
+    state = None
+    prev = None
+    for r in pts.itertuples(index=False):
+        window.append(r)
+        if len(window) < 4:
+            continue
+        a, b, c, d = window
+        if a.kind == "top":
+            lo1, hi1, lo3, hi3, found = b.value, a.value, d.value, c.value, "down"
+        else:
+            lo1, hi1, lo3, hi3, found = a.value, b.value, c.value, d.value, "up"
+        new = found if max(lo1, lo3) <= min(hi1, hi3) else state
+        if new != state:
+            state = new
+            change = bars = slope = None
+            if prev is not None:
+                change = (a.value - prev[1]) / abs(prev[1]) if prev[1] else None
+                bars = int(a.bar - prev[0])
+                slope = change / bars if change is not None and bars else None
+            # The segment is known once the fourth turn is confirmed.
+            rows.append((a.sec_code, a.turn_date, d.confirmed_at, state, a.value, change, bars, slope))
+            prev = (a.bar, a.value)
+            window = window[-1:]
+        else:
+            window = window[1:]
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in SEGMENT_SCHEMA.split(", ")])
+
+
+def segments(turns: DataFrame) -> DataFrame:
+    """Segments from confirmed turns: four successive turns start a segment
+    at their first turn when the ranges of strokes one and three overlap
+    and the direction this implies (down after a top, up after a bottom)
+    differs from the current one; then only the last turn is kept, else
+    the window slides by one turn. Each segment point carries its value and
+    the change, bars and slope from the previous one, and the day it became
+    known. ``turns`` are stroke rows with a ``bar`` number."""
+    return turns.groupBy("sec_code").applyInPandas(_segments, SEGMENT_SCHEMA)
+

@@ -89,6 +89,16 @@ def swing_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def swing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per security, swing segments built from confirmed turns: each
+    segment point with its direction, value, change, bar count and slope
+    from the previous point, and the day it became known."""
+    bars = adjusted_bars(spark, data_dir)
+    turns = swing.strokes(bars)
+    numbers = bars.select("sec_code", F.col("trade_date").alias("turn_date"), F.row_number().over(series_window()).alias("bar"))
+    return swing.segments(turns.join(numbers, ["sec_code", "turn_date"]))
+
+
 def multi_level_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily targets where the daily and weekly levels agree: daily long
     when MA5 > MA20 (short when below); weekly long when the week's close is

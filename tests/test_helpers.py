@@ -191,3 +191,18 @@ def test_zone_states_by_hand(spark):
     assert got[d[3]] == (None, None)
     assert got[d[4]] == (True, False) and got[d[5]] == (True, False)
     assert got[d[6]] == (False, True)
+
+
+def test_segments_by_hand(spark):
+    from panelspark.operators.swing import segments
+
+    d = [dt.date(2024, 2, i) for i in range(1, 12)]
+    # made-up turns: a falling zigzag whose first and third strokes overlap,
+    # then a rising one
+    turns = [("top", 20.0), ("bottom", 15.0), ("top", 18.0), ("bottom", 12.0), ("top", 16.0), ("bottom", 14.0),
+             ("top", 22.0), ("bottom", 17.0), ("top", 25.0)]
+    rows = [("A", d[i], d[i + 1], kind, v, i * 5 + 1) for i, (kind, v) in enumerate(turns)]
+    df = spark.createDataFrame(rows, "sec_code string, turn_date date, confirmed_at date, kind string, value double, bar int")
+    got = [(r.turn_date, r.direction, r.value, r.bars) for r in segments(df).orderBy("turn_date").collect()]
+    assert got[0] == (d[0], "down", 20.0, None)
+    assert got[1][1] == "up" and got[1][0] > d[0] and got[1][3] == (got[1][0] - d[0]).days * 5

@@ -129,6 +129,43 @@ def fund_follow_signal(spark: SparkSession, data_dir: str, buy_above: float = 0.
     return df.select("sec_code", "report_date", "fund_shares", "change", signal.alias("signal"))
 
 
+def system_pools(spark: SparkSession, data_dir: str, top: int = 30) -> DataFrame:
+    """The standing pools of the last trading day, one row per pool and
+    member: ``short`` (the top 30 gainers of any 1- to 19-day look-back,
+    today's limit-ups, and the active and trending screens), ``long`` (the
+    top 30 of any 20- to 49-day look-back), ``breakout`` (today's volume and
+    cap-banded breakouts), ``short_long`` (the two lists together) and
+    ``all`` (every list)."""
+    from panelspark.plans import market
+
+    last = clean_bars(spark, data_dir).agg(F.max("trade_date")).scalar()
+    short_top = market.top_multi_period(spark, data_dir, tuple(range(1, 20)), top).select("sec_code")
+    long_top = market.top_multi_period(spark, data_dir, tuple(range(20, 50)), top).select("sec_code")
+    flags = stats.limit_flags(clean_bars(spark, data_dir))
+    limit_up = flags.where((F.col("trade_date") == F.lit(last)) & F.col("is_limit_up")).select("sec_code")
+    short = (
+        short_top.unionByName(limit_up)
+        .unionByName(market.active_screen(spark, data_dir).select("sec_code"))
+        .unionByName(market.trending_screen(spark, data_dir).select("sec_code"))
+    )
+    breakout = (
+        market.volume_breakout(spark, data_dir).where(F.col("trade_date") == F.lit(last)).select("sec_code")
+        .unionByName(breakout_by_cap(spark, data_dir).where(F.col("trade_date") == F.lit(last)).select("sec_code"))
+    )
+
+    def pool(name: str, members: DataFrame) -> DataFrame:
+        return members.distinct().select(F.lit(name).alias("pool"), F.lit(last).alias("pool_date"), "sec_code")
+
+    lists = {"short": short, "long": long_top, "breakout": breakout}
+    out = [pool(n, m) for n, m in lists.items()]
+    out.append(pool("short_long", short.unionByName(long_top)))
+    out.append(pool("all", short.unionByName(long_top).unionByName(breakout)))
+    result = out[0]
+    for p in out[1:]:
+        result = result.unionByName(p)
+    return result
+
+
 # ------------------------------------------------------------------ oracles
 
 def _fr(n: int) -> str:
@@ -212,6 +249,6 @@ SELECT sec_code, report_date, fund_shares, change,
 
 
 __all__ = [
-    "band_signal", "breakout_by_cap", "fund_follow_signal", "daily_top_gainers", "fall_below", "industry_turnover_share", "latest_bars",
+    "band_signal", "breakout_by_cap", "fund_follow_signal", "system_pools", "daily_top_gainers", "fall_below", "industry_turnover_share", "latest_bars",
     "liquid_alignment", "macd_signals", "trading_days",
 ]

@@ -163,3 +163,16 @@ def test_surges_stream_equals_batch(spark, sf001):
     got = streaming.stream_surges(spark, sf001)
     want = qs.surges(qs.window_moves(qs.valid_quotes(read_raw(spark, sf001, "quote_feed"))))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_system_pools_are_unions_of_their_lists(spark, sf001):
+    from panelspark.plans import screens
+
+    rows = screens.system_pools(spark, sf001).collect()
+    pools = {}
+    for r in rows:
+        pools.setdefault(r.pool, set()).add(r.sec_code)
+    assert len({r.pool_date for r in rows}) == 1
+    assert pools["short_long"] == pools["short"] | pools.get("long", set())
+    assert pools["all"] == pools["short"] | pools.get("long", set()) | pools.get("breakout", set())
+    assert len(rows) == sum(len(v) for v in pools.values())

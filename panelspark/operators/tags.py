@@ -184,3 +184,51 @@ def group_breadth(flags: DataFrame, groups: DataFrame, group_col: str = "tag") -
     )
     pos = F.row_number().over(Window.partitionBy("trade_date").orderBy(F.desc("turnover"), F.desc("members"), group_col)) - 1
     return agg.withColumn("position", pos.cast("int"))
+
+
+def tag_by_concept(concepts: DataFrame, relation: DataFrame, current_main: DataFrame | None = None) -> DataFrame:
+    """Sub and main tags from concepts. ``concepts`` has sec_code, concept;
+    ``relation`` maps sub_tag to main_tag. Known concepts become sub tags;
+    a security's main tag becomes the main tag of its first known concept
+    (alphabetically) unless that maps to 'other' or ``current_main`` (sec_code,
+    tag, set_by_user) holds a tag the user set. Returns sec_code, kind
+    ('sub' or 'main'), tag."""
+    rel = relation.select(tag_text(F.col("sub_tag")).alias("tag"), tag_text(F.col("main_tag")).alias("main"))
+    known = concepts.select("sec_code", tag_text(F.col("concept")).alias("tag")).join(rel, "tag").distinct()
+    subs = known.select("sec_code", F.lit("sub").alias("kind"), "tag")
+    first = known.where(F.col("main") != "other").groupBy("sec_code").agg(F.min_by("main", "tag").alias("tag"))
+    if current_main is not None:
+        kept = current_main.where("set_by_user").select("sec_code")
+        first = first.join(kept, "sec_code", "left_anti")
+    return subs.unionByName(first.select("sec_code", F.lit("main").alias("kind"), "tag"))
+
+
+def tag_remap(relation: DataFrame, main_tag: str, children: list[str]) -> DataFrame:
+    """Make ``children`` the sub tags of ``main_tag``: they move under it,
+    and its former children not listed go to 'other'. ``relation`` maps
+    sub_tag to main_tag."""
+    kids = [c.strip().lower() for c in children]
+    sub = F.col("sub_tag")
+    moved = F.when(sub.isin(kids), F.lit(main_tag)).when(F.col("main_tag") == main_tag, F.lit("other")).otherwise(F.col("main_tag"))
+    known = relation.select("sub_tag", moved.alias("main_tag"))
+    new = relation.sparkSession.createDataFrame([(k, main_tag) for k in kids], "sub_tag string, main_tag string")
+    return known.unionByName(new.join(relation.select("sub_tag"), "sub_tag", "left_anti"))
+
+
+def main_from_sub(active_sub: DataFrame, relation: DataFrame) -> DataFrame:
+    """Re-derive each security's main tag from its active sub tag
+    (sec_code, tag) through ``relation``; unknown sub tags give 'other'."""
+    rel = relation.select(F.col("sub_tag").alias("tag"), "main_tag")
+    return active_sub.join(F.broadcast(rel), "tag", "left").select("sec_code", F.coalesce("main_tag", F.lit("other")).alias("tag"))
+
+
+def tag_options(tags: DataFrame, catalogue: DataFrame, sec_code: str) -> DataFrame:
+    """Tag choices for one security: its own tags first (by seq), then the
+    rest of the catalogue by name, numbered by ``option``."""
+    own = tags.where(F.col("sec_code") == sec_code).select("tag", F.lit(0).alias("_g"), F.col("seq").cast("double").alias("_o"))
+    rest = catalogue.select("tag").distinct().join(own.select("tag"), "tag", "left_anti").select(
+        "tag", F.lit(1).alias("_g"), F.lit(None).cast("double").alias("_o")
+    )
+    both = own.unionByName(rest)
+    n = F.row_number().over(Window.orderBy("_g", "_o", "tag"))
+    return both.select(F.lit(sec_code).alias("sec_code"), "tag", n.alias("option"))

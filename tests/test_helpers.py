@@ -206,3 +206,22 @@ def test_segments_by_hand(spark):
     got = [(r.turn_date, r.direction, r.value, r.bars) for r in segments(df).orderBy("turn_date").collect()]
     assert got[0] == (d[0], "down", 20.0, None)
     assert got[1][1] == "up" and got[1][0] > d[0] and got[1][3] == (got[1][0] - d[0]).days * 5
+
+
+def test_concepts_remap_and_options(spark):
+    from panelspark.operators import tags as tg
+
+    rel = spark.createDataFrame([("chips", "tech"), ("cloud", "tech"), ("beer", "other"), ("solar", "energy")], "sub_tag string, main_tag string")
+    concepts = spark.createDataFrame([("A", "Chips"), ("A", "unknown"), ("B", "beer"), ("C", "solar")], "sec_code string, concept string")
+    user = spark.createDataFrame([("C", "utilities", True)], "sec_code string, tag string, set_by_user boolean")
+    got = sorted((r.sec_code, r.kind, r.tag) for r in tg.tag_by_concept(concepts, rel, user).collect())
+    assert got == [("A", "main", "tech"), ("A", "sub", "chips"), ("B", "sub", "beer"), ("C", "sub", "solar")]
+    new_rel = {r.sub_tag: r.main_tag for r in tg.tag_remap(rel, "tech", ["chips", "ai"]).collect()}
+    assert new_rel == {"chips": "tech", "cloud": "other", "beer": "other", "solar": "energy", "ai": "tech"}
+    subs = spark.createDataFrame([("A", "cloud"), ("B", "nothing")], "sec_code string, tag string")
+    assert {r.sec_code: r.tag for r in tg.main_from_sub(subs, rel).collect()} == {"A": "tech", "B": "other"}
+    t0 = dt.datetime(2024, 1, 1)
+    tags = spark.createDataFrame([("A", "z", t0, t0, 1, True, False), ("A", "b", t0, t0, 2, False, False)],
+                                 "sec_code string, tag string, first_set timestamp, last_set timestamp, seq int, active boolean, set_by_user boolean")
+    cat = spark.createDataFrame([("a",), ("b",), ("c",), ("z",)], "tag string")
+    assert [r.tag for r in tg.tag_options(tags, cat, "A").orderBy("option").collect()] == ["z", "b", "a", "c"]

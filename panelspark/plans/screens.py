@@ -17,6 +17,7 @@ from panelspark.operators import recurrences as rec
 from panelspark.operators import screens as sc
 from panelspark.operators import stats
 from panelspark.operators.indicators import moving_averages, prefix_means
+from panelspark.operators.tags import tag_by_industry
 from panelspark.plans.inputs import (
     ADJUSTED_BARS_CTE,
     CALENDAR_CTE,
@@ -24,10 +25,12 @@ from panelspark.plans.inputs import (
     adjusted_bars,
     calendar,
     clean_bars,
+    master,
     raw,
     with_ctes,
 )
 from panelspark.plans.ingest import HOLDINGS_TABLE_SQL
+from panelspark.plans import market
 from panelspark.plans.market import industry_composition
 from panelspark.sources import ingest
 from panelspark.sources.query import latest_per_entity
@@ -166,6 +169,26 @@ def system_pools(spark: SparkSession, data_dir: str, top: int = 30) -> DataFrame
     return result
 
 
+def pool_quotes(spark: SparkSession, data_dir: str, pool: str = "all") -> DataFrame:
+    """Members of a standing pool on its day with their quote (close,
+    change, turnover, turnover rate), name, main tag (from industry) and
+    limit flags. Pool members are few; the quote side is one day's
+    cross-section, filtered before the join."""
+    members = system_pools(spark, data_dir).where(F.col("pool") == pool)
+    day = members.agg(F.max("pool_date")).scalar()
+    flags = stats.limit_flags(clean_bars(spark, data_dir)).where(F.col("trade_date") == F.lit(day))
+    m = master(spark, data_dir)
+    quotes = flags.join(members.select("sec_code"), "sec_code", "left_semi")
+    return (
+        quotes.join(m.select("sec_code", "sec_name"), "sec_code", "left")
+        .join(tag_by_industry(m).withColumnRenamed("tag", "main_tag"), "sec_code", "left")
+        .select(
+            F.lit(pool).alias("pool"), "trade_date", "sec_code", "sec_name", "main_tag", "close", "change", "amount",
+            "turnover_rate", "is_limit_up", "is_limit_down", "near_limit_up",
+        )
+    )
+
+
 # ------------------------------------------------------------------ oracles
 
 def _fr(n: int) -> str:
@@ -249,6 +272,6 @@ SELECT sec_code, report_date, fund_shares, change,
 
 
 __all__ = [
-    "band_signal", "breakout_by_cap", "fund_follow_signal", "system_pools", "daily_top_gainers", "fall_below", "industry_turnover_share", "latest_bars",
+    "band_signal", "breakout_by_cap", "fund_follow_signal", "pool_quotes", "system_pools", "daily_top_gainers", "fall_below", "industry_turnover_share", "latest_bars",
     "liquid_alignment", "macd_signals", "trading_days",
 ]

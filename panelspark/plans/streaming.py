@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.plans.inputs import clean_bars
+from panelspark.plans.inputs import clean_bars, raw
 from panelspark.session import work_dir
 from panelspark.streaming import quotes as qs
 
@@ -64,3 +64,12 @@ def stream_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     minute = _minute_table(spark, data_dir).read()
     days = minute.select(F.to_date("minute").alias("trade_date")).distinct()
     return qs.movers(minute, previous_closes(clean_bars(spark, data_dir), days))
+
+
+def volume_vs_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trading day and minute of the quote feed, the market's volume so
+    far against the same point of the previous trading day (the feed
+    carries cumulative volume, not money turnover)."""
+    feed = raw(spark, data_dir, "quote_feed")
+    return qs.volume_vs_prior(qs.minute_bars(qs.valid_quotes(feed)))
+

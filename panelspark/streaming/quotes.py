@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.symbols import normalize_code
+from panelspark.operators.asof import asof_join
 from panelspark.sources.store import PartitionedTable
 from panelspark.sources.tables import raw_schema
 
@@ -131,6 +132,38 @@ def minute_bars(quotes: DataFrame) -> DataFrame:
     )
 
 
+def volume_vs_prior(minutes: DataFrame, close_time: str = "15:00") -> DataFrame:
+    """Market volume traded so far in the day at each minute against the
+    same point of the previous trading day.
+
+    ``minutes`` are one-minute stock bars (``minute_bars``) whose
+    ``last_volume`` is a security's cumulative day volume. Per security and
+    day, each minute adds the growth of that figure; per day and minute
+    (minutes after ``close_time`` count at ``close_time``) the additions are
+    summed and run up through the day. The previous trading day's figure is
+    its latest minute at or before the same clock time; with no earlier day
+    the change is 0. Every window is partitioned by security and day, or by
+    day over its few hundred minutes."""
+    m = minutes.where(F.col("last_volume").isNotNull()).withColumn("trade_date", F.to_date("minute"))
+    per_sec = Window.partitionBy("sec_code", "trade_date").orderBy("minute")
+    grown = F.greatest(F.col("last_volume") - F.coalesce(F.lag("last_volume").over(per_sec), F.lit(0.0)), F.lit(0.0))
+    hm = F.date_format("minute", "HH:mm")
+    capped = F.when(hm > close_time, F.to_timestamp_ntz(F.concat(F.col("trade_date").cast("string"), F.lit(f" {close_time}:00")))).otherwise(F.col("minute"))
+    adds = m.select("trade_date", capped.alias("minute"), grown.alias("added"))
+    per_minute = adds.groupBy("trade_date", "minute").agg(F.sum("added").alias("added"))
+    run = Window.partitionBy("trade_date").orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = per_minute.select("trade_date", "minute", F.sum("added").over(run).alias("volume"))
+    days = cum.select("trade_date").distinct().withColumn("day_no", F.row_number().over(Window.orderBy("trade_date")))
+    cum = cum.join(F.broadcast(days), "trade_date").withColumn("clock", F.hour("minute") * 60 + F.minute("minute"))
+    prior = cum.select((F.col("day_no") + 1).alias("day_no"), "clock", F.col("volume").alias("prev_volume"))
+    joined = asof_join(
+        cum, prior, on=["day_no"], left_time="clock", right_time="clock", payload=["prev_volume"], name="p",
+    )
+    prev = F.col("p.prev_volume")
+    change = F.when(prev.isNull(), F.lit(0.0)).otherwise(F.when(prev != 0, F.col("volume") / prev - 1))
+    return joined.select("trade_date", "minute", "volume", prev.alias("prev_volume"), change.alias("change"))
+
+
 def window_moves(quotes: DataFrame, minutes: int = 5) -> DataFrame:
     """Per stock and tumbling window: first and last price and their move."""
     stocks = quotes.where(F.col("kind") == "stock").withColumn("event_ts", F.col("quote_time").cast("timestamp"))

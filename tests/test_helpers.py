@@ -225,3 +225,23 @@ def test_concepts_remap_and_options(spark):
                                  "sec_code string, tag string, first_set timestamp, last_set timestamp, seq int, active boolean, set_by_user boolean")
     cat = spark.createDataFrame([("a",), ("b",), ("c",), ("z",)], "tag string")
     assert [r.tag for r in tg.tag_options(tags, cat, "A").orderBy("option").collect()] == ["z", "b", "a", "c"]
+
+
+def test_volume_against_prior_day(spark):
+    from panelspark.streaming.quotes import volume_vs_prior
+
+    def t(day, hm):
+        return dt.datetime(2024, 3, day, int(hm[:2]), int(hm[3:]))
+
+    # made-up minute bars: cumulative day volume per security
+    rows = [
+        ("A", t(4, "09:30"), 100.0), ("A", t(4, "09:31"), 150.0), ("B", t(4, "09:31"), 40.0), ("A", t(4, "15:02"), 170.0),
+        ("A", t(5, "09:30"), 50.0), ("B", t(5, "09:32"), 30.0),
+    ]
+    m = spark.createDataFrame(rows, "sec_code string, minute timestamp_ntz, last_volume double")
+    got = {(r.minute.day, r.minute.strftime("%H:%M")): (r.volume, r.prev_volume, r.change) for r in volume_vs_prior(m).collect()}
+    assert got[(4, "09:30")] == (100.0, None, 0.0)
+    assert got[(4, "09:31")] == (190.0, None, 0.0)
+    assert got[(4, "15:00")] == (210.0, None, 0.0)
+    assert got[(5, "09:30")] == (50.0, 100.0, pytest.approx(-0.5))
+    assert got[(5, "09:32")] == (80.0, 190.0, pytest.approx(80 / 190 - 1))

@@ -96,3 +96,14 @@ def test_screens(spark, panel):
     assert r["in"] and not r.edge
     assert (r.overlap.low, r.overlap.high) == (2.0, 3.0) and (r.union.low, r.union.high) == (1.0, 6.0)
     assert r.move == pytest.approx(1.0)
+
+
+def test_read_path_pushes_filters_and_prunes_columns(spark, tmp_path):
+    rows = [(c, D[i % 4], float(i), float(i) * 2, "x") for i, c in enumerate("ABCDEFGH")]
+    spark.createDataFrame(rows, "sec_code string, trade_date date, close double, volume double, note string").write.parquet(str(tmp_path / "bars"))
+    df = q.read_table(spark, str(tmp_path / "bars"), ids=["A", "B"], start=D[1], columns=["close"])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "In(sec_code" in plan and "GreaterThanOrEqual(trade_date" in plan
+    scan = [line for line in plan.splitlines() if "ReadSchema" in line][0]
+    assert "close" in scan and "volume" not in scan and "note" not in scan
+    assert [r.sec_code for r in df.collect()] == ["B"]

@@ -47,8 +47,11 @@ def top_fund_holdings(holdings: DataFrame, top: int = 50) -> DataFrame:
     agg = rows.groupBy("sec_code").agg(
         F.sum("market_cap").alias("held_value"), F.count_distinct("fund_code").alias("funds")
     )
-    rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("held_value"), "sec_code"))
-    return agg.withColumn("rank", rank.cast("int")).where(F.col("rank") <= top)
+    # An ordered limit: a top-k per partition, then a merge of ``top`` rows;
+    # only those are numbered.
+    order = [F.desc_nulls_last("held_value"), F.col("sec_code")]
+    picked = agg.orderBy(*order).limit(top)
+    return picked.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def portfolio_valuation(holdings: DataFrame, valuation: DataFrame, ratios=("pe_ttm", "pb")) -> DataFrame:

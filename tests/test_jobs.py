@@ -176,3 +176,19 @@ def test_system_pools_are_unions_of_their_lists(spark, sf001):
     assert pools["short_long"] == pools["short"] | pools.get("long", set())
     assert pools["all"] == pools["short"] | pools.get("long", set()) | pools.get("breakout", set())
     assert len(rows) == sum(len(v) for v in pools.values())
+
+
+def test_top_fund_holdings_equals_a_full_ranking(spark, sf001):
+    from pyspark.sql import Window
+
+    from panelspark.functions.dates import quarter_end_before
+    from panelspark.plans import holdings
+
+    h = holdings._holdings(spark, sf001)
+    pub = h.where(F.col("pub_date").isNotNull())
+    as_of = pub.agg(F.max("pub_date")).scalar()
+    rows = pub.where((F.col("report_date") >= quarter_end_before(as_of, 1)) & (F.col("pub_date") <= as_of))
+    agg = rows.groupBy("sec_code").agg(F.sum("market_cap").alias("held_value"), F.count_distinct("fund_code").alias("funds"))
+    rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("held_value"), "sec_code")).cast("int")
+    want = agg.withColumn("rank", rank).where("rank <= 50").select("sec_code", "held_value", "funds", "rank")
+    assert sorted(holdings.top_fund_holdings(spark, sf001).collect()) == sorted(want.collect())

@@ -84,8 +84,8 @@ def _positions_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def positions_by_scan(fills: DataFrame) -> DataFrame:
     """The same result as :func:`positions`, walked fill by fill in pandas
-    per (account, security); kept as the reference the window form is
-    tested against."""
+    per (account, security); kept as the brute-force version the window
+    form is tested against."""
     return fills.groupBy("account", "sec_code").applyInPandas(_positions_kernel, POSITION_SCHEMA)
 
 

@@ -17,11 +17,13 @@ from panelspark.operators import recurrences as rec
 from panelspark.operators import screens as sc
 from panelspark.operators import stats
 from panelspark.operators.indicators import moving_averages, prefix_means
-from panelspark.operators.tags import tag_by_industry
+from panelspark.operators.tags import group_breadth, tag_by_industry
 from panelspark.plans.inputs import (
     ADJUSTED_BARS_CTE,
     CALENDAR_CTE,
+    CHANGES_CTE,
     CLEAN_BARS_CTE,
+    MASTER_CTE,
     adjusted_bars,
     calendar,
     clean_bars,
@@ -189,6 +191,15 @@ def pool_quotes(spark: SparkSession, data_dir: str, pool: str = "all") -> DataFr
     )
 
 
+def tag_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and main tag (each security's industry as its tag, else
+    'other'): members, risers, fallers (flat counts as down), limit-up and
+    limit-down counts, turnover, mean change and 0-based position by
+    turnover."""
+    flags = stats.limit_flags(clean_bars(spark, data_dir))
+    return group_breadth(flags, tag_by_industry(master(spark, data_dir)), "tag")
+
+
 # ------------------------------------------------------------------ oracles
 
 def _fr(n: int) -> str:
@@ -272,6 +283,20 @@ SELECT sec_code, report_date, fund_shares, change,
 
 
 __all__ = [
-    "band_signal", "breakout_by_cap", "fund_follow_signal", "pool_quotes", "system_pools", "daily_top_gainers", "fall_below", "industry_turnover_share", "latest_bars",
+    "band_signal", "breakout_by_cap", "fund_follow_signal", "pool_quotes", "system_pools", "tag_breadth", "daily_top_gainers", "fall_below", "industry_turnover_share", "latest_bars",
     "liquid_alignment", "macd_signals", "trading_days",
 ]
+
+TAG_BREADTH_SQL = with_ctes(
+    CLEAN_BARS_CTE + CHANGES_CTE + MASTER_CTE + """,
+t AS (SELECT sec_code, CASE WHEN lower(trim(industry)) IS NULL OR lower(trim(industry)) = '' THEN 'other'
+                            ELSE lower(trim(industry)) END AS tag FROM master),
+j AS (SELECT f.*, coalesce(t.tag, 'other') AS tag FROM limit_flags f LEFT JOIN t USING (sec_code)),
+a AS (SELECT trade_date, tag, count(*) AS members, count(*) FILTER (WHERE change > 0) AS up,
+             count(*) FILTER (WHERE change <= 0) AS down, count(*) FILTER (WHERE is_limit_up) AS limit_up,
+             count(*) FILTER (WHERE is_limit_down) AS limit_down, sum(amount) AS turnover, avg(change) AS mean_change
+      FROM j GROUP BY 1, 2)""",
+    """SELECT *, CAST(row_number() OVER (PARTITION BY trade_date ORDER BY turnover DESC, members DESC, tag) - 1 AS INT) AS position
+       FROM a""",
+)
+

@@ -74,6 +74,7 @@ CASES = [
     ("screens", "trading_days", "screens", "TRADING_DAYS_SQL", 1e-9),
     ("screens", "breakout_by_cap", "screens", "BREAKOUT_BY_CAP_SQL", 1e-9),
     ("screens", "fund_follow_signal", "screens", "FUND_FOLLOW_SQL", 1e-9),
+    ("screens", "tag_breadth", "screens", "TAG_BREADTH_SQL", 1e-9),
 ]
 
 

@@ -167,18 +167,11 @@ def cash(pos: DataFrame, costs: float = COSTS) -> DataFrame:
 
 def _grid(firsts: DataFrame, keys: list[str], cal: DataFrame) -> DataFrame:
     """Each key's trading days from its first fill to the calendar's end.
-    ``cal`` has trade_date and day_no and is bounded by the calendar."""
-    last_no, lo, hi = cal.agg(F.max("day_no"), F.min("trade_date"), F.max("trade_date")).first()
-    # Every calendar date from the first to the last trading day, mapped to
-    # the first trading day on or after it. The table is built from the
-    # calendar alone (bounded by its span in days), so each key finds its
-    # start with an equi-join; dates before the calendar start on day 1.
-    dates = cal.sparkSession.range(1).select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("first_day"))
-    marked = dates.join(cal.select(F.col("trade_date").alias("first_day"), "day_no"), "first_day", "left")
-    ahead = Window.orderBy("first_day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    start_of = marked.select("first_day", F.first("day_no", ignorenulls=True).over(ahead).alias("a"))
-    a = F.coalesce("a", F.when(F.col("first_day") < F.lit(lo), F.lit(1)))
-    start = firsts.join(F.broadcast(start_of), "first_day", "left").select(*keys, a.alias("a")).where(F.col("a").isNotNull())
+    ``cal`` has trade_date and day_no and is bounded by the calendar, so it
+    is broadcast; the range join streams into a partial aggregate, so only
+    one start row per key leaves each task."""
+    last_no = cal.agg(F.max("day_no")).scalar()
+    start = firsts.join(F.broadcast(cal), cal.trade_date >= F.col("first_day")).groupBy(*keys).agg(F.min("day_no").alias("a"))
     return start.select(*keys, F.explode(F.sequence("a", F.lit(last_no))).alias("day_no")).join(F.broadcast(cal), "day_no")
 
 

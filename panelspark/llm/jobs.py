@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import mixing, packing, quality_model, quality_rules, sharding, toxicity
+from panelspark.llm import mixing, neighbours, packing, page_text, personal_data, quality_model, quality_rules, sharding, toxicity
 from panelspark.llm.linear import sample_ids
 
 
@@ -32,7 +32,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents as token sequences of 2048: where each piece of a document lies."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.pack_documents(table(spark, data_dir, "documents"), path)
     return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
@@ -64,3 +64,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     judged = quality_rules.judge_quality(docs.select("doc_id", "text"), sample_ids(labels.where("quality = 1"), "quality", 20_000))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "likelihood_ratio")
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts, a digest of the defined spans, and all spans."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.add_spans(docs, personal_data.train_spans(docs))
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, personal_data.KINDS[:4]), F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    pages = page_text.extract_main_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector, searched among all."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.search(vectors, vectors.where("vec_id % 100 = 0"))

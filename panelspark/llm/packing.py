@@ -8,10 +8,12 @@ many tasks' windows at a time.
 
 from __future__ import annotations
 
+import base64
 import re
+import sys
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
@@ -22,7 +24,9 @@ from panelspark.llm.session import ship_package, stored
 
 PIECE = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long, open boolean"
 _INSIDE_BLANKS = re.compile(r"\s (?=\s|\Z)")
-_encoders: dict[int, Encoder] = {}
+# How byte-level tokenizers of this family split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_encoders: dict[tuple, Encoder] = {}
 
 
 class Encoder:
@@ -33,28 +37,30 @@ class Encoder:
     among other white space are encoded whole.
     """
 
-    def __init__(self, tokenizer_json: str, end_id: int, most_words: int = 1_000_000):
-        from tokenizers import Tokenizer
+    def __init__(self, ranks: str, pattern: str, end_id: int, most_words: int = 400_000):
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.end, self.most, self.words = np.array([end_id], "<u4").tobytes(), most_words, {}
-
-    def look_up(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        merges = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+        self.encode = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+        self.end, self.most, self.words = _bytes([end_id]), most_words, {}
 
     def __call__(self, text: str) -> bytes:
         if _INSIDE_BLANKS.search(text):
-            return self.look_up([text])[0] + self.end
+            return _bytes(self.encode(text)) + self.end
         first, *rest = text.split(" ")
         known = self.words
-        new = [w for w in set(rest) if w not in known]
-        if new:
-            if len(known) > self.most:
-                known.clear()
-                new = list(set(rest))
-            known.update(zip(new, self.look_up([" " + w for w in new])))
-        return b"".join([self.look_up([first])[0], *[known[w] for w in rest], self.end])
+        if len(known) > self.most:
+            known.clear()
+        for word in set(rest).difference(known):
+            known[word] = _bytes(self.encode(" " + word))
+        return b"".join([_bytes(self.encode(first)), *map(known.__getitem__, rest), self.end])
+
+
+def _bytes(ids: list[int]) -> bytes:
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
 
 
 class Packer:
@@ -91,9 +97,12 @@ def _rows(window: list, sequence: int, still_open: bool) -> Iterator[tuple]:
         offset += len(ids) // 4
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 1, open_windows: int = 32, merged_tasks: int = 64) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_path: str, length: int = 2048, end_id: int = 1, pattern: str = SPLIT, open_windows: int = 32, merged_tasks: int = 64) -> DataFrame:
     """Pieces of all documents: doc_id, start, ids, doc_tokens, sequence_id, offset.
 
+    ``ranks_path`` is a file on the driver with a byte-level vocabulary, one
+    base64 token and its rank a line; strings of special tokens are plain text.
+
     ``ids`` are the piece's tokens (little-endian, 32 bits each), ``start`` its
     place in the document and ``offset`` its place in the sequence. Every
     document ends with ``end_id``, so null and empty texts have one token.
@@ -101,19 +110,19 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
     ``merged_tasks`` tasks.
     """
     ship_package(docs.sparkSession)
-    with open(tokenizer_path, encoding="utf-8") as f:
+    with open(ranks_path, encoding="ascii") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(shared.value)
+        key = (hash(shared.value), pattern, end_id)
         if key not in _encoders:
-            _encoders[key] = Encoder(shared.value, end_id)
+            _encoders[key] = Encoder(shared.value, pattern, end_id)
         encode, packer = _encoders[key], Packer(length, open_windows)
         sequence = TaskContext.get().partitionId() << 32
         rows, held = [], 0
         for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                doc, ids = doc.as_py(), encode(text.as_py() or "")
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                ids = encode(text.as_py() or "")
                 tokens, whole = len(ids) // 4, len(ids) - len(ids) % (4 * length)
                 full = [[(doc, k // 4, ids[k:k + 4 * length], tokens)] for k in range(0, whole, 4 * length)]
                 for window in [*full, *packer.add(doc, whole // 4, ids[whole:], tokens)]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import mixing, neighbours, packing, page_text, personal_data, quality_model, quality_rules, sharding, toxicity
+from panelspark.llm import mixing, neighbours, packing, page_text, personal_data, quality_model, quality_rules, sharding, shingle_join, toxicity
 from panelspark.llm.linear import sample_ids
 
 
@@ -85,3 +85,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector, searched among all."""
     vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.search(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document, over its whole text."""
+    return shingle_join.duplicate_classes(table(spark, data_dir, "documents").select("doc_id", "text"))

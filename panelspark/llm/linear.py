@@ -84,14 +84,14 @@ def map_scores(docs: DataFrame, names: str, score: Callable[[Words], list[np.nda
     ``names`` declares the added columns (``"score double"``).
     """
     ship_package(docs.sparkSession)
-    kept = docs.select(*keep, F.col("text").alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[:-1]) + ", " + names
+    kept = docs.select(*keep, *([] if "text" in keep else ["text"]))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.select(*keep).schema.fields) + ", " + names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, offsets in text_blocks(batch["_text"]):
+            for part, data, offsets in text_blocks(batch["text"]):
                 some = batch.slice(part.start, part.stop - part.start)
                 found = score(find_words(data, offsets, lower))
-                yield pa.RecordBatch.from_arrays([*some.columns[:-1], *map(pa.array, found)], [*some.schema.names[:-1], *(x.split()[0] for x in names.split(","))])
+                yield pa.RecordBatch.from_arrays([*(some[name] for name in keep), *map(pa.array, found)], [*keep, *(x.split()[0] for x in names.split(","))])
 
     return kept.mapInArrow(run, schema)

@@ -10,7 +10,7 @@ loses no link and yet compares few pairs:
    and linked inside each group to a few members that stand for the others.
 3. Between what is then still apart, any link must share one of both sets'
    rarest shingles. This gives the token-group matrix: for each such shingle
-   the groups that hold it. A bound on the difference of two sets, from 256
+   the groups that hold it. A bound on the difference of two sets, from
    parity bits, opens only the pairs that can qualify, and these are compared
    in full.
 
@@ -32,9 +32,11 @@ from panelspark.llm.components import components
 from panelspark.llm.session import ship_package, stored
 from panelspark.llm.words import find_words, mix, shingles, text_blocks
 
-KEYS = 3  #: groups that each document is put into
+KEYS = 2  #: groups that each document is put into
 GROUP = 2048  #: most documents in a group
 CELLS = 1 << 20
+ORDER_CELLS = 1 << 22
+BITS = 1024  #: parity bits of a set
 _MANY = np.uint32(0xFFFFFFFF)
 
 
@@ -126,7 +128,7 @@ def shingle_sets(docs: DataFrame, wanted: np.ndarray, width: int) -> DataFrame:
     """``doc_id, n_shingles, node`` of all documents, with the set itself where ``wanted`` holds the id's cell.
 
     The set comes with ``keys`` (its smallest members under several orders)
-    and ``bits`` (the parity of its members in 256 cells).
+    and ``bits`` (the parity of its members in a few cells).
     """
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
     schema = "doc_id long, n_shingles long, node long, tokens binary, keys array<long>, bits binary"
@@ -143,7 +145,7 @@ def shingle_sets(docs: DataFrame, wanted: np.ndarray, width: int) -> DataFrame:
                     own = found[first[i]:first[i + 1]]
                     tokens[i] = own.tobytes()
                     keys[i] = [int(mix(own * np.uint64(2 * k + 1)).min().view(np.int64)) for k in range(KEYS)]
-                    bits[i] = np.packbits(np.bincount((own & np.uint64(255)).astype(np.int64), minlength=256) & 1).tobytes()
+                    bits[i] = np.packbits(np.bincount((own % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1).tobytes()
                 some = batch.slice(rows.start, rows.stop - rows.start)
                 yield pa.RecordBatch.from_arrays([some["doc_id"], pa.array(size, pa.int64()), pa.array(name, mask=size == 0), pa.array(tokens, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
                                                  ["doc_id", "n_shingles", "node", "tokens", "keys", "bits"])
@@ -200,33 +202,41 @@ def group_links(sets: DataFrame, percent: int) -> DataFrame:
     return placed.join(sets.select("node", "tokens"), "node").groupBy("key", "part").applyInPandas(link, "a long, b long")
 
 
-def common_cells(sets: DataFrame, most: int = 100_000) -> np.ndarray:
-    """How often shingles of the most frequent hash cells occur: an order for prefixes, never a filter."""
+def common_cells(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall into each of a fixed number of hash cells.
+
+    Frequent shingles stand out, which gives a cheap order from rare to
+    common, the same for all sets. It only orders and never filters.
+    """
+    pieces = 64
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CELLS, np.int64)
+        total = np.zeros(ORDER_CELLS, np.int64)
         for batch in batches:
             every = np.frombuffer(b"".join(batch["tokens"]), np.uint64)
-            total += np.bincount((every >> np.uint64(44)).astype(np.int64), minlength=CELLS)
-        often = np.flatnonzero(total > 2)
-        yield pd.DataFrame({"cell": often, "n": total[often]})
+            total += np.bincount((every % np.uint64(ORDER_CELLS)).astype(np.int64), minlength=ORDER_CELLS)
+        if total.any():
+            yield pd.DataFrame({"piece": range(pieces), "counts": [x.tobytes() for x in np.minimum(total, 65_535).astype(np.uint16).reshape(pieces, -1)]})
 
-    rows = sets.select("tokens").mapInPandas(tally, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "cell").limit(most).collect()
-    out = np.zeros(CELLS, np.int32)
-    out[[r["cell"] for r in rows]] = [r["n"] for r in rows]
-    return out
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum([np.frombuffer(x, np.uint16) for x in rows["counts"]], axis=0, dtype=np.int64)
+        return pd.DataFrame({"piece": rows["piece"].iloc[:1], "counts": [np.minimum(total, 65_535).astype(np.uint16).tobytes()]})
 
+    schema = "piece int, counts binary"
+    out = np.zeros((pieces, ORDER_CELLS // pieces), np.uint16)
+    for row in sets.select("tokens").mapInPandas(tally, schema).groupBy("piece").applyInPandas(add, schema).collect():  # 2 bytes a cell
+        out[row["piece"]] = np.frombuffer(row["counts"], np.uint16)
+    return out.ravel()
 
-def open_pairs(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: nodes of different classes whose sets share a rare shingle and are not too different.
+
+def token_groups(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``token, node, n, bits``: the rare shingles that sets of different classes share.
 
     Every set lists its shingles in one order for all, rarest first. Two sets
-    of the asked similarity share a shingle within the first part of both
-    lists. Of sets that do, ``bits`` bound the difference from below.
+    of the asked similarity share a shingle within the first part of both.
     """
     spark = sets.sparkSession
     common = spark.sparkContext.broadcast(common_cells(sets))
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,7 +244,7 @@ def open_pairs(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
             for tokens in batch["tokens"]:
                 own = np.frombuffer(tokens.as_buffer(), np.uint64)
                 length = len(own) - -(-percent * len(own) // 100) + 1
-                parts.append(own[np.lexsort((own, common.value[(own >> np.uint64(44)).astype(np.int64)]))[:length]])
+                parts.append(own[np.lexsort((own, common.value[(own % np.uint64(ORDER_CELLS)).astype(np.int64)]))[:length]])
             counts = [len(p) for p in parts]
             if counts:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts).view(np.int64)), pa.array(np.repeat(node, counts)), pa.array(np.repeat(group, counts))], ["token", "node", "group"])
@@ -242,21 +252,35 @@ def open_pairs(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     grouped = sets.join(classes, "node", "left").withColumn("group", F.coalesce("component", "node"))
     matrix = grouped.select("node", "group", "tokens").mapInArrow(rarest, "token long, node long, group long")
     between = matrix.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
-    rows = matrix.join(between, "token").join(sets.select("node", "n", "bits"), "node")
+    return matrix.drop("group").join(between, "token").join(sets.select("node", "n", "bits"), "node")
+
+
+def open_pairs(shared: DataFrame, classes: DataFrame, percent: int, nearest_only: bool) -> DataFrame:
+    """``a, b``: nodes of different classes that share a token and may be similar by their ``bits``.
+
+    With ``nearest_only`` two classes give just their most promising pair of
+    each task. That joins most classes that belong together; a second call
+    with the new classes then opens all that is left.
+    """
+    buckets = 4 * int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = shared.join(classes, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["token", "n", "node"])
         token, node, group, n = (rows[c].to_numpy() for c in ("token", "node", "group", "n"))
-        bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(-1, 4)
+        bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(-1, BITS // 64)
         start = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
-        found = []
+        found: dict[tuple, tuple] = {}
         for low, high in zip(start, np.r_[start[1:], len(token)]):
-            for i in range(low, high - 1):
+            for i in range(low, high - 1 if (group[low:high] != group[low]).any() else low):
                 end = low + int(np.searchsorted(n[low:high], 100 * n[i] // percent, "right"))  # larger sets can't be similar
                 far = np.bitwise_count(bits[i] ^ bits[i + 1:end]).sum(1)
                 fits = (group[i + 1:end] != group[i]) & ((100 + percent) * far.astype(np.int64) <= (100 - percent) * (n[i] + n[i + 1:end]))
-                found += [(node[i], x) for x in node[i + 1:end][fits]]
-        return pd.DataFrame(list({(min(p), max(p)) for p in found}), columns=["a", "b"])
+                for j in i + 1 + np.flatnonzero(fits):
+                    pair = (int(min(node[i], node[j])), int(max(node[i], node[j])))
+                    key = (min(group[i], group[j]), max(group[i], group[j])) if nearest_only else pair
+                    found[key] = min(found.get(key, (BITS, pair)), (int(far[j - i - 1]), pair))
+        return pd.DataFrame([pair for _, pair in found.values()], columns=["a", "b"])
 
     return rows.withColumn("_bucket", F.pmod(F.xxhash64("token"), F.lit(buckets))).groupBy("_bucket").applyInPandas(compare, "a long, b long").distinct()
 
@@ -291,8 +315,10 @@ def duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     sets = stored(every.where("tokens is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("tokens").alias("tokens"), F.first("keys").alias("keys"), F.first("bits").alias("bits")), "distinct-sets")
     links = stored(group_links(sets, percent), "group-links")
     classes = components(links)
-    more = confirmed(open_pairs(sets, classes, percent), sets, percent)
-    final = components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
-    named = every.select("doc_id", "n_shingles", "node").join(final, "node", "left").withColumn("_class", F.coalesce("component", "node"))
+    shared = stored(token_groups(sets, classes, percent), "token-groups")
+    for nearest_only in (True, False):
+        more = confirmed(open_pairs(shared, classes, percent, nearest_only), sets, percent)
+        classes = components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    named = every.select("doc_id", "n_shingles", "node").join(classes, "node", "left").withColumn("_class", F.coalesce("component", "node"))
     least = named.where("_class is not null").groupBy("_class").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "_class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

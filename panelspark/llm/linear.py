@@ -81,9 +81,10 @@ def hash_order(doc_id: int) -> int:
 def map_scores(docs: DataFrame, names: str, score: Callable[[Words], list[np.ndarray]], keep: list[str], lower: bool = False) -> DataFrame:
     """``docs`` columns ``keep`` plus the arrays that ``score`` returns for each document's words.
 
-    ``names`` declares the added columns (``"score double"``).
+    ``names`` declares the added columns (``"score double"``); columns of these names are replaced.
     """
     ship_package(docs.sparkSession)
+    keep = [name for name in keep if name not in {x.split()[0] for x in names.split(",")}]
     kept = docs.select(*keep, *([] if "text" in keep else ["text"]))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.select(*keep).schema.fields) + ", " + names
 

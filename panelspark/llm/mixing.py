@@ -51,9 +51,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     ``passes`` lists each reading of the document: ``position`` from 0 to 1
     and ``words`` read. It is empty for documents that the mix leaves out and
     for texts without words. A source's readings add up to its target, rounded
-    down. Equal rows may swap their places; reruns agree.
+    down. Input columns of the added names are replaced. Equal rows may swap their places; reruns agree.
     """
-    sized = docs.withColumn("size", count_words(F.col("text")))
+    sized = docs.drop("size", "source_size", "target", "passes", "weight", "position").withColumn("size", count_words(F.col("text")))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows"))
     targets = source_targets(sizes, weights, share, most)
     placed = sized.join(targets.withColumnRenamed("source", "_name"), F.col("source").eqNullSafe(F.col("_name"))).drop("_name")

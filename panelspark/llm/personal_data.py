@@ -164,9 +164,10 @@ def add_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     ``base_spans`` are the valid emails, ips, cards and phones, by kind in
     this order, then by start. ``spans`` also has the accepted candidates that
-    overlap none of them. A null text has none.
+    overlap none of them. A null text has none. Input columns of
+    the added names are replaced.
     """
-    text = F.coalesce("text", F.lit(""))
+    docs, text = docs.drop("base_spans", "spans"), F.coalesce("text", F.lit(""))
     base = F.concat(*(F.filter(find(text, kind), valid) for kind in KINDS[:4]))
 
     def judged(found: Column) -> Column:

@@ -79,8 +79,11 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
 def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.5, least_words: int = 10, most_repeated: int = 20) -> DataFrame:
     """Add the counts, ``likelihood_ratio``, ``base_failed`` and ``kept`` to every document.
 
-    A null text counts as empty and fails for want of words.
+    A null text counts as empty and fails for want of words. Input columns of
+    the added names are replaced.
     """
+    added = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "likelihood_ratio", "base_failed", "kept"}
+    docs = docs.drop(*added)
     ratios = F.split(F.lit(",".join(f"{x:.5g}" for x in log_ratios(docs, trusted))), ",").cast("array<double>")
     text = F.coalesce("text", F.lit(""))
 

@@ -61,12 +61,13 @@ def cut_contiguous(sizes: np.ndarray, shards: int) -> np.ndarray:
 def assign_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Add ``size`` (UTF-8 bytes of the text plus 1), ``shard`` and ``slot`` to every row.
 
+    Input columns of these names are replaced.
     ``slot`` numbers a shard's rows from 0 without gaps. Null texts count as
     one group of size 1 each; repeated rows each get a slot; an empty table
     stays empty. A group larger than a fair share gets a shard to itself.
     """
     text = F.col(text_column)
-    sized = docs.withColumn("size", F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1).withColumn("_unit", F.shiftrightunsigned(F.xxhash64(text), 64 - UNIT_BITS))
+    sized = docs.drop("size", "shard", "slot").withColumn("size", F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1).withColumn("_unit", F.shiftrightunsigned(F.xxhash64(text), 64 - UNIT_BITS))
     units = sized.groupBy("_unit").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()  # at most 2**UNIT_BITS rows
     total, rows = sum(u["size"] for u in units), sum(u["rows"] for u in units)
     units.sort(key=lambda u: (-u["size"] if u["size"] * shards > total else 0, u["_unit"]))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.columns import series_window
+from panelspark.functions.columns import safe_div, series_window
 from panelspark.operators.asof import asof_forward
 
 
@@ -29,12 +29,12 @@ def event_returns(events: DataFrame, bars: DataFrame, horizons: Sequence[int] =
 
 
 def seat_success(returns: DataFrame, horizons: Sequence[int] = (3, 5, 10)) -> DataFrame:
-    """Per seat: events, share of positive returns per horizon, and good =
+    """Per seat: events, share of positive returns per horizon (null if none), and good =
     rate3 > 0.4 and rate5 > 0.3 and rate10 > 0.3 (null rates fail)."""
     aggs = [F.count(F.lit(1)).alias("events")]
     for h in horizons:
         r = F.col(f"ret{h}")
-        aggs.append((F.count_if(r > 0) / F.count(r)).alias(f"rate{h}"))
+        aggs.append(safe_div(F.count_if(r > 0), F.count(r)).alias(f"rate{h}"))
     df = returns.groupBy("seat").agg(*aggs)
     good = (F.col("rate3") > 0.4) & (F.col("rate5") > 0.3) & (F.col("rate10") > 0.3)
     return df.withColumn("good", F.coalesce(good, F.lit(False)))

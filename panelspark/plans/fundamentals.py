@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.functions.columns import safe_div
 from panelspark.functions.dates import quarter_end_before
 from panelspark.operators import fundamentals as fu
 from panelspark.plans.inputs import (
@@ -76,7 +77,7 @@ def dividend_screen(spark: SparkSession, data_dir: str, floor: float = 0.03) ->
     v = _valuation(spark, data_dir).where(F.col("trade_date") == last)
     non_st = master(spark, data_dir).where(~F.col("is_st")).select("sec_code")
     df = y.join(v, ["sec_code", "trade_date"]).join(non_st, "sec_code", "left_semi")
-    profit = F.col("market_cap") / F.col("pe_ttm")
+    profit = safe_div(F.col("market_cap"), F.col("pe_ttm"))
     payout = F.when(profit > 0, F.col("cash_12m") * F.col("shares") / profit)
     return df.select("sec_code", "dividend_yield", "pe_ttm", payout.alias("payout"))
 

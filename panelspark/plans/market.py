@@ -422,7 +422,7 @@ def missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     begin = F.when(F.col("last_bar").isNotNull(), F.date_add("last_bar", 1)).otherwise(F.coalesce("list_date", first_day))
     df = m.select("sec_code", begin.alias("from_day"), "delist_date")
     start = df.join(cal, cal.trade_date >= df.from_day).groupBy("sec_code").agg(
-        F.min("trade_date").alias("start_date"), F.min("day_no").alias("start_no")
+        F.min("trade_date").alias("start_date"), F.min("day_no").alias("start_no"), F.max("delist_date").alias("delist_date")
     )
     end_cap = df.where(F.col("delist_date").isNotNull()).join(cal, cal.trade_date < df.delist_date).groupBy("sec_code").agg(
         F.max("trade_date").alias("before_delist"), F.max("day_no").alias("before_no")
@@ -430,7 +430,7 @@ def missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     as_of_no = cal.where(F.col("trade_date") == as_of).select("day_no").scalar()
     out = start.join(end_cap, "sec_code", "left").select(
         "sec_code", "start_date", "start_no",
-        F.least(F.lit(as_of), F.coalesce("before_delist", F.lit(as_of))).alias("end_date"),
+        F.when(F.col("delist_date").isNull(), F.lit(as_of)).otherwise(F.col("before_delist")).alias("end_date"),  # null if delisted before the calendar
         F.least(as_of_no, F.coalesce("before_no", as_of_no)).alias("end_no"),
     )
     return out.where(F.col("start_date") <= F.col("end_date")).select(

@@ -12,7 +12,7 @@ from panelspark.plans.inputs import master, raw
 from panelspark.session import work_dir
 from panelspark.sources import ingest
 from panelspark.sources.store import PartitionedTable, read_csv, write_csv
-from panelspark.streaming.quotes import parse_quotes
+from panelspark.streaming.quotes import drop_redeliveries, parse_quotes
 
 BAR_KEYS = ["sec_code", "trade_date"]
 
@@ -56,8 +56,9 @@ def compact_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete quotes older than the last trading day present; rows whose
-    time is unknown (unparsable messages) stay."""
-    quotes = parse_quotes(raw(spark, data_dir, "quote_feed")).select(
+    time is unknown (unparsable messages) stay. A redelivered quote is one row."""
+    parsed = parse_quotes(raw(spark, data_dir, "quote_feed"))
+    quotes = drop_redeliveries(parsed.where("reason is null")).unionByName(parsed.where("reason is not null")).select(
         "msg_offset", "quote_time", F.to_date("quote_time").alias("day")
     )
     table = PartitionedTable(spark, os.path.join(work_dir(spark, "retention"), "quotes"), "day", ["msg_offset"])

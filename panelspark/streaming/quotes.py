@@ -285,17 +285,18 @@ def read_quote_table(spark: SparkSession, out_root: str, kind: str) -> DataFrame
     return spark.read.schema(schema).parquet(os.path.join(out_root, f"quotes_{kind}")).select(*QUOTE_COLUMNS)
 
 
-def run_minute_bars(spark: SparkSession, quotes_root: str, table_root: str, checkpoint: str, lateness: str = "3 hours") -> PartitionedTable:
+def run_minute_bars(spark: SparkSession, quotes_root: str, table_root: str, checkpoint: str) -> PartitionedTable:
     """Stream stock quotes into one-minute bars, revised until each minute
     closes; every micro-batch upserts the revised bars (only the touched
-    days are rewritten). The watermark bounds the state kept for late quotes.
+    days are rewritten). A quote counts however late it arrives, so the state
+    holds every minute of the feed.
     """
     schema = (
         "msg_offset bigint, kind string, sec_code string, quote_time timestamp_ntz, price double, "
         "volume double, bid1 double, ask1 double, published_at timestamp_ntz, batch_id int"
     )
     stream = spark.readStream.schema(schema).parquet(os.path.join(quotes_root, "quotes_stock"))
-    ev = stream.withColumn("event_ts", F.col("quote_time").cast("timestamp")).withWatermark("event_ts", lateness)
+    ev = stream.withColumn("event_ts", F.col("quote_time").cast("timestamp"))
     agg = ev.groupBy("sec_code", F.window("event_ts", "1 minute").alias("w")).agg(
         F.min_by("price", _time_order()).alias("open"),
         F.max("price").alias("high"),
@@ -321,15 +322,15 @@ def run_minute_bars(spark: SparkSession, quotes_root: str, table_root: str, chec
     return table
 
 
-def run_window_moves(spark: SparkSession, quotes_root: str, table_root: str, checkpoint: str, minutes: int = 5, lateness: str = "3 hours") -> PartitionedTable:
+def run_window_moves(spark: SparkSession, quotes_root: str, table_root: str, checkpoint: str, minutes: int = 5) -> PartitionedTable:
     """Stream stock quotes into tumbling-window first/last moves; each
-    micro-batch upserts the windows it revised."""
+    micro-batch upserts the windows it revised, however late a quote is."""
     schema = (
         "msg_offset bigint, kind string, sec_code string, quote_time timestamp_ntz, price double, "
         "volume double, bid1 double, ask1 double, published_at timestamp_ntz, batch_id int"
     )
     stream = spark.readStream.schema(schema).parquet(os.path.join(quotes_root, "quotes_stock"))
-    ev = stream.withColumn("event_ts", F.col("quote_time").cast("timestamp")).withWatermark("event_ts", lateness)
+    ev = stream.withColumn("event_ts", F.col("quote_time").cast("timestamp"))
     agg = ev.groupBy("sec_code", F.window("event_ts", f"{minutes} minutes").alias("w")).agg(
         F.min_by("price", _time_order()).alias("first"),
         F.max_by("price", _time_order()).alias("last"),

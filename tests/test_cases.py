@@ -312,3 +312,22 @@ def test_window_positions_equal_fill_by_fill_walk(spark, scale):
             nx = x is None or math.isnan(x)
             ny = y is None or math.isnan(y)
             assert nx == ny and (nx or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)), (k, c, x, y)
+
+
+def test_seat_without_any_return_has_null_rates(spark):
+    from panelspark.operators.seats import seat_success
+
+    rows = [("a", None, None, None), ("b", 0.1, -0.1, 0.2), ("b", 0.2, None, 0.1)]
+    found = {r.seat: r for r in seat_success(spark.createDataFrame(rows, "seat string, ret3 double, ret5 double, ret10 double")).collect()}
+    assert (found["a"].events, found["a"].rate3, found["a"].good) == (1, None, False)
+    assert (found["b"].rate3, found["b"].rate5, found["b"].rate10, found["b"].good) == (1.0, 0.0, 1.0, False)
+
+
+def test_retention_keeps_one_row_of_each_redelivered_quote(spark, sf001):
+    from panelspark.plans.store import retention_delete
+    from panelspark.streaming.quotes import parse_quotes
+
+    feed = parse_quotes(spark.read.parquet(f"{sf001}/quote_feed.parquet"))
+    last = feed.selectExpr("max(to_date(quote_time))").first()[0]
+    valid = feed.where(feed.reason.isNull() & (feed.quote_time >= last)).select("payload").distinct().count()
+    assert retention_delete(spark, sf001).count() == valid + feed.where("reason is not null").count()

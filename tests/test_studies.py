@@ -142,20 +142,34 @@ def test_exponential_studies(spark, bars, code):
     _check(_got(sm.chaikin_volatility(b), "chv")[code], list((e - _lag(e, 10)) / _lag(e, 10) * 100))
 
 
-def test_fisher_by_loop(spark, bars):
-    o, h, lo, c, v, _ = PANEL["A.SH"]
-    hh = [max(h[i - 8:i + 1]) if i >= 8 else math.nan for i in range(len(h))]
-    ll = [min(lo[i - 8:i + 1]) if i >= 8 else math.nan for i in range(len(h))]
-    fish, sig, vs = [0.0], [0.0], 0.0
-    for i in range(1, len(h)):
-        x = 0.0 if math.isnan(hh[i]) else 2 * ((h[i] + lo[i]) / 2 - ll[i]) / ((hh[i] - ll[i]) or 0.00001) - 1
-        vs = 0.33 * x + 0.67 * vs
-        u = 0.999 if vs > 0.99 else -0.999 if vs < -0.99 else vs
-        fish.append(0.5 * math.log((1 + u) / (1 - u)) + 0.5 * fish[-1])
-        sig.append(fish[-2])
-    out = sm.fisher(bars.where(F.col("sec_code") == "A.SH"))
-    _check(_got(out, "fisher")["A.SH"], fish)
-    _check(_got(out, "signal")["A.SH"], sig)
+def _flat_bars(spark, highs, lows):
+    """Made-up bars of one security, a day each; the close is the low."""
+    rows = [("X.SH", START + dt.timedelta(i), float(h), float(lo), float(lo)) for i, (h, lo) in enumerate(zip(highs, lows))]
+    return spark.createDataFrame(rows, "sec_code string, trade_date date, high double, low double, close double")
+
+
+def test_fisher_of_rising_prices(spark):
+    # A price at the top of its 2-bar frame has the place 1: v = 0.33, then 0.33 + 0.67 * 0.33 = 0.5511.
+    out = sm.fisher(_flat_bars(spark, [1, 2, 3], [1, 2, 3]), 2)
+    line = [0, math.atanh(0.33), math.atanh(0.5511) + math.atanh(0.33) / 2]
+    _check(_got(out, "fisher")["X.SH"], line)
+    _check(_got(out, "signal")["X.SH"], [0, *line[:2]])
+
+
+def test_sar_running_worked_by_hand(spark):
+    bars = _flat_bars(spark, [10, 11, 12, 11, 9, 12], [9, 10, 11, 10, 7, 8])
+    out = sm.sar_running(bars, 0.1, 0.2)
+    # Held at the last two lows on bars 2 and 4; short from 12 + 0.1 * (7 - 12) on bar 5; long from the last two lows on bar 6.
+    _check(_got(out, "sar")["X.SH"], [9, 9, 9.6, 10, 11.5, 7])
+    _check(_got(out, "side")["X.SH"], [1, 1, 1, 1, -1, 1])
+
+
+def test_sar_window_worked_by_hand(spark):
+    bars = _flat_bars(spark, [10, 11, 12, 13, 10, 9], [9, 10, 11, 12, 8, 7])
+    # 9 + 0.2 * (12 - 9); 9.6 + 0.2 * (13 - 9.6), which the low of 8 breaches; a short then starts at the 2-bar high.
+    got = _got(sm.sar_window(bars, 2, 0.1, 0.2), "sar")["X.SH"]
+    assert got[:2] == [None, None]
+    _check(got[2:], [9, 9.6, 10.28, 13])
 
 
 def test_sar_running_holds_its_side_between_flips(spark, bars):

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.llm.components import components
+from panelspark.llm.components import components, joined
 from panelspark.llm.session import ship_package, stored
 from panelspark.llm.words import find_words, mix, shingles, text_blocks
 
@@ -318,7 +318,7 @@ def duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     shared = stored(token_groups(sets, classes, percent), "token-groups")
     for nearest_only in (True, False):
         more = confirmed(open_pairs(shared, classes, percent, nearest_only), sets, percent)
-        classes = components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+        classes = joined(classes, more)
     named = every.select("doc_id", "n_shingles", "node").join(classes, "node", "left").withColumn("_class", F.coalesce("component", "node"))
     least = named.where("_class is not null").groupBy("_class").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "_class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

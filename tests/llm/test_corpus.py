@@ -259,3 +259,12 @@ def test_rule_counts_equal_plain_loops(spark, odd_docs, no_docs):
         assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", text)) and r.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
         assert not (r.base_failed and r.kept)
     assert quality_rules.judge_quality(plain(no_docs), trusted).count() == 0
+
+
+def test_further_links_join_known_classes(spark):
+    pairs = lambda rows: spark.createDataFrame(rows, "a long, b long")
+    classes = components.components(pairs([(1, 2), (5, 6), (7, 8)]))
+    found = {r.node: r.component for r in components.joined(classes, pairs([(6, 2), (9, 8), (11, 12)])).collect()}
+    assert found == {1: 1, 2: 1, 5: 1, 6: 1, 7: 7, 8: 7, 9: 7, 11: 11, 12: 11}
+    assert components.joined(classes, pairs([])).count() == 6
+    assert components.components(pairs([])).count() == 0

@@ -23,10 +23,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of every class of near-duplicates keep the document with the smallest id; of equal rows one."""
+    """Of every class of near-duplicates keep the document with the smallest id; of equal rows one.
+
+    Rows without id have no class and stay, once for each text. Only ids that
+    go or that several rows carry are joined to the texts, and only the latter's
+    texts are compared, so most texts need not be shuffled.
+    """
     classes = shingle_join.duplicate_classes(docs.select("doc_id", "text"))
-    others = classes.where("component_id = doc_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(others, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
+    stays = F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))
+    ids = classes.groupBy(F.col("doc_id").alias("_id")).agg(F.max(stays).alias("_stays"), F.count("*").alias("_rows"))
+    marked = docs.join(stored(ids.where("not _stays or _rows > 1"), "removed-or-repeated"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    repeated = marked.where("_stays and _rows > 1").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return marked.where("_rows is null").select(*docs.columns).unionByName(repeated)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -268,3 +268,15 @@ def test_further_links_join_known_classes(spark):
     assert found == {1: 1, 2: 1, 5: 1, 6: 1, 7: 7, 8: 7, 9: 7, 11: 11, 12: 11}
     assert components.joined(classes, pairs([])).count() == 6
     assert components.components(pairs([])).count() == 0
+
+
+def test_pipeline_keeps_one_document_of_each_class(spark):
+    import corpus_pipeline
+
+    text = "one two three four five six seven eight nine ten"
+    rows = [(3, text), (5, text.upper()), (7, "a text of its own with some words"), (7, "a text of its own with some words"),
+            (8, "first of two texts that share an id"), (8, text), (9, None), (10, ""), (None, "no id here"), (None, "no id here"), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.doc_id or 0, r.text or "") for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect())
+    assert kept == sorted([(3, text), (7, rows[2][1]), (8, rows[4][1]), (8, text), (9, ""), (10, ""), (0, "no id here"), (0, text)])
+    assert corpus_pipeline.keep_one_of_each(spark, docs.limit(0), "").count() == 0

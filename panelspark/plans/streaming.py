@@ -16,9 +16,8 @@ from panelspark.streaming import quotes as qs
 
 def _ingest(spark: SparkSession, data_dir: str) -> str:
     root = work_dir(spark, "quotes")
-    qs.run_quote_ingest(
-        spark, data_dir, root, os.path.join(root, "_checkpoints", "ingest"), file_glob="quote_feed.parquet"
-    )
+    feed = f"{data_dir}/quote_feed.parque[t]"  # as a pattern, the stream reads one file as well as a folder of part files
+    qs.run_quote_ingest(spark, feed, root, os.path.join(root, "_checkpoints", "ingest"))
     return root
 
 

@@ -192,3 +192,13 @@ def test_top_fund_holdings_equals_a_full_ranking(spark, sf001):
     rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("held_value"), "sec_code")).cast("int")
     want = agg.withColumn("rank", rank).where("rank <= 50").select("sec_code", "held_value", "funds", "rank")
     assert sorted(holdings.top_fund_holdings(spark, sf001).collect()) == sorted(want.collect())
+
+
+def test_quote_feed_in_part_files_equals_one_file(spark, sf001):
+    from panelspark.plans import streaming
+
+    parts = tempfile.mkdtemp(prefix="feed-parts-")
+    read_raw(spark, sf001, "quote_feed").repartition(3).write.parquet(os.path.join(parts, "quote_feed.parquet"))
+    one, several = (streaming.quotes_stream_ingest(spark, folder) for folder in (sf001, parts))
+    assert one.count() == several.count() > 0
+    assert one.exceptAll(several.select(one.columns)).isEmpty()

@@ -71,7 +71,7 @@ def possible_copies(docs: DataFrame, width: int, lack: float) -> DataFrame:
         batch_id = TaskContext.get().partitionId() << 32
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            for rows, data, offsets in text_blocks(batch["text"]):
+            for rows, data, offsets in text_blocks(batch["text"], 4 << 20):
                 found, first = distinct_shingles(data, offsets, width)
                 name = set_names(found, first).view(np.uint64).astype(np.uint32)
                 doc = np.repeat(np.arange(len(first) - 1, dtype=np.uint32), np.diff(first))

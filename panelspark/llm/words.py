@@ -21,7 +21,7 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_SPAN = 1 << 20
+_SPAN = 1 << 18
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -86,7 +86,7 @@ def hash_spans(data: np.ndarray, start: np.ndarray, *ends: np.ndarray) -> list[n
     return out
 
 
-def text_blocks(column: pa.Array | pa.ChunkedArray, limit: int = 4 << 20) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def text_blocks(column: pa.Array | pa.ChunkedArray, limit: int = 1 << 20) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Runs of documents of about ``limit`` bytes: their rows, bytes and offsets.
 
     A longer document comes whole in a block of its own.

@@ -67,6 +67,15 @@ RAW_SCHEMAS: dict[str, str] = {
         "fill_id bigint, account string, sec_code string, fill_ts timestamp_ntz, order_type string, "
         "order_price double, order_amount double, initial_cash double"
     ),
+    "minute_quotes": "sec_code string, quote_time timestamp_ntz, price double, change_pct double, turnover double",
+    "money_flows": "sec_code string, trade_date int, " + ", ".join(
+        f"net_{kind}_{size} double" for kind in ("amount", "pct") for size in ("main", "huge", "big", "medium", "small")
+    ),
+    "money_supply": "month string, m2 double, m2_yoy string, m1 double, m1_yoy string, m0 double, m0_yoy string",
+    "news": "news_id bigint, sec_code string, published_at timestamp_ntz, title string, " + ", ".join(
+        f"{way} array<struct<tag: string, tag_type: string, stocks: array<struct<sec_code: string, name: string>>>>"
+        for way in ("up", "down")
+    ),
 }
 
 

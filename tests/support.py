@@ -13,6 +13,7 @@ import pandas as pd
 TABLES = [
     "securities", "index_bars", "daily_bars", "adjust_factors", "dividends", "balance_sheets",
     "income_statements", "cash_flows", "quote_feed", "seat_disclosures", "fund_holdings", "order_fills",
+    "minute_quotes", "money_flows",
 ]
 
 

@@ -75,6 +75,11 @@ CASES = [
     ("screens", "breakout_by_cap", "screens", "BREAKOUT_BY_CAP_SQL", 1e-9),
     ("screens", "fund_follow_signal", "screens", "FUND_FOLLOW_SQL", 1e-9),
     ("screens", "tag_breadth", "screens", "TAG_BREADTH_SQL", 1e-9),
+    ("flows", "query_records", "flows", "RECORDS_SQL", 1e-9),
+    ("flows", "liquidity_ranking", "flows", "LIQUIDITY_RANKING_SQL", 1e-9),
+    ("flows", "seat_signals", "flows", "SEAT_SIGNALS_SQL", 1e-9),
+    ("flows", "net_money_flow", "flows", "NET_MONEY_FLOW_SQL", 1e-9),
+    ("flows", "turnover_vs_prior", "flows", "TURNOVER_VS_PRIOR_SQL", 1e-9),
 ]
 
 

@@ -37,7 +37,7 @@ def test_query_data_conventions(panel):
 
 
 def test_long_key_lists_use_a_semi_join(panel):
-    keys = ["A"] + [f"Z{i}" for i in range(q.IN_LIST_LIMIT + 5)]
+    keys = ["A"] + [f"Z{i}" for i in range(1005)]
     assert q.filter_keys(panel, "sec_code", keys).count() == 4
 
 

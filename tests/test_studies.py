@@ -250,7 +250,7 @@ def test_window_primitives(spark, bars):
         wf.pct_change("close", 2, w).alias("chg2"),
         F.lit(3).alias("k"),
     )
-    df = df.select("*", wf.variable_extreme("close", "k", 5, w).alias("vmax"))
+    df = df.select("*", wf.variable_extreme("close", "k", w).alias("vmax"))
     df = wf.bars_since(df, F.col("close") > 11, w, "since_hot")
     df = wf.bars_since_first(df, F.col("close") > 11, 5, w, "since_first")
     df = wf.streak_length(df, F.col("close") > F.lag("close").over(w), w, "run")

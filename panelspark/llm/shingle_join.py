@@ -12,7 +12,8 @@ loses no link and yet compares few pairs:
    rarest shingles. This gives the token-group matrix: for each such shingle
    the groups that hold it. A bound on the difference of two sets, from
    parity bits, opens only the pairs that can qualify, and these are compared
-   in full.
+   in full. The sets of a frequent shingle are dealt into blocks of bounded
+   size, which meet wherever they hold different classes.
 
 Equal sets are one node throughout, named by a 64-bit hash of the set.
 """
@@ -33,7 +34,7 @@ from panelspark.llm.session import ship_package, stored
 from panelspark.llm.words import find_words, mix, shingles, text_blocks
 
 KEYS = 2  #: groups that each document is put into
-GROUP = 2048  #: most documents in a group
+GROUP = 2048  #: most documents in a group, and sets in a block of a frequent shingle
 CELLS = 1 << 20
 ORDER_CELLS = 1 << 22
 BITS = 1024  #: parity bits of a set
@@ -230,10 +231,11 @@ def common_cells(sets: DataFrame) -> np.ndarray:
 
 
 def token_groups(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """``token, node, n, bits``: the rare shingles that sets of different classes share.
+    """``token, rows, node, n, bits``: the rare shingles that sets of different classes share.
 
     Every set lists its shingles in one order for all, rarest first. Two sets
     of the asked similarity share a shingle within the first part of both.
+    ``rows`` says how many sets list the shingle there.
     """
     spark = sets.sparkSession
     common = spark.sparkContext.broadcast(common_cells(sets))
@@ -251,38 +253,74 @@ def token_groups(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame
 
     grouped = sets.join(classes, "node", "left").withColumn("group", F.coalesce("component", "node"))
     matrix = grouped.select("node", "group", "tokens").mapInArrow(rarest, "token long, node long, group long")
-    between = matrix.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
+    between = matrix.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("rows")).where("low < high").select("token", "rows")
     return matrix.drop("group").join(between, "token").join(sets.select("node", "n", "bits"), "node")
 
 
+def meeting_blocks(rows: DataFrame) -> DataFrame:
+    """``rows`` of frequent tokens once for each pair of blocks in which they meet another class.
+
+    ``_low`` and ``_high`` number the two blocks, ``_later`` marks the rows of the
+    second. Rows of a token's largest class never meet each other, and tokens
+    left with one class are dropped.
+    """
+    sizes = rows.groupBy("token", "group").agg(F.count("*").alias("size"))
+    tokens = (sizes.groupBy("token").agg(F.max(F.struct("size", "group")).alias("_most"), F.sum("size").alias("_all"), F.count("*").alias("_classes")).where("_classes > 1")
+              .select("token", F.col("_most.group").alias("_largest"), F.ceil(F.col("_most.size") / GROUP).cast("int").alias("_own"), F.ceil((F.col("_all") - F.col("_most.size")) / GROUP).cast("int").alias("_rest")))
+    largest, salt = F.col("group") == F.col("_largest"), F.xxhash64("node")
+    block = F.when(largest, F.pmod(salt, "_own")).otherwise(F.col("_own") + F.pmod(salt, "_rest")).cast("int")
+    others = F.sequence(F.when(largest, F.col("_own")).otherwise(0), F.col("_own") + F.col("_rest") - 1)
+    met = rows.join(tokens, "token").withColumn("_block", block).withColumn("_other", F.explode(others))
+    return met.select(*rows.columns, F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high"), (F.col("_block") > F.col("_other")).alias("_later"))
+
+
+def placed_rows(rows: DataFrame, buckets: int, nearest_only: bool) -> DataFrame:
+    """``rows`` with the ``_bucket, _low, _high`` in which they are compared.
+
+    Rare tokens are whole in one bucket. Frequent ones are split: with
+    ``nearest_only`` into blocks that are only compared within, else so that
+    all rows of different classes meet.
+    """
+    frequent = F.col("rows") > GROUP
+    whole = F.pmod(F.xxhash64("token"), F.lit(buckets))
+    if nearest_only:
+        salt = F.when(frequent, F.pmod(F.xxhash64("node"), F.ceil(F.col("rows") / GROUP))).otherwise(0).cast("int")
+        return rows.select("*", salt.alias("_low"), salt.alias("_high"), F.lit(False).alias("_later"), F.when(frequent, F.col("token")).otherwise(whole).alias("_bucket"))
+    rare = rows.where(~frequent).select("*", F.lit(0).alias("_low"), F.lit(0).alias("_high"), F.lit(False).alias("_later"), whole.alias("_bucket"))
+    return rare.unionByName(meeting_blocks(rows.where(frequent)).withColumn("_bucket", F.col("token")))
+
+
 def open_pairs(shared: DataFrame, classes: DataFrame, percent: int, nearest_only: bool) -> DataFrame:
     """``a, b``: nodes of different classes that share a token and may be similar by their ``bits``.
 
     With ``nearest_only`` two classes give just their most promising pair of
-    each task. That joins most classes that belong together; a second call
+    each task, and frequent tokens are searched in part. That joins most classes that belong together; a second call
     with the new classes then opens all that is left.
     """
     buckets = 4 * int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = shared.join(classes, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["token", "n", "node"])
+        rows = rows.sort_values(["token", "_later", "n", "node"])
         token, node, group, n = (rows[c].to_numpy() for c in ("token", "node", "group", "n"))
         bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(-1, BITS // 64)
         start = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
+        later, two_blocks = rows["_later"].to_numpy(), rows["_low"].iloc[0] < rows["_high"].iloc[0]
         found: dict[tuple, tuple] = {}
         for low, high in zip(start, np.r_[start[1:], len(token)]):
-            for i in range(low, high - 1 if (group[low:high] != group[low]).any() else low):
-                end = low + int(np.searchsorted(n[low:high], 100 * n[i] // percent, "right"))  # larger sets can't be similar
-                far = np.bitwise_count(bits[i] ^ bits[i + 1:end]).sum(1)
-                fits = (group[i + 1:end] != group[i]) & ((100 + percent) * far.astype(np.int64) <= (100 - percent) * (n[i] + n[i + 1:end]))
-                for j in i + 1 + np.flatnonzero(fits):
+            second = low + int((~later[low:high]).sum()) if two_blocks else low
+            for i in range(low, second if two_blocks else high - 1 if (group[low:high] != group[low]).any() else low):
+                least, most = np.searchsorted(n[second:high], [-(-percent * n[i] // 100), 100 * n[i] // percent + 1])  # other sizes can't be similar
+                begin, end = max(i + 1, second + int(least)), second + int(most)
+                far = np.bitwise_count(bits[i] ^ bits[begin:end]).sum(1)
+                fits = (group[begin:end] != group[i]) & ((100 + percent) * far.astype(np.int64) <= (100 - percent) * (n[i] + n[begin:end]))
+                for j in begin + np.flatnonzero(fits):
                     pair = (int(min(node[i], node[j])), int(max(node[i], node[j])))
                     key = (min(group[i], group[j]), max(group[i], group[j])) if nearest_only else pair
-                    found[key] = min(found.get(key, (BITS, pair)), (int(far[j - i - 1]), pair))
+                    found[key] = min(found.get(key, (BITS, pair)), (int(far[j - begin]), pair))
         return pd.DataFrame([pair for _, pair in found.values()], columns=["a", "b"])
 
-    return rows.withColumn("_bucket", F.pmod(F.xxhash64("token"), F.lit(buckets))).groupBy("_bucket").applyInPandas(compare, "a long, b long").distinct()
+    return placed_rows(rows, buckets, nearest_only).drop("rows").groupBy("_bucket", "_low", "_high").applyInPandas(compare, "a long, b long").distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

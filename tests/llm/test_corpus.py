@@ -178,6 +178,28 @@ def test_duplicate_classes_equal_brute_force(spark, odd_docs, no_docs):
     assert shingle_join.duplicate_classes(plain(odd_docs)).count() == odd_docs.count()
 
 
+def test_frequent_shingles_are_compared_in_bounded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "GROUP", 16)
+    draw = random.Random(8)
+    # Token 1: a class of 300 sets and 60 sets of 20 others; token 2: one class only; token 3: rare.
+    classes = {node: 1000 if node < 300 else 2000 + node % 20 for node in range(360)}
+    rows = [(1, 360, node) for node in range(360)] + [(2, 40, node) for node in range(40)] + [(3, 3, node) for node in (5, 301, 302)]
+    size = {node: draw.randint(60, 100) for node in classes}
+    bits = {node: np.packbits([draw.random() < 0.005 for _ in range(shingle_join.BITS)]).tobytes() for node in classes}
+    shared = spark.createDataFrame([(t, r, node, size[node], bits[node]) for t, r, node in rows], "token long, rows long, node long, n long, bits binary")
+    known = spark.createDataFrame(list(classes.items()), "node long, component long")
+    far = lambda a, b: (int.from_bytes(bits[a]) ^ int.from_bytes(bits[b])).bit_count()
+    fits = lambda a, b: 100 * min(size[a], size[b]) >= 75 * max(size[a], size[b]) and 175 * far(a, b) <= 25 * (size[a] + size[b])
+    expected = {(a, b) for a, b in itertools.combinations(classes, 2) if classes[a] != classes[b] and fits(a, b)}
+    assert len(expected) > 1000
+    assert {(r.a, r.b) for r in shingle_join.open_pairs(shared, known, 75, False).collect()} == expected
+    assert {(r.a, r.b) for r in shingle_join.open_pairs(shared, known, 75, True).collect()} <= expected
+    grouped = shared.join(known, "node").withColumnRenamed("component", "group")
+    for nearest_only in (True, False):
+        placed = shingle_join.placed_rows(grouped, 32, nearest_only).groupBy("_bucket", "_low", "_high").count()
+        assert max(r["count"] for r in placed.collect()) <= 4 * 16
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}

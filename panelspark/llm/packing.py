@@ -9,10 +9,12 @@ many tasks' windows at a time.
 from __future__ import annotations
 
 import base64
+import json
 import re
 import sys
 from array import array
 from collections.abc import Iterator
+from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
@@ -34,26 +36,34 @@ class Encoder:
 
     A byte-level tokenizer never merges across a space before a word, so words
     are encoded once and looked up afterwards. Texts where a space stands
-    among other white space are encoded whole.
+    among other white space are encoded whole. Strings of ``added`` tokens stand
+    for their id wherever they occur, and the text around them is encoded apart.
     """
 
-    def __init__(self, ranks: str, pattern: str, end_id: int, most_words: int = 400_000):
+    def __init__(self, ranks: str, pattern: str, end_id: int, added: dict[str, int], most_words: int = 400_000):
         import tiktoken
 
         merges = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
         self.encode = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={}).encode_ordinary
         self.end, self.most, self.words = _bytes([end_id]), most_words, {}
+        self.added = {text: _bytes([token]) for text, token in added.items()}
+        self.cut = re.compile("(" + ("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)") + ")")
 
     def __call__(self, text: str) -> bytes:
+        parts = self.cut.split(text)  # every second one is an added token
+        return b"".join([*(self.added[part] if k % 2 else self.plain(part) for k, part in enumerate(parts)), self.end])
+
+    def plain(self, text: str) -> bytes:
+        """Ids of a text without added tokens."""
         if _INSIDE_BLANKS.search(text):
-            return _bytes(self.encode(text)) + self.end
+            return _bytes(self.encode(text))
         first, *rest = text.split(" ")
         known = self.words
         if len(known) > self.most:
             known.clear()
         for word in set(rest).difference(known):
             known[word] = _bytes(self.encode(" " + word))
-        return b"".join([_bytes(self.encode(first)), *map(known.__getitem__, rest), self.end])
+        return b"".join([_bytes(self.encode(first)), *map(known.__getitem__, rest)])
 
 
 def _bytes(ids: list[int]) -> bytes:
@@ -63,6 +73,14 @@ def _bytes(ids: list[int]) -> bytes:
     return packed.tobytes()
 
 
+def added_tokens(tokenizer_path: Path) -> dict[str, int]:
+    """Strings and ids of the tokens that a tokenizer file adds to its vocabulary."""
+    tokens = json.loads(tokenizer_path.read_text(encoding="utf-8"))["added_tokens"]
+    if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in tokens):
+        raise ValueError(f"{tokenizer_path} has added tokens that depend on the text around them")
+    return {t["content"]: t["id"] for t in tokens}
+
+
 class Packer:
     """A bounded set of open windows, each a list of ``(doc, start, ids, doc_tokens)``."""
 
@@ -101,7 +119,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, length: int = 2048, end_id:
     """Pieces of all documents: doc_id, start, ids, doc_tokens, sequence_id, offset.
 
     ``ranks_path`` is a file on the driver with a byte-level vocabulary, one
-    base64 token and its rank a line; strings of special tokens are plain text.
+    base64 token and its rank a line. The tokenizer file of the same name with
+    the ending ``.json`` lists the added tokens, such as ``<|endoftext|>``.
 
     ``ids`` are the piece's tokens (little-endian, 32 bits each), ``start`` its
     place in the document and ``offset`` its place in the sequence. Every
@@ -111,12 +130,13 @@ def pack_documents(docs: DataFrame, ranks_path: str, length: int = 2048, end_id:
     """
     ship_package(docs.sparkSession)
     with open(ranks_path, encoding="ascii") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+        shared = docs.sparkSession.sparkContext.broadcast((f.read(), added_tokens(Path(ranks_path).with_suffix(".json"))))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = (hash(shared.value), pattern, end_id)
+        ranks, added = shared.value
+        key = (hash(ranks), pattern, end_id, *added.items())
         if key not in _encoders:
-            _encoders[key] = Encoder(shared.value, pattern, end_id)
+            _encoders[key] = Encoder(ranks, pattern, end_id, added)
         encode, packer = _encoders[key], Packer(length, open_windows)
         sequence = TaskContext.get().partitionId() << 32
         rows, held = [], 0

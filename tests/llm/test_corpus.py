@@ -76,7 +76,10 @@ def test_packed_pieces_restore_every_document(odd_docs, no_docs):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    # Made up: texts that hold the string of an added token.
+    marked = ["a<|endoftext|>b", "<|endoftext|>", "one two <|endoftext|><|endoftext|> three \n <|endoftext|", "ends  <|endoftext|>\n\n next"]
     docs = plain(odd_docs).where("doc_id is not null").dropDuplicates(["doc_id"])
+    docs = docs.unionByName(odd_docs.sparkSession.createDataFrame([(900 + i, t, "x") for i, t in enumerate(marked)], docs.schema))
     ranks = os.path.join(folder, "byte_bpe_50k.tiktoken")
     pieces = packing.pack_documents(docs, ranks, length=64, open_windows=4).collect()
     for doc in docs.collect():

@@ -242,8 +242,11 @@ def test_pages_outside_the_training_set(spark):
         total += len(blocks)
     assert right >= 0.97 * total
     html = "<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav><article><h1>Tom &amp; Ann</h1><p>First  <b>bo</b>ld\n text.<p>Second &eacute; part.</article><footer>&copy; none</footer>"
-    pages = spark.createDataFrame([(1, html), (2, None), (3, ""), (4, "<nav><a href=/>x</a></nav>")], "page_id long, html string")
-    assert [r.main_text for r in page_text.extract_main_text(pages).orderBy("page_id").collect()] == ["Tom & Ann First bold text. Second é part.", "", "", ""]
+    icon = html.replace("First ", "First <svg class=\"icon\" data-of='a>b'/>")
+    pages = spark.createDataFrame([(1, html), (2, None), (3, ""), (4, "<nav><a href=/>x</a></nav>"), (5, icon)], "page_id long, html string")
+    article = "Tom & Ann First bold text. Second é part."
+    assert [r.main_text for r in page_text.extract_main_text(pages).orderBy("page_id").collect()] == [article, "", "", "", article]
+    assert [b.text for b in page_text.read_blocks("<p>One <svg class='icon'><title>x</title><path d='/'/></svg> two.</p><p>Three.</p>")] == ["One two.", "Three."]
 
 
 # learned and ruled quality

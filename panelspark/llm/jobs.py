@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm import mixing, neighbours, packing, page_text, personal_data, quality_model, quality_rules, sharding, shingle_join, toxicity
-from panelspark.llm.linear import sample_ids
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,7 +61,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts and the verdict on every document; labelled good text is the trusted reference."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
-    judged = quality_rules.judge_quality(docs.select("doc_id", "text"), sample_ids(labels.where("quality = 1"), "quality", 20_000))
+    judged = quality_rules.judge_quality(docs.select("doc_id", "text"), labels.where("quality = 1"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "likelihood_ratio")
 
 

@@ -61,11 +61,11 @@ def hashed_ngrams(text: Column) -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Per bucket, the log of its share in trusted documents over its share in all of them.
 
-    ``trusted`` lists ``doc_id`` of a bounded reference set. All documents are
-    counted; every task first sums its own buckets. Counts are smoothed
+    ``trusted`` lists ``doc_id`` of the reference set, of any size. All documents
+    are counted; every task first sums its own buckets. Counts are smoothed
     towards the corpus, so an unseen bucket weighs little.
     """
-    flagged = docs.select("doc_id", "text").join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("_good"))), "doc_id", "left")
+    flagged = docs.select("doc_id", "text").join(trusted.select("doc_id").distinct().withColumn("_good", F.lit(1)), "doc_id", "left")
     counts = (flagged.select(F.explode(hashed_ngrams(F.coalesce("text", F.lit("")))).alias("bucket"), "_good").groupBy("bucket")
               .agg(F.count("*").alias("every"), F.count("_good").alias("good")).collect())
     every, good = sum(r["every"] for r in counts), sum(r["good"] for r in counts)

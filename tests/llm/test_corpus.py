@@ -14,7 +14,7 @@ import zlib
 import numpy as np
 import pytest
 
-from panelspark.llm import components, mixing, neighbours, packing, page_text, personal_data, quality_model, quality_rules, sharding, shingle_join, toxicity
+from panelspark.llm import components, jobs, mixing, neighbours, packing, page_text, personal_data, quality_model, quality_rules, sharding, shingle_join, toxicity
 from panelspark.llm.labelled_pages import labelled_pages
 
 DOCS = "doc_id long, text string, source string, size string, shard string"
@@ -289,6 +289,14 @@ def test_rule_counts_equal_plain_loops(spark, odd_docs, no_docs):
     assert quality_rules.judge_quality(plain(no_docs), trusted).count() == 0
 
 
+def test_verdicts_trust_every_document_labelled_good(spark, tmp_path):
+    ids = spark.range(30_000).withColumnRenamed("id", "doc_id")
+    ids.selectExpr("doc_id", "concat('w', doc_id % 9000, ' v', doc_id % 7000) as text").write.parquet(f"{tmp_path}/documents.parquet")
+    ids.selectExpr("doc_id", "1 as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    # Where all documents are trusted, none looks less like trusted text than another.
+    assert jobs.quality_verdicts(spark, str(tmp_path)).where("abs(likelihood_ratio) > 1e-9").count() == 0
+
+
 def test_further_links_join_known_classes(spark):
     pairs = lambda rows: spark.createDataFrame(rows, "a long, b long")
     classes = components.components(pairs([(1, 2), (5, 6), (7, 8)]))

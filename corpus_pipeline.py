@@ -23,18 +23,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of every class of near-duplicates keep the document with the smallest id; of equal rows one.
+    """Of every class of near-duplicates keep one row: that with the smallest id, or any if none has an id.
 
-    Rows without id have no class and stay, once for each text. Only ids that
-    go or that several rows carry are joined to the texts, and only the latter's
-    texts are compared, so most texts need not be shuffled.
+    A hash of id and text tells rows apart, as ids may be null or shared. Only
+    hashes of rows that go or repeat are joined to the texts, so most texts
+    need not be shuffled.
     """
-    classes = shingle_join.duplicate_classes(docs.select("doc_id", "text"))
-    stays = F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))
-    ids = classes.groupBy(F.col("doc_id").alias("_id")).agg(F.max(stays).alias("_stays"), F.count("*").alias("_rows"))
-    marked = docs.join(stored(ids.where("not _stays or _rows > 1"), "removed-or-repeated"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    repeated = marked.where("_stays and _rows > 1").select(*docs.columns).dropDuplicates(["doc_id", "text"])
-    return marked.where("_rows is null").select(*docs.columns).unionByName(repeated)
+    key = F.xxhash64("doc_id", "text")
+    classes = shingle_join.duplicate_classes(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    rows = docs.groupBy(key.alias("_key")).agg(F.min("doc_id").alias("_id"), F.count("*").alias("_rows"))
+    members = stored(classes.join(rows, "_key"), "class-members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("_id").isNull().alias("_none"), "_id", "_key")).alias("_first")).select("_first._key", F.lit(True).alias("_first"))
+    listed = members.join(first, "_key", "left").where("_first is null or _rows > 1").select("_key", F.coalesce("_first", F.lit(False)).alias("_stays"))
+    marked = docs.withColumn("_key", key).join(stored(listed, "removed-or-repeated"), "_key", "left")
+    repeated = marked.where("_stays").dropDuplicates(["_key"])
+    return marked.where("_stays is null").unionByName(repeated).select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

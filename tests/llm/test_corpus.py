@@ -314,5 +314,5 @@ def test_pipeline_keeps_one_document_of_each_class(spark):
             (8, "first of two texts that share an id"), (8, text), (9, None), (10, ""), (None, "no id here"), (None, "no id here"), (None, text)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = sorted((r.doc_id or 0, r.text or "") for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect())
-    assert kept == sorted([(3, text), (7, rows[2][1]), (8, rows[4][1]), (8, text), (9, ""), (10, ""), (0, "no id here"), (0, text)])
+    assert kept == sorted([(3, text), (7, rows[2][1]), (8, rows[4][1]), (9, ""), (10, ""), (0, "no id here")])
     assert corpus_pipeline.keep_one_of_each(spark, docs.limit(0), "").count() == 0

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import mixing, neighbours, packing, page_text, personal_data, quality_model, quality_rules, sharding, shingle_join, toxicity
+from panelspark.llm import mixing, neighbours, packing, page_text, personal_data, quality_model, quality_rules, sharding, shingle_join, toxicity, vector_codes
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +89,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates of every document, over its whole text."""
     return shingle_join.duplicate_classes(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as four codebook numbers, with its coding error and that of its label.
+
+    Errors are summed per label before they are joined, so a common label is no single task's work.
+    """
+    coded, books = vector_codes.encode_vectors(table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    rows = coded.select("vec_id", "label", F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"), F.aggregate("errors", F.lit(0).cast("long"), lambda a, x: a + x).alias("error"))
+    labels = rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = F.lit(books.digest() if books else None).cast("string")
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import mixing, neighbours, packing, page_text, personal_data, quality_model, quality_rules, sharding, shingle_join, toxicity, vector_codes
+from panelspark.llm import mixing, neighbours, packing, page_text, personal_data, quality_model, quality_rules, ranked_search, sharding, shingle_join, toxicity, vector_codes
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,3 +101,8 @@ def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
     digest = F.lit(books.digest() if books else None).cast("string")
     return rows.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by its terms."""
+    return ranked_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

@@ -106,12 +106,15 @@ def text_blocks(column: pa.Array | pa.ChunkedArray, limit: int = 1 << 20) -> Ite
         i = j
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """The words of the documents whose bytes lie between ``offsets``; ``lower`` folds A-Z."""
+def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, gaps: np.ndarray = _SPACE) -> Words:
+    """The words of the documents whose bytes lie between ``offsets``; ``lower`` folds A-Z.
+
+    ``gaps`` says for each byte value whether it separates words.
+    """
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~gaps[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))

@@ -11,16 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import mixing, neighbours, packing, page_text, personal_data, quality_model, quality_rules, ranked_search, sharding, shingle_join, toxicity, vector_codes
+from panelspark.llm import language_id, mixing, neighbours, packing, page_text, personal_data, quality_model, quality_rules, ranked_search, sharding, shingle_join, toxicity, vector_codes
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def held_out(doc_id: Column) -> Column:
-    """A fifth of the ids, kept from training: the CRC of the id as text divides by 5."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+def held_out(doc_id: Column, parts: int = 5, part: int = 0) -> Column:
+    """One of ``parts`` shares of the ids, kept from training, by the CRC of the id as text."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +106,10 @@ def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty documents that match each benchmark item best by its terms."""
     return ranked_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document by a network that never saw the held-out third."""
+    docs, apart = table(spark, data_dir, "documents"), held_out(F.col("doc_id"), 3, 1)
+    model = language_id.train_language(docs.where(~apart))
+    return language_id.predict_language(docs, model, ["doc_id"]).select("doc_id", apart.alias("held_out"), "lang_pred", "score")

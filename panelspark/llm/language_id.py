@@ -174,6 +174,17 @@ def fit(texts: list[bytes], labels: list[str], width: int = 12, steps: int = 300
     return model
 
 
+def equal_share(sizes: list[int], total: int) -> float:
+    """The share at which groups of these sizes, each giving that many rows or all it has, give ``total``."""
+    left = total
+    for k, size in enumerate(sorted(sizes)):
+        share = left / (len(sizes) - k)
+        if size >= share:
+            return share
+        left -= size
+    return max(sizes, default=0)
+
+
 def train_language(docs: DataFrame, sample_rows: int = 4000, sample_chars: int = 1000, most_languages: int = 200) -> LanguageModel | None:
     """Fit on a stretch of ``sample_chars`` from each of at most ``sample_rows`` documents (``doc_id, text, lang``).
 
@@ -182,11 +193,14 @@ def train_language(docs: DataFrame, sample_rows: int = 4000, sample_chars: int =
     or language are left out.
     """
     labelled = docs.where("lang is not null and text <> ''").select("doc_id", "text", "lang")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"), "lang").limit(most_languages)
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"), "lang").limit(most_languages).collect()
+    known = docs.sparkSession.createDataFrame(sizes, "lang string, _rows long")
     # a hash in [0, 1) times the language's rows: about the row's place among those of its language
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40) * F.col("_rows")
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1).cast("int") + 1
-    chosen = labelled.join(F.broadcast(sizes), "lang").select(place.alias("place"), "lang", F.substring("text", start, F.lit(sample_chars)).alias("text")).orderBy("place", "lang", "text").limit(sample_rows).collect()
+    # leaves about sample_rows rows in all tasks together, so few travel
+    early = labelled.join(F.broadcast(known), "lang").where(place <= equal_share([r["_rows"] for r in sizes], sample_rows))
+    chosen = early.select(place.alias("place"), "lang", F.substring("text", start, F.lit(sample_chars)).alias("text")).orderBy("place", "lang", "text").limit(sample_rows).collect()
     return fit([r["text"].encode() for r in chosen], [r["lang"] for r in chosen])
 
 

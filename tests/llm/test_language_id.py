@@ -36,6 +36,11 @@ def test_windows_cover_every_byte_once():
     assert all(offsets[d] <= s and s + n <= offsets[d + 1] for d, s, n in zip(doc, start, length))
 
 
+def test_small_languages_leave_their_share_to_others():
+    assert language_id.equal_share([100, 10, 1000], 210) == 100
+    assert language_id.equal_share([3, 4], 100) == 4 and language_id.equal_share([], 5) == 0
+
+
 def test_odd_texts_get_a_defined_language(spark):
     texts = [None, "", " \n ", "12 + 3", "!", "the words and the others " * 9000, "der die und das ", "x"]
     docs = spark.createDataFrame([(i, t, "clash", "clash") for i, t in enumerate(texts)] + [(None, "the", "", "")], "doc_id long, text string, score string, lang_pred string")

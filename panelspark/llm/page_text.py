@@ -30,12 +30,16 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An open element of the key ends where a tag of the value starts.
 ENDS = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
+# What follows a tag's name. A quote opens a value only after "=" and if it closes again, so every text is read in one way.
+_REST = r"""(?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _TOKEN = re.compile(
     r"<!--(?P<note>.*?)(?:-->|\Z)"
-    r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"  # an icon without content
-    r"|<(?P<raw>script|style|noscript|template|iframe|svg|textarea)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>"
-    r"|<[!?][^>]*>", re.S | re.I)
+    rf"|<svg\b{_REST}(?<=/)>"  # an icon without content
+    rf"|<(?P<raw>script|style|noscript|template|iframe|svg|textarea)\b{_REST}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>{_REST})>"
+    r"|<[!?][^>]*+(?:>|\Z)"
+    r"|</?[a-zA-Z].*+\Z",  # a page that was cut off inside a tag
+    re.S | re.I)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -183,8 +187,9 @@ def fit_pages(pages: list[str], epochs: int = 12, rate: float = 0.3, decay: floa
 def extract_main_text(pages: DataFrame, model: PageModel | None = None, html_column: str = "html") -> DataFrame:
     """Add ``main_text`` to every page: its main blocks, joined by a space.
 
-    Pages that are null, empty or all boilerplate give an empty text. The model
-    defaults to one trained on the package's labelled pages.
+    Pages that are null, empty or all boilerplate give an empty text. A page cut
+    off inside a tag keeps the text before it. An input column ``main_text`` is
+    replaced. The model defaults to one trained on the package's labelled pages.
     """
     ship_package(pages.sparkSession)
     shared = pages.sparkSession.sparkContext.broadcast(model or fit_pages(labelled_pages()))

@@ -9,6 +9,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -249,6 +250,16 @@ def test_pages_outside_the_training_set(spark):
     assert [b.text for b in page_text.read_blocks("<p>One <svg class='icon'><title>x</title><path d='/'/></svg> two.</p><p>Three.</p>")] == ["One two.", "Three."]
 
 
+def test_pages_cut_off_inside_a_tag_keep_their_earlier_text(spark):
+    attributes = " ".join(f'data-a{k}="v{k}"' for k in range(100))
+    for end in (attributes, attributes + ' class="cut', "<a " * 50_000, "<!x " * 50_000):
+        started = time.perf_counter()
+        assert [b.text for b in page_text.read_blocks("<p>Text before.</p><div " + end)] == ["Text before."]
+        assert time.perf_counter() - started < 5
+    assert [b.text for b in page_text.read_blocks("""<p title="it"s" data-x='a>b'>1 < 2 > 0</p>""")] == ["1 < 2 > 0"]
+    assert page_text.extract_main_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
 # learned and ruled quality
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 1 << 14
+ID_CELLS = 1 << 22  #: hash bits that rule out most ids
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -58,15 +59,35 @@ def hashed_ngrams(text: Column) -> Column:
     return F.concat(plain, pairs)
 
 
+def possibly_in(ids: DataFrame) -> Column:
+    """False for most ``doc_id`` that ``ids`` lacks, true for all that it has, from one hash bit each.
+
+    The bits take half a megabyte whatever the number of ids.
+    """
+    cell = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_CELLS))
+    bits = [0] * (ID_CELLS // 64)
+    found = ids.select((cell / 64).cast("int").alias("word"), (cell % 64).cast("int").alias("bit"))
+    for row in found.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).collect():
+        bits[row["word"]] = row["bits"]
+    known = F.split(F.lit(",".join(map(str, bits))), ",").cast("array<long>")
+    return F.coalesce(F.getbit(F.get(known, (cell / 64).cast("int")), (cell % 64).cast("int")) == 1, F.lit(False))
+
+
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Per bucket, the log of its share in trusted documents over its share in all of them.
 
     ``trusted`` lists ``doc_id`` of the reference set, of any size. All documents
-    are counted; every task first sums its own buckets. Counts are smoothed
-    towards the corpus, so an unseen bucket weighs little.
+    are counted; every task first sums its own buckets. Only rows that may be
+    trusted meet the list, as two bytes per n-gram and by the same kind of join
+    at every size. Counts are smoothed towards the corpus, so an unseen bucket
+    weighs little.
     """
-    flagged = docs.select("doc_id", "text").join(trusted.select("doc_id").distinct().withColumn("_good", F.lit(1)), "doc_id", "left")
-    counts = (flagged.select(F.explode(hashed_ngrams(F.coalesce("text", F.lit("")))).alias("bucket"), "_good").groupBy("bucket")
+    listed = trusted.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct()
+    grams = docs.select(F.col("doc_id").cast("long"), hashed_ngrams(F.coalesce("text", F.lit(""))).cast("array<short>").alias("grams"), possibly_in(listed).alias("_maybe"))
+    others = grams.where("not _maybe").select("grams", F.lit(None).cast("int").alias("_good"))
+    near = grams.where("_maybe").join(listed.withColumn("_good", F.lit(1)).hint("merge"), "doc_id", "left").select("grams", "_good")
+    # the outer form, as the plain one has Spark work out the n-grams once more to test for empty lists
+    counts = (others.unionByName(near).select(F.explode_outer("grams").alias("bucket"), "_good").where("bucket is not null").groupBy("bucket")
               .agg(F.count("*").alias("every"), F.count("_good").alias("good")).collect())
     every, good = sum(r["every"] for r in counts), sum(r["good"] for r in counts)
     out = [0.0] * BUCKETS

@@ -15,25 +15,24 @@ from pyspark.sql import functions as F
 from panelspark.plans.inputs import CLEAN_BARS_CTE, MASTER_CTE, _int_date_sql, _norm_code_sql, _num_sql, raw, with_ctes
 from panelspark.session import work_dir
 from panelspark.sources import ingest
-from panelspark.sources.store import PartitionedTable
+from panelspark.sources.partitions import read_partitions, write_partitions
 
 BAR_KEYS = ["sec_code", "trade_date"]
 
 
-def ingest_bars_to(spark: SparkSession, data_dir: str, table_root: str) -> PartitionedTable:
+def ingest_bars_to(spark: SparkSession, data_dir: str, table_root: str) -> DataFrame:
     """Clean landed daily bars into a bar table partitioned by year, with
     bad rows written to ``<table_root>/quarantine`` with their reason."""
     clean, quarantine = ingest.clean_bars(raw(spark, data_dir, "daily_bars"))
     quarantine.write.mode("errorifexists").parquet(os.path.join(table_root, "quarantine"))
-    table = PartitionedTable(spark, os.path.join(table_root, "bars"), "year", BAR_KEYS)
-    table.overwrite(clean.withColumn("year", F.year("trade_date")))
-    return table
+    clean, path = clean.withColumn("year", F.year("trade_date")), os.path.join(table_root, "bars")
+    write_partitions(clean, path, "year", BAR_KEYS)
+    return read_partitions(spark, path, clean.schema)
 
 
 def bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean daily bars: one valid row per security and trading day."""
-    table = ingest_bars_to(spark, data_dir, work_dir(spark, "bars_ingest"))
-    return table.read().drop("year")
+    return ingest_bars_to(spark, data_dir, work_dir(spark, "bars_ingest")).drop("year")
 
 
 def adjust_factors_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,45 +11,43 @@ from pyspark.sql import functions as F
 from panelspark.plans.inputs import master, raw
 from panelspark.session import work_dir
 from panelspark.sources import ingest
-from panelspark.sources.store import PartitionedTable, read_csv, write_csv
+from panelspark.sources.csv_files import read_csv, write_csv
+from panelspark.sources.partitions import insert_new, read_partitions, rewrite_without, upsert, write_partitions
 from panelspark.streaming.quotes import drop_redeliveries, parse_quotes
 
 BAR_KEYS = ["sec_code", "trade_date"]
 
 
-def land_bars(spark: SparkSession, landed: DataFrame, table_root: str) -> PartitionedTable:
-    """Clean landed bar rows and store them as a year-partitioned table."""
-    table = PartitionedTable(spark, table_root, "year", BAR_KEYS)
-    table.overwrite(ingest.bars(landed).withColumn("year", F.year("trade_date")))
-    return table
+def _by_year(landed: DataFrame) -> DataFrame:
+    return ingest.bars(landed).withColumn("year", F.year("trade_date"))
 
 
-def upsert_bars(spark: SparkSession, table_root: str, landed_batch: DataFrame) -> DataFrame:
+def land_bars(spark: SparkSession, landed: DataFrame, path: str) -> None:
+    """Clean landed bar rows and store them partitioned by year."""
+    write_partitions(_by_year(landed), path, "year", BAR_KEYS)
+
+
+def upsert_bars(spark: SparkSession, path: str, landed_batch: DataFrame) -> DataFrame:
     """Merge a batch of landed bars into the stored table: incoming rows
-    replace stored rows with the same key, only the touched years are
-    rewritten, and the commit is one manifest. Running the same batch again
-    gives the same table."""
-    table = PartitionedTable(spark, table_root, "year", BAR_KEYS)
-    table.upsert(ingest.bars(landed_batch).withColumn("year", F.year("trade_date")))
-    return table.read().drop("year")
+    replace stored rows with the same key and only the touched years are
+    rewritten. Running the same batch again gives the same table."""
+    return upsert(spark, path, _by_year(landed_batch), "year", BAR_KEYS).drop("year")
 
 
-def insert_new_bars(spark: SparkSession, table_root: str, landed_batch: DataFrame) -> DataFrame:
+def insert_new_bars(spark: SparkSession, path: str, landed_batch: DataFrame) -> DataFrame:
     """Append only batch bars whose key is not stored yet; stored rows are
     never changed, so a rerun adds nothing."""
-    table = PartitionedTable(spark, table_root, "year", BAR_KEYS)
-    table.insert_new(ingest.bars(landed_batch).withColumn("year", F.year("trade_date")))
-    return table.read().drop("year")
+    return insert_new(spark, path, _by_year(landed_batch), "year", BAR_KEYS).drop("year")
 
 
 def compact_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite landed bars as one deduplicated file set per year, sorted by
-    code then date, committed in one step."""
-    clean = ingest.bars(raw(spark, data_dir, "daily_bars")).withColumn("year", F.year("trade_date"))
-    table = PartitionedTable(spark, os.path.join(work_dir(spark, "compact"), "bars"), "year", BAR_KEYS)
-    table.overwrite(clean.drop("landed_at"), sort_by=BAR_KEYS)
-    return table.read().select(
-        F.col("year").cast("int").alias("year"), "sec_code", "trade_date",
+    code then date; the job's commit makes all years visible at once."""
+    clean = _by_year(raw(spark, data_dir, "daily_bars"))
+    path = os.path.join(work_dir(spark, "compact"), "bars")
+    write_partitions(clean.drop("landed_at"), path, "year", BAR_KEYS)
+    return read_partitions(spark, path, clean.drop("landed_at").schema).select(
+        "year", "sec_code", "trade_date",
         "open", "high", "low", "close", "volume", "amount", "turnover_rate",
     )
 
@@ -61,11 +59,12 @@ def retention_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = drop_redeliveries(parsed.where("reason is null")).unionByName(parsed.where("reason is not null")).select(
         "msg_offset", "quote_time", F.to_date("quote_time").alias("day")
     )
-    table = PartitionedTable(spark, os.path.join(work_dir(spark, "retention"), "quotes"), "day", ["msg_offset"])
-    table.overwrite(quotes)
-    cut = F.to_timestamp_ntz(F.lit(quotes.agg(F.max("day")).first()[0]).cast("string"))
-    table.delete_where(F.col("quote_time") < cut)
-    return table.read().select("msg_offset", "quote_time")
+    root = work_dir(spark, "retention")
+    write_partitions(quotes, os.path.join(root, "quotes"), "day", ["msg_offset"])
+    stored = read_partitions(spark, os.path.join(root, "quotes"), quotes.schema)
+    last = stored.agg(F.max("day")).first()[0]
+    # whole days, so the days that go are not even read
+    return rewrite_without(stored, F.col("day") < F.lit(last), os.path.join(root, "kept"), "day", ["msg_offset"]).select("msg_offset", "quote_time")
 
 
 def schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:

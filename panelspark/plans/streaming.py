@@ -27,23 +27,16 @@ def quotes_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return qs.read_quote_table(spark, root, "stock").unionByName(qs.read_quote_table(spark, root, "index"))
 
 
-def _minute_table(spark: SparkSession, data_dir: str):
-    root = _ingest(spark, data_dir)
-    return qs.run_minute_bars(
-        spark, root, os.path.join(root, "minute_bars"), os.path.join(root, "_checkpoints", "minute_bars")
-    )
-
-
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-minute bars of stock quotes, revised until each minute closes."""
-    return _minute_table(spark, data_dir).read().drop("day")
+    """One-minute bars of stock quotes, revised as more quotes of a minute arrive."""
+    root = _ingest(spark, data_dir)
+    return qs.run_minute_bars(spark, root, os.path.join(root, "minutes"), os.path.join(root, "_checkpoints", "minutes"))
 
 
 def stream_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stocks that moved 3% or more within a five-minute window."""
     root = _ingest(spark, data_dir)
-    table = qs.run_window_moves(spark, root, os.path.join(root, "moves"), os.path.join(root, "_checkpoints", "moves"))
-    return qs.surges(table.read())
+    return qs.surges(qs.run_window_moves(spark, root, os.path.join(root, "moves"), os.path.join(root, "_checkpoints", "moves")))
 
 
 def previous_closes(bars: DataFrame, days: DataFrame) -> DataFrame:
@@ -60,9 +53,8 @@ def previous_closes(bars: DataFrame, days: DataFrame) -> DataFrame:
 
 def stream_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, securities among the five best or worst at any minute."""
-    minute = _minute_table(spark, data_dir).read()
-    days = minute.select(F.to_date("minute").alias("trade_date")).distinct()
-    return qs.movers(minute, previous_closes(clean_bars(spark, data_dir), days))
+    root, bars = _ingest(spark, data_dir), clean_bars(spark, data_dir)
+    return qs.run_movers(spark, root, os.path.join(root, "movers"), os.path.join(root, "_checkpoints", "movers"), lambda days: previous_closes(bars, days))
 
 
 def volume_vs_prior(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,24 +4,23 @@ The same column logic serves batch and streaming DataFrames. Streaming jobs
 read the feed with a file source, write each micro-batch through
 ``foreachBatch`` into folders named by batch id (a retried batch replaces
 its own output, so a restart from the checkpoint neither loses nor repeats
-rows) and keep keyed results current with partition-wise upserts.
-
-Event times arrive as naive local (UTC+8) wall-clock times. Watermarks need
-a zoned timestamp, so a cast copy (``event_ts``) drives watermarks and
-windows, and window bounds are cast back to naive time; both casts use the
-session zone, so the round trip is exact in any zone.
+rows) and keep results current by replacing the days that a batch touches.
 """
 
 from __future__ import annotations
 
+import datetime
 import os
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.symbols import normalize_code
 from panelspark.operators.asof import asof_join
-from panelspark.sources.store import PartitionedTable
+from panelspark.sources.partitions import read_partitions, write_partitions
 from panelspark.sources.tables import raw_schema
 
 PAYLOAD_SCHEMA = (
@@ -31,6 +30,13 @@ LOCAL_OFFSET_MS = 8 * 3600 * 1000
 QUOTE_COLUMNS = [
     "msg_offset", "kind", "sec_code", "quote_time", "price", "volume", "bid1", "ask1", "published_at",
 ]
+QUOTE_SCHEMA = (
+    "msg_offset bigint, kind string, sec_code string, quote_time timestamp_ntz, price double, "
+    "volume double, bid1 double, ask1 double, published_at timestamp_ntz"
+)
+_QUOTE = "struct<quote_time: timestamp_ntz, msg_offset: bigint, price: double>"
+SPAN_SCHEMA = f"sec_code string, start timestamp_ntz, first {_QUOTE}, last {_QUOTE}, high double, low double, quotes bigint, last_volume double"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _local_time(t: Column) -> Column:
@@ -231,132 +237,191 @@ def quote_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parqu
     return reader.parquet(source_dir)
 
 
+def _rocksdb(spark: SparkSession) -> None:
+    """Keep the state of streams started from here on in RocksDB, outside the executors' heap."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
+def first_deliveries(quotes: DataFrame) -> DataFrame:
+    """Of a stream of parsed quotes, those whose payload did not come before.
+
+    Equal payloads agree in security and time, so each security and hour keeps
+    the hashes of its own payloads as state: 8 bytes a quote, of which a batch
+    only reads the hours that it brings quotes of. Of equal payloads in one
+    batch the earliest offset stays.
+    """
+    names = [*QUOTE_COLUMNS]
+    hour = F.date_trunc("hour", "quote_time").cast("string")
+    keyed = quotes.select(*names, F.xxhash64("payload").alias("_hash"), F.coalesce(hour, F.lit("")).alias("_hour"), F.coalesce("sec_code", F.lit("")).alias("_code"))
+
+    def unseen(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches)).sort_values("msg_offset").drop_duplicates("_hash")
+        known = np.frombuffer(state.get[0], np.int64) if state.exists else np.zeros(0, np.int64)
+        rows = rows[~np.isin(rows["_hash"].to_numpy(), known)]
+        state.update((np.r_[known, rows["_hash"].to_numpy()].tobytes(),))
+        yield rows[names]
+
+    schema = quotes.select(*names).schema
+    return keyed.groupBy("_code", "_hour").applyInPandasWithState(unseen, schema, "hashes binary", "append", "NoTimeout")
+
+
 def run_quote_ingest(
     spark: SparkSession, source_dir: str, out_root: str, checkpoint: str, file_glob: str = "*.parquet", max_files_per_trigger=None
 ) -> None:
-    """Parse the feed stream, quarantine bad messages and append valid,
-    de-duplicated quotes to one table per kind, until the source is drained.
+    """Parse the feed stream, quarantine bad messages and append valid quotes,
+    each once, to one table per kind, until the source is drained.
 
-    Each micro-batch keeps the earliest offset per payload and drops
-    payloads already stored by earlier batches (a redelivery in a later
-    batch). Output folders are named by batch id and overwritten on retry.
+    Which payloads came before is keyed state, so a batch costs no more as the
+    tables grow. Output folders are named by batch id and overwritten on retry.
     """
+    _rocksdb(spark)
     parsed = parse_quotes(quote_stream(spark, source_dir, file_glob, max_files_per_trigger))
+    bad = parsed.where("reason is not null")
+    every = first_deliveries(parsed.where("reason is null")).unionByName(bad, allowMissingColumns=True)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        bad = batch.where(F.col("reason").isNotNull())
-        bad.write.mode("overwrite").parquet(os.path.join(out_root, "quarantine", f"batch_id={batch_id}"))
-        good = drop_redeliveries(batch.where(F.col("reason").isNull()))
-        seen_root = os.path.join(out_root, "seen")
-        earlier = [
-            os.path.join(seen_root, n) for n in _list(spark, seen_root)
-            if n.startswith("batch_id=") and int(n.split("=")[1]) < batch_id
-        ]
-        if earlier:
-            seen = spark.read.schema("payload_hash string").parquet(*earlier)
-            good = good.withColumn("payload_hash", F.sha2("payload", 256)).join(seen, "payload_hash", "left_anti").drop("payload_hash")
-        good = good.persist()
-        good.select(F.sha2("payload", 256).alias("payload_hash")).write.mode("overwrite").parquet(
-            os.path.join(seen_root, f"batch_id={batch_id}")
-        )
+        batch.where("reason is not null").write.mode("overwrite").parquet(os.path.join(out_root, "quarantine", f"batch_id={batch_id}"))
         for kind in ("stock", "index"):
-            good.where(F.col("kind") == kind).select(*QUOTE_COLUMNS).write.mode("overwrite").parquet(
+            batch.where((F.col("kind") == kind) & F.col("reason").isNull()).select(*QUOTE_COLUMNS).write.mode("overwrite").parquet(
                 os.path.join(out_root, f"quotes_{kind}", f"batch_id={batch_id}")
             )
-        good.unpersist()
         batch.unpersist()
 
-    q = (
-        parsed.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    _drain(every, sink, checkpoint)
+
+
+def _drain(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Run a stream through ``sink`` until its source has no more data."""
+    stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def read_quote_table(spark: SparkSession, out_root: str, kind: str) -> DataFrame:
     """All committed batches of one kind's quote table."""
-    schema = (
-        "msg_offset bigint, kind string, sec_code string, quote_time timestamp_ntz, price double, "
-        "volume double, bid1 double, ask1 double, published_at timestamp_ntz"
+    return spark.read.schema(QUOTE_SCHEMA).parquet(os.path.join(out_root, f"quotes_{kind}")).select(*QUOTE_COLUMNS)
+
+
+# Spans: the quotes of a security within a few minutes, summed up so that two
+# summaries of the same span can be joined into one.
+
+def summarise_spans(quotes: DataFrame, minutes: int) -> DataFrame:
+    """First, last, highest and lowest price and quote count per stock and tumbling span."""
+    start = F.window(F.col("quote_time").cast("timestamp"), f"{minutes} minutes")["start"].cast("timestamp_ntz")
+    quote = F.struct("quote_time", "msg_offset", "price")
+    return quotes.where(F.col("kind") == "stock").groupBy("sec_code", start.alias("start")).agg(
+        F.min(quote).alias("first"), F.max(quote).alias("last"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.count("*").alias("quotes"), F.max("volume").alias("last_volume"),
+    ).withColumn("day", F.to_date("start"))
+
+
+def join_summaries(spans: DataFrame) -> DataFrame:
+    """One row per stock and span from summaries of parts of its quotes."""
+    return spans.groupBy("sec_code", "start").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.sum("quotes").alias("quotes"), F.max("last_volume").alias("last_volume"), F.max("batch_id").alias("revised"), F.first("day").alias("day"),
     )
-    return spark.read.schema(schema).parquet(os.path.join(out_root, f"quotes_{kind}")).select(*QUOTE_COLUMNS)
 
 
-def run_minute_bars(spark: SparkSession, quotes_root: str, table_root: str, checkpoint: str) -> PartitionedTable:
-    """Stream stock quotes into one-minute bars, revised until each minute
-    closes; every micro-batch upserts the revised bars (only the touched
-    days are rewritten). A quote counts however late it arrives, so the state
-    holds every minute of the feed.
+class SpanTable:
+    """Spans of a quote stream, kept current in a table partitioned by day.
+
+    Every batch stores the summary of its own quotes, then replaces the days
+    that it touches by what all summaries of these days add up to. So a quote
+    counts however late it arrives, no state grows with the feed, and a batch
+    that is tried again gives the same table.
     """
-    schema = (
-        "msg_offset bigint, kind string, sec_code string, quote_time timestamp_ntz, price double, "
-        "volume double, bid1 double, ask1 double, published_at timestamp_ntz, batch_id int"
-    )
-    stream = spark.readStream.schema(schema).parquet(os.path.join(quotes_root, "quotes_stock"))
-    ev = stream.withColumn("event_ts", F.col("quote_time").cast("timestamp"))
-    agg = ev.groupBy("sec_code", F.window("event_ts", "1 minute").alias("w")).agg(
-        F.min_by("price", _time_order()).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", _time_order()).alias("close"),
-        F.count(F.lit(1)).alias("quotes"),
-        F.max("volume").alias("last_volume"),
-    )
-    bars = agg.select(
-        "sec_code", F.col("w.start").cast("timestamp_ntz").alias("minute"),
-        "open", "high", "low", "close", "quotes", "last_volume",
-    )
-    table = PartitionedTable(spark, table_root, "day", ["sec_code", "minute"])
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", F.to_date("minute"))
-        if rows.isEmpty():
-            return
-        table.upsert(rows)
-
-    q = bars.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    return table
-
-
-def run_window_moves(spark: SparkSession, quotes_root: str, table_root: str, checkpoint: str, minutes: int = 5) -> PartitionedTable:
-    """Stream stock quotes into tumbling-window first/last moves; each
-    micro-batch upserts the windows it revised, however late a quote is."""
-    schema = (
-        "msg_offset bigint, kind string, sec_code string, quote_time timestamp_ntz, price double, "
-        "volume double, bid1 double, ask1 double, published_at timestamp_ntz, batch_id int"
-    )
-    stream = spark.readStream.schema(schema).parquet(os.path.join(quotes_root, "quotes_stock"))
-    ev = stream.withColumn("event_ts", F.col("quote_time").cast("timestamp"))
-    agg = ev.groupBy("sec_code", F.window("event_ts", f"{minutes} minutes").alias("w")).agg(
-        F.min_by("price", _time_order()).alias("first"),
-        F.max_by("price", _time_order()).alias("last"),
-        F.count(F.lit(1)).alias("quotes"),
-    )
-    moves = agg.select(
-        "sec_code", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        "first", "last", "quotes", (F.col("last") / F.col("first") - 1).alias("move"),
-    )
-    table = PartitionedTable(spark, table_root, "day", ["sec_code", "window_start"])
+    def __init__(self, spark: SparkSession, root: str, minutes: int):
+        self.spark, self.root, self.minutes = spark, root, minutes
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", F.to_date("window_start"))
-        if rows.isEmpty():
-            return
-        table.upsert(rows)
-
-    q = moves.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    return table
-
-
-def _list(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
+    def _read(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(os.path.join(self.root, name))
+
+    def read(self) -> DataFrame:
+        return self._read("spans", SPAN_SCHEMA + ", revised int, day date")
+
+    def merge(self, quotes: DataFrame, batch_id: int) -> list[datetime.date]:
+        """Take in one batch of quotes; returns the days that it touches."""
+        summary = os.path.join(self.root, "summaries", f"batch_id={batch_id}")
+        summarise_spans(quotes, self.minutes).write.mode("overwrite").partitionBy("day").parquet(summary)
+        parts = self._read("summaries", SPAN_SCHEMA + ", batch_id int, day date").where(F.col("batch_id") <= batch_id)
+        days = [r["day"] for r in parts.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+        if days:
+            write_partitions(join_summaries(parts.where(F.col("day").isin(days))), os.path.join(self.root, "spans"), "day", ["sec_code", "start"])
+        return days
+
+    def follow(self, quotes_root: str, checkpoint: str, refreshed: Callable[[list[datetime.date], int], None] | None = None) -> None:
+        """Merge all new stock quotes; ``refreshed`` is called after each batch with the days it touched."""
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            days = self.merge(batch, batch_id)
+            if refreshed and days:
+                refreshed(days, batch_id)
+
+        _drain(self.spark.readStream.schema(QUOTE_SCHEMA + ", batch_id int").parquet(os.path.join(quotes_root, "quotes_stock")), sink, checkpoint)
+
+
+def as_minute_bars(spans: DataFrame) -> DataFrame:
+    return spans.select("sec_code", F.col("start").alias("minute"), F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"), "quotes", "last_volume")
+
+
+def run_minute_bars(spark: SparkSession, quotes_root: str, table_root: str, checkpoint: str) -> DataFrame:
+    """Stream stock quotes into a table of one-minute bars, in which a bar is
+    replaced whenever more quotes of its minute arrive; returns the table."""
+    table = SpanTable(spark, table_root, 1)
+    table.follow(quotes_root, checkpoint)
+    return as_minute_bars(table.read())
+
+
+def as_moves(spans: DataFrame) -> DataFrame:
+    first, last = F.col("first.price"), F.col("last.price")
+    return spans.select("sec_code", F.col("start").alias("window_start"), first.alias("first"), last.alias("last"), "quotes", (last / first - 1).alias("move"))
+
+
+def run_window_moves(spark: SparkSession, quotes_root: str, table_root: str, checkpoint: str, minutes: int = 5) -> DataFrame:
+    """Append each tumbling window's move once the feed has passed its end.
+
+    A finished window that a late quote changes is appended again, and readers
+    take the last version. Returns these, with the windows that are still open
+    when the source is drained.
+    """
+    table, finished = SpanTable(spark, table_root, minutes), os.path.join(table_root, "finished")
+    length = F.expr(f"interval {minutes} minutes")
+
+    def clock(upto: int):
+        """The latest quote time that the batches up to ``upto`` brought."""
+        parts = table._read("summaries", SPAN_SCHEMA + ", batch_id int, day date").where(F.col("batch_id") <= upto)
+        last_day = parts.agg(F.max("day")).first()[0]  # reads folder names only
+        return F.lit(parts.where(F.col("day") == F.lit(last_day)).agg(F.max("last.quote_time")).first()[0]).cast("timestamp_ntz")
+
+    def append(days: list[datetime.date], batch_id: int) -> None:
+        before, now = clock(batch_id - 1), clock(batch_id)
+        end = F.col("start") + length
+        newly = F.coalesce(end > before, F.lit(True)) & (end <= now)
+        changed = (F.col("revised") == batch_id) & (end <= now)
+        table.read().where(newly | changed).drop("day", "revised").write.mode("overwrite").parquet(os.path.join(finished, f"batch_id={batch_id}"))
+
+    table.follow(quotes_root, checkpoint, append)
+    versions = spark.read.schema(SPAN_SCHEMA + ", batch_id int").parquet(finished)
+    values = [c for c in versions.columns if c not in ("sec_code", "start")]
+    latest = versions.groupBy("sec_code", "start").agg(F.max_by(F.struct(*values), "batch_id").alias("v")).select("sec_code", "start", "v.*")
+    still_open = table.read().where(F.col("start") + length > clock(2**31 - 1))
+    return as_moves(latest).unionByName(as_moves(still_open))
+
+
+def run_movers(spark: SparkSession, quotes_root: str, table_root: str, checkpoint: str, previous_closes: Callable[[DataFrame], DataFrame], top: int = 5) -> DataFrame:
+    """Keep each day's pools of top gainers and losers current with the quotes.
+
+    After each batch, the pools of the days it touched are replaced by those
+    of all quotes so far; a stopped run resumes with the same pools.
+    ``previous_closes`` gives ``sec_code, trade_date, prev_close`` for a table
+    of trading days. Returns ``trade_date, pool, sec_code``.
+    """
+    table, pools = SpanTable(spark, table_root, 1), os.path.join(table_root, "pools")
+
+    def merge(days: list[datetime.date], batch_id: int) -> None:
+        bars = as_minute_bars(table.read().where(F.col("day").isin(days)))
+        closes = previous_closes(spark.createDataFrame([(d,) for d in days], "trade_date date"))
+        write_partitions(movers(bars, closes, top), pools, "trade_date", ["pool", "sec_code"])
+
+    table.follow(quotes_root, checkpoint, merge)
+    return read_partitions(spark, pools, "trade_date date, pool string, sec_code string")

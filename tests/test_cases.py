@@ -21,7 +21,8 @@ from panelspark.operators import stats
 from panelspark.operators.adjust import adjust_backward
 from panelspark.operators.asof import asof_join
 from panelspark.sources import ingest
-from panelspark.sources.store import PartitionedTable, read_csv, write_csv
+from panelspark.sources.csv_files import read_csv, write_csv
+from panelspark.sources.partitions import insert_new, read_partitions, rewrite_without, upsert, write_partitions
 
 D0 = dt.date(2024, 1, 1)
 
@@ -224,43 +225,40 @@ def test_positions_never_go_below_zero(spark):
     assert math.isclose(cash[3], 1e6 - 2200 * 1.001 + 200 * 13.0 * 0.999)
 
 
-def test_upsert_is_idempotent_and_survives_a_stopped_write(spark):
-    root = tempfile.mkdtemp(prefix="table-")
-    keys = ["sec_code", "trade_date"]
-    stored = spark.createDataFrame([("A", day(0), 1.0, 2024), ("A", day(400), 2.0, 2025)], "sec_code string, trade_date date, v double, year int")
-    batch = spark.createDataFrame([("A", day(400), 3.0, 2025), ("B", day(401), 4.0, 2025)], "sec_code string, trade_date date, v double, year int")
-    t = PartitionedTable(spark, os.path.join(root, "t"), "year", keys)
-    t.overwrite(stored)
-    before = t.manifest()["partitions"]["2024"]
-    t.upsert(batch)
-    once = sorted(tuple(r) for r in t.read().collect())
-    t.upsert(batch)
-    assert sorted(tuple(r) for r in t.read().collect()) == once
-    assert once == [("A", day(0), 1.0, 2024), ("A", day(400), 3.0, 2025), ("B", day(401), 4.0, 2025)]
-    assert t.manifest()["partitions"]["2024"] == before
-    # A write that stopped before its commit leaves a folder no manifest names.
-    t._write_partitions(batch.withColumn("v", F.lit(99.0)), keys)
-    assert sorted(tuple(r) for r in t.read().collect()) == once
+def rows_of(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_upsert_is_idempotent_and_rewrites_touched_partitions_only(spark):
+    path, keys = os.path.join(tempfile.mkdtemp(prefix="table-"), "t"), ["sec_code", "trade_date"]
+    schema = "sec_code string, trade_date date, v double, year int"
+    write_partitions(spark.createDataFrame([("A", day(0), 1.0, 2024), ("A", day(400), 2.0, 2025), ("A", None, 5.0, None)], schema), path, "year", keys)
+    before = sorted(os.listdir(os.path.join(path, "year=2024")))
+    batch = spark.createDataFrame([("A", day(400), 3.0, 2025), ("B", day(401), 4.0, 2025), ("B", None, 6.0, None)], schema)
+    want = sorted([("A", day(0), 1.0, 2024), ("A", day(400), 3.0, 2025), ("A", None, 5.0, None), ("B", day(401), 4.0, 2025), ("B", None, 6.0, None)], key=str)
+    assert rows_of(upsert(spark, path, batch.where("year is not null"), "year", keys)) == [r for r in want if r[:2] != ("B", None)]
+    assert rows_of(upsert(spark, path, batch.where("year = 2025"), "year", keys)) == [r for r in want if r[:2] != ("B", None)]
+    assert sorted(os.listdir(os.path.join(path, "year=2024"))) == before
+    assert rows_of(upsert(spark, path, batch, "year", keys)) == want
+    assert upsert(spark, path, batch.limit(0), "year", keys).count() == 5
 
 
 def test_insert_new_keeps_stored_rows(spark):
-    root = tempfile.mkdtemp(prefix="table-")
-    t = PartitionedTable(spark, os.path.join(root, "t"), "year", ["k"])
-    t.overwrite(spark.createDataFrame([("a", 1.0, 2024)], "k string, v double, year int"))
-    batch = spark.createDataFrame([("a", 9.0, 2024), ("b", 2.0, 2024)], "k string, v double, year int")
-    t.insert_new(batch)
-    t.insert_new(batch)
-    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 1.0, 2024), ("b", 2.0, 2024)]
+    path = os.path.join(tempfile.mkdtemp(prefix="table-"), "t")
+    write_partitions(spark.createDataFrame([("a", 1.0, 2024)], "k string, v double, year int"), path, "year", ["k"])
+    batch = spark.createDataFrame([("a", 9.0, 2024), ("b", 2.0, 2024), ("c", 3.0, 2025)], "k string, v double, year int")
+    for _ in range(2):
+        assert rows_of(insert_new(spark, path, batch, "year", ["k"])) == [("a", 1.0, 2024), ("b", 2.0, 2024), ("c", 3.0, 2025)]
 
 
 def test_delete_keeps_unknown_and_drops_empty_partitions(spark):
     root = tempfile.mkdtemp(prefix="table-")
-    t = PartitionedTable(spark, os.path.join(root, "t"), "day", ["k"])
-    t.overwrite(spark.createDataFrame([(1, 1.0, "d1"), (2, None, "d1"), (3, 5.0, "d2")], "k int, x double, day string"))
-    t.delete_where(F.col("x") < 3)
-    assert sorted(r.k for r in t.read().collect()) == [2, 3]
-    t.delete_where(F.col("x") > 3)
-    assert set(t.manifest()["partitions"]) == {"d1"}
+    rows = spark.createDataFrame([(1, 1.0, "d1"), (2, None, "d1"), (3, 5.0, "d2")], "k int, x double, day string")
+    write_partitions(rows, f"{root}/t", "day", ["k"])
+    stored = read_partitions(spark, f"{root}/t", rows.schema)
+    assert [r[0] for r in rows_of(rewrite_without(stored, F.col("x") < 3, f"{root}/fewer", "day", ["k"]))] == [2, 3]
+    assert [r[0] for r in rows_of(rewrite_without(stored, F.col("x") > 3, f"{root}/other", "day", ["k"]))] == [1, 2]
+    assert [n for n in os.listdir(f"{root}/other") if n.startswith("day=")] == ["day=d1"]
 
 
 def test_csv_round_trip(spark):

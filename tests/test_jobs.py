@@ -107,8 +107,8 @@ def test_sar_and_supertrend_stay_on_their_side(spark, sf001):
     shorts = sar[sar.side == -1]
     assert (longs.sar <= longs.low + 1e-9).mean() > 0.99
     assert (shorts.sar >= shorts.high - 1e-9).mean() > 0.99
-    st = indicators.supertrend(spark, sf001).join(bars, ["sec_code", "trade_date"]).where("direction <> 0").toPandas()
-    assert ((st.direction == 1) == (st.supertrend == st.lower)).all()
+    st = indicators.supertrend(spark, sf001).join(bars, ["sec_code", "trade_date"]).where("direction is not null").toPandas()
+    assert (st.direction * st.close >= st.direction * st.supertrend - 1e-9).all() and set(st.direction) == {1, -1}
 
 
 def test_pooled_model_beats_mean_on_held_out_rows(spark, sf001):
@@ -165,6 +165,41 @@ def test_surges_stream_equals_batch(spark, sf001):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def late_feed(spark, folder):
+    """A made-up feed in three drops: quotes of old minutes, a redelivery and a changed window come late."""
+    def message(offset, code, clock, price, again=0):
+        payload = f'{{"entity_type":"stock","code":"{code}","p":{price},"v":{offset - again},"t":"20250106 {clock}"}}'
+        return offset, "quotes.stock", code, payload, dt.datetime(2025, 1, 6, 10)
+
+    drops = [
+        [message(1, "600000.SH", "09:30:05", 10.0), message(2, "600001.SH", "09:31:00", 5.0), message(3, "600000.SH", "09:33:00", 10.1)],
+        [message(4, "600000.SH", "09:36:00", 11.0), message(5, "600000.SH", "09:30:05", 10.0, again=4), message(6, "600001.SH", "09:34:59", 5.5)],
+        [message(7, "600000.SH", "09:34:00", 9.0), message(8, "600001.SH", "09:41:00", 4.0), message(9, "600001.SH", "09:42:00", 4.4)],
+    ]
+    for k, rows in enumerate(drops):
+        spark.createDataFrame(rows, "msg_offset long, topic string, msg_key string, payload string, published_at timestamp_ntz").coalesce(1).write.parquet(f"{folder}/drop{k}")
+        yield f"{folder}/drop*"
+
+
+def test_late_quotes_revise_bars_windows_and_pools(spark):
+    root = tempfile.mkdtemp(prefix="late-")
+    closes = spark.createDataFrame([("600000.SH", dt.date(2025, 1, 6), 10.0), ("600001.SH", dt.date(2025, 1, 6), 5.0)], "sec_code string, trade_date date, prev_close double")
+    previous = lambda days: closes.join(days, "trade_date")
+    for k, feed in enumerate(late_feed(spark, root)):
+        qs.run_quote_ingest(spark, feed, f"{root}/quotes", f"{root}/c0")
+        bars = qs.run_minute_bars(spark, f"{root}/quotes", f"{root}/bars", f"{root}/c1")
+        moves = qs.run_window_moves(spark, f"{root}/quotes", f"{root}/moves", f"{root}/c2")
+        pools = qs.run_movers(spark, f"{root}/quotes", f"{root}/pools", f"{root}/c3", previous, top=1)
+        stored = qs.read_quote_table(spark, f"{root}/quotes", "stock")
+        assert sorted(r.msg_offset for r in stored.collect()) == [[1, 2, 3], [1, 2, 3, 4, 6], [1, 2, 3, 4, 6, 7, 8, 9]][k]
+        assert sorted(bars.collect()) == sorted(qs.minute_bars(stored).collect())
+        assert sorted(moves.collect()) == sorted(qs.window_moves(stored).collect())
+        assert sorted(pools.select("sec_code", "trade_date", "pool").collect()) == sorted(qs.movers(bars, closes, 1).select("sec_code", "trade_date", "pool").collect())
+    finished = spark.read.parquet(f"{root}/moves/finished").where("sec_code = '600000.SH' and minute(start) = 30").orderBy("batch_id")
+    # appended once the feed had passed its end, and again after a late quote
+    assert [(r.batch_id, r["last"].price) for r in finished.collect()] == [(1, 10.1), (2, 9.0)]
+
+
 def test_system_pools_are_unions_of_their_lists(spark, sf001):
     from panelspark.plans import screens
 

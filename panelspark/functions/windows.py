@@ -80,21 +80,6 @@ def bars_since_extreme(c: Column | str, n: int, spec: WindowSpec, highest: bool
     return _when_full(c, n, spec, (F.array_position(values, target) - 1).cast("int"))
 
 
-def variable_extreme(c: Column | str, length: Column | str, spec: WindowSpec, highest: bool = True) -> Column:
-    """Highest (or lowest) of the last ``length`` values, where the length
-    differs per row. Null when the history is shorter than the length, the
-    length is missing or not positive, or a value in the frame is missing."""
-    frame = spec.rowsBetween(Window.unboundedPreceding, 0)
-    held = F.collect_list(F.struct(_col(c).alias("v"))).over(frame)
-    k = _col(length).cast("int")
-    window = F.slice(held, -k, k)
-    vals = F.transform(window, lambda s: s["v"])
-    pick = F.array_max(vals) if highest else F.array_min(vals)
-    ok = k.isNotNull() & (k > 0) & (F.size(held) >= k)
-    complete = F.forall(window, lambda s: s["v"].isNotNull())
-    return F.when(ok & complete, pick)
-
-
 # ------------------------------------------------------------ conditions
 
 def _truth(cond: Column) -> Column:

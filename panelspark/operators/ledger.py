@@ -13,7 +13,7 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.operators.asof import asof_join
@@ -148,21 +148,39 @@ def positions(fills: DataFrame) -> DataFrame:
     )
 
 
-def cash(pos: DataFrame, costs: float = COSTS) -> DataFrame:
-    """Account cash after each fill, starting from the account's initial
-    cash: openings pay q*p*(1+costs); closing a long receives q*p*(1-costs);
-    closing a short receives 2*q*avg - q*p*(1+costs), q being the quantity
-    actually closed and avg the short cost before the fill."""
+def _cash_flow(costs: float) -> Column:
+    """What a fill adds to its account's cash."""
     q, p, t = F.col("order_amount"), F.col("order_price"), F.col("order_type")
     c = F.col("closed_qty")
-    flow = (
+    return (
         F.when(t.isin("order_long", "order_short"), -q * p * (1 + costs))
         .when(t == "order_close_long", c * p * (1 - costs))
         .when(t == "order_close_short", F.when(c > 0, 2 * c * F.col("avg_short_before") - c * p * (1 + costs)).otherwise(0.0))
         .otherwise(F.lit(0.0))
     )
-    run = Window.partitionBy("account").orderBy("fill_ts", "fill_id").rowsBetween(Window.unboundedPreceding, 0)
-    return pos.select("fill_id", "account", "fill_ts", "initial_cash", (F.col("initial_cash") + F.sum(flow).over(run)).alias("cash"))
+
+
+def daily_cash(pos: DataFrame, costs: float = COSTS) -> DataFrame:
+    """``account, day, initial_cash, before, cash``: an account's cash before and after each day with fills.
+
+    Fills are summed by day first, so the running sum of an account takes one
+    row a day, however many fills it has."""
+    days = pos.groupBy("account", F.to_date("fill_ts").alias("day")).agg(F.sum(_cash_flow(costs)).alias("flow"), F.max("initial_cash").alias("initial_cash"))
+    run = Window.partitionBy("account").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    after = F.col("initial_cash") + F.sum("flow").over(run)
+    return days.select("account", "day", "initial_cash", (after - F.col("flow")).alias("before"), after.alias("cash"))
+
+
+def cash(pos: DataFrame, costs: float = COSTS) -> DataFrame:
+    """Account cash after each fill, starting from the account's initial
+    cash: openings pay q*p*(1+costs); closing a long receives q*p*(1-costs);
+    closing a short receives 2*q*avg - q*p*(1+costs), q being the quantity
+    actually closed and avg the short cost before the fill. Each day of an
+    account is summed apart, from its cash before that day."""
+    fills = pos.select("fill_id", "account", "fill_ts", "initial_cash", F.to_date("fill_ts").alias("day"), _cash_flow(costs).alias("flow"))
+    run = Window.partitionBy("account", "day").orderBy("fill_ts", "fill_id").rowsBetween(Window.unboundedPreceding, 0)
+    return fills.join(daily_cash(pos, costs).select("account", "day", "before"), ["account", "day"]).select(
+        "fill_id", "account", "fill_ts", "initial_cash", (F.col("before") + F.sum("flow").over(run)).alias("cash"))
 
 
 def _grid(firsts: DataFrame, keys: list[str], cal: DataFrame) -> DataFrame:
@@ -175,6 +193,17 @@ def _grid(firsts: DataFrame, keys: list[str], cal: DataFrame) -> DataFrame:
     return start.select(*keys, F.explode(F.sequence("a", F.lit(last_no))).alias("day_no")).join(F.broadcast(cal), "day_no")
 
 
+def latest_closes(closes: DataFrame, cal: DataFrame) -> DataFrame:
+    """``sec_code, day_no, close``: the last close on or before each trading day, from a security's first bar on.
+
+    Each close fills the days up to the next one, so any number of accounts can
+    look it up by security and day."""
+    numbered = closes.join(F.broadcast(cal), "trade_date").select("sec_code", "day_no", "close")
+    upto = F.lead("day_no").over(Window.partitionBy("sec_code").orderBy("day_no")) - 1
+    last_no = cal.agg(F.max("day_no")).scalar()
+    return numbered.withColumn("upto", upto).select("sec_code", F.explode(F.sequence("day_no", F.coalesce("upto", last_no))).alias("day_no"), "close")
+
+
 def daily_positions(pos: DataFrame, closes: DataFrame, cal: DataFrame) -> DataFrame:
     """End-of-day position and the last close on or before each trading day,
     per account and security, from its first fill on."""
@@ -185,31 +214,27 @@ def daily_positions(pos: DataFrame, closes: DataFrame, cal: DataFrame) -> DataFr
         grid, eod, on=["account", "sec_code"], left_time="trade_date", right_time="day",
         payload=["long_qty", "short_qty", "avg_long", "avg_short"], name="p", right_order=["fill_ts", "fill_id"],
     )
-    with_close = asof_join(
-        with_pos, closes, on=["sec_code"], left_time="trade_date", right_time="trade_date",
-        payload=["close"], name="c",
-    )
+    with_close = with_pos.join(latest_closes(closes, cal), ["sec_code", "day_no"], "left")
     return with_close.select(
         "account", "sec_code", "trade_date",
         F.col("p.long_qty").alias("long_qty"), F.col("p.short_qty").alias("short_qty"),
         F.col("p.avg_long").alias("avg_long"), F.col("p.avg_short").alias("avg_short"),
-        F.col("c.close").alias("close"),
+        "close",
     )
 
 
-def equity(daily: DataFrame, cash_rows: DataFrame, cal: DataFrame) -> DataFrame:
-    """Daily cash, position value, equity and profit rate per account.
+def equity(daily: DataFrame, cash_days: DataFrame, cal: DataFrame) -> DataFrame:
+    """Daily cash, position value, equity and profit rate per account, from ``daily_positions`` and ``daily_cash``.
     Long value is q*C; short value q*(2*avg - C)."""
     value = F.coalesce(F.col("long_qty") * F.col("close"), F.lit(0.0)) + F.when(
         F.col("short_qty") > 0, F.col("short_qty") * (2 * F.col("avg_short") - F.col("close"))
     ).otherwise(F.lit(0.0))
     values = daily.groupBy("account", "trade_date").agg(F.sum(value).alias("value"))
-    acc = cash_rows.withColumn("day", F.to_date("fill_ts"))
-    firsts = acc.groupBy("account").agg(F.min("day").alias("first_day"), F.max("initial_cash").alias("initial_cash"))
+    firsts = cash_days.groupBy("account").agg(F.min("day").alias("first_day"), F.max("initial_cash").alias("initial_cash"))
     grid = _grid(firsts.select("account", "first_day"), ["account"], cal)
     with_cash = asof_join(
-        grid, acc, on=["account"], left_time="trade_date", right_time="day",
-        payload=["cash"], name="k", right_order=["fill_ts", "fill_id"],
+        grid, cash_days, on=["account"], left_time="trade_date", right_time="day",
+        payload=["cash"], name="k",
     )
     df = with_cash.join(values, ["account", "trade_date"], "left").join(firsts.select("account", "initial_cash"), "account")
     eq = F.col("k.cash") + F.coalesce("value", F.lit(0.0))

@@ -15,6 +15,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pyspark import cloudpickle
 
@@ -166,51 +167,38 @@ def parabolic_sar(bars: DataFrame, step: float = 0.02, cap: float = 0.2) -> Data
 
 # ---------------------------------------------------------------- supertrend
 
-def _supertrend_kernel(n: int, mult: float):
+def _trailing_stops(middle: np.ndarray, reach: np.ndarray, close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stop that trails the price at ``reach`` from the middle, and its side: 1 below, -1 above.
+
+    On its side the stop never moves away from the price. The bar whose close
+    passes it starts a new stop on the other side.
+    """
+    stop, side = np.full(len(close), np.nan), np.zeros(len(close), "int32")
+    at, now = int(np.isnan(reach).sum()), 1
+    while at < len(close):
+        line = np.maximum.accumulate(now * middle[at:] - reach[at:])
+        held = int(np.argmax(np.r_[now * close[at:] < line, True]))
+        stop[at:at + held], side[at:at + held] = now * line[:held], now
+        at, now = at + held, -now
+    return stop, side
+
+
+def supertrend(bars: DataFrame, n: int = 10, mult: float = 3.0) -> DataFrame:
+    """Bands at the high-low midpoint plus and minus ``mult`` mean true ranges
+    of ``n`` bars, and the trailing stop made of them: under the price while
+    ``direction`` is 1, over it while -1. It starts under the price on bar
+    ``n``; all values are null before."""
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = _sorted(pdf)
-        h = pdf["high"].to_numpy("float64")
-        lo = pdf["low"].to_numpy("float64")
-        c = pdf["close"].to_numpy("float64")
-        prev = np.concatenate([[np.nan], c[:-1]])
-        tr = np.nanmax(np.vstack([h - lo, np.abs(h - prev), np.abs(lo - prev)]), axis=0)
-        tr[0] = np.nan
-        atr = pd.Series(tr).rolling(n, min_periods=n).mean().to_numpy()
-        mid = (h + lo) / 2
-        basic_up = mid + mult * atr
-        basic_dn = mid - mult * atr
-        size = len(pdf)
-        upper = np.zeros(size)
-        lower = np.zeros(size)
-        trend = np.zeros(size, dtype="int32")
-        for i in range(size):
-            if np.isnan(atr[i]):
-                continue
-            if i == 0 or np.isnan(atr[i - 1]):
-                upper[i], lower[i], trend[i] = basic_up[i], basic_dn[i], 1 if c[i] >= mid[i] else -1
-                continue
-            upper[i] = basic_up[i] if basic_up[i] < upper[i - 1] or c[i - 1] > upper[i - 1] else upper[i - 1]
-            lower[i] = basic_dn[i] if basic_dn[i] > lower[i - 1] or c[i - 1] < lower[i - 1] else lower[i - 1]
-            if trend[i - 1] == -1 and c[i] > upper[i - 1]:
-                trend[i] = 1
-            elif trend[i - 1] == 1 and c[i] < lower[i - 1]:
-                trend[i] = -1
-            else:
-                trend[i] = trend[i - 1]
-        line = np.where(trend == 1, lower, np.where(trend == -1, upper, 0.0))
+        high, low, close = (pdf[c].astype("float64") for c in ("high", "low", "close"))
+        span = np.fmax(high, close.shift()) - np.fmin(low, close.shift())
+        reach, middle = (mult * span.rolling(n).mean()).to_numpy(), ((high + low) / 2).to_numpy()
+        stop, side = _trailing_stops(middle, reach, close.to_numpy())
         return pd.DataFrame({
-            "sec_code": pdf["sec_code"], "trade_date": pdf["trade_date"],
-            "upper": upper, "lower": lower, "supertrend": line,
-            "direction": pd.Series(trend, dtype="Int32"),
+            "sec_code": pdf["sec_code"], "trade_date": pdf["trade_date"], "upper": middle + reach, "lower": middle - reach,
+            "supertrend": stop, "direction": pd.Series(side, dtype="Int32").where(side != 0),
         })
-    return kernel
 
-
-def supertrend(bars: DataFrame, n: int = 10, mult: float = 3.0) -> DataFrame:
-    """Bands at (H+L)/2 +- mult*ATR(n) that only ratchet toward price; the
-    trend flips when the close passes the previous opposite band. Bands
-    and direction are 0 during the ATR warm-up."""
-    return bars.select(*KEYS, "high", "low", "close").groupBy("sec_code").applyInPandas(
-        _supertrend_kernel(n, mult),
-        "sec_code string, trade_date date, upper double, lower double, supertrend double, direction int",
-    )
+    found = bars.select(*KEYS, "high", "low", "close").groupBy("sec_code").applyInPandas(
+        kernel, "sec_code string, trade_date date, upper double, lower double, supertrend double, direction int")
+    return found.select(*KEYS, *(F.when(~F.isnan(c), F.col(c)).alias(c) for c in ("upper", "lower", "supertrend")), "direction")

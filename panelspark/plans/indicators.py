@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.operators import indicators as ind
 from panelspark.operators import recurrences as rec
+from panelspark.operators.ranges import turnover_stretches
 from panelspark.plans.inputs import ADJUSTED_BARS_CTE, adjusted_bars, with_ctes
 
 
@@ -80,6 +81,11 @@ def parabolic_sar(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.parabolic_sar(adjusted_bars(spark, data_dir))
 
 
+def turnover_cost_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar, the price range and mean cost over the latest stretch in which the whole float changed hands."""
+    return turnover_stretches(adjusted_bars(spark, data_dir))
+
+
 def supertrend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supertrend bands and direction at 3 ten-bar ATRs."""
     return rec.supertrend(adjusted_bars(spark, data_dir))

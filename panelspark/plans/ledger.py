@@ -38,7 +38,7 @@ def ledger_equity(spark: SparkSession, data_dir: str) -> DataFrame:
     cal = _numbered_calendar(bars.select("trade_date").distinct())
     pos = _positions(spark, data_dir)
     daily = lg.daily_positions(pos, bars.select("sec_code", "trade_date", "close"), cal)
-    return lg.equity(daily, lg.cash(pos), cal)
+    return lg.equity(daily, lg.daily_cash(pos), cal)
 
 
 def ledger_breaches(spark: SparkSession, data_dir: str) -> DataFrame:

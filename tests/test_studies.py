@@ -248,9 +248,7 @@ def test_window_primitives(spark, bars):
         wf.rebase("close", 100.0, "sec_code", "trade_date").alias("rebased"),
         wf.range_overlap("high", "low", 3, w).alias("band"),
         wf.pct_change("close", 2, w).alias("chg2"),
-        F.lit(3).alias("k"),
     )
-    df = df.select("*", wf.variable_extreme("close", "k", w).alias("vmax"))
     df = wf.bars_since(df, F.col("close") > 11, w, "since_hot")
     df = wf.bars_since_first(df, F.col("close") > 11, 5, w, "since_first")
     df = wf.streak_length(df, F.col("close") > F.lag("close").over(w), w, "run")
@@ -285,9 +283,8 @@ def test_window_primitives(spark, bars):
                 bl, bh = max(lo[i - 2:i + 1]), min(h[i - 2:i + 1])
                 assert (r.band.low, r.band.high) == ((bl, bh) if bl <= bh else (0.0, 0.0))
                 assert r.chg2 == pytest.approx((c[i] - c[i - 2]) / c[i - 2])
-                assert r.vmax == max(c[i - 2:i + 1])
             else:
-                assert r.band is None and r.vmax is None
+                assert r.band is None
             hot = [j for j in range(i + 1) if c[j] > 11]
             assert r.since_hot == (i - hot[-1] if hot else i + 1)
             in_frame = [j for j in range(max(0, i - 4), i + 1) if c[j] > 11]

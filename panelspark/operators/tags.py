@@ -86,22 +86,46 @@ def apply_tag_changes(current: DataFrame, changes: DataFrame, keep_current: bool
     )
 
 
+def replay_tag_events(start: DataFrame, events: DataFrame, main_of_sub: dict[str, str], deleted: str) -> DataFrame:
+    """Every security's tags after a series of changes.
+
+    ``start`` has ``sec_code, main_tag``; ``events`` has ``sec_code, kind`` (main
+    or sub), ``tag`` and a sortable ``at``. A main tag becomes active and joins
+    the end of ``main_tags`` unless it is there; a sub tag becomes the active
+    one. Then active sub tags listed in ``main_of_sub`` apply their main tag,
+    and ``deleted`` leaves every list; where it was active, the first tag left
+    takes over. A security's events are summed up by tag, never held as a whole.
+    """
+    initial = start.select("sec_code", "main_tag", F.lit(0).alias("phase"), F.lit(None).cast(events.schema["at"].dataType).alias("at"))
+    changes = events.join(start.select("sec_code"), "sec_code", "left_semi")
+    subs = changes.where("kind = 'sub'").groupBy("sec_code").agg(F.max_by("tag", F.struct("at", "tag")).alias("sub_tag"))
+    parent = F.coalesce(*(F.when(F.col("sub_tag") == sub, F.lit(main)) for sub, main in main_of_sub.items()), F.lit(None).cast("string"))
+    derived = subs.select("sec_code", parent.alias("main_tag"), F.lit(2).alias("phase"), F.lit(None).cast(events.schema["at"].dataType).alias("at")).where("main_tag is not null")
+    applied = initial.unionByName(changes.where("kind = 'main'").select("sec_code", F.col("tag").alias("main_tag"), F.lit(1).alias("phase"), "at")).unionByName(derived)
+    when = F.struct("phase", "at")
+    tags = applied.groupBy("sec_code", "main_tag").agg(F.min(when).alias("first"), F.max(when).alias("last"))
+    lists = tags.groupBy("sec_code").agg(F.max_by("main_tag", "last").alias("active"), F.sort_array(F.collect_list(F.struct("first", "main_tag"))).alias("held"))
+    left = F.filter(F.transform("held", lambda h: h["main_tag"]), lambda t: t != deleted)
+    return lists.join(subs, "sec_code", "left").select(
+        "sec_code", F.when(F.col("active") == deleted, F.get(left, F.lit(0))).otherwise(F.col("active")).alias("main_tag"), "sub_tag", left.alias("main_tags"))
+
+
 def fuzzy_match(aliases: DataFrame, catalogue: DataFrame, min_shared: int = 2) -> DataFrame:
     """Match each alias to the catalogue tag sharing the most distinct
-    characters (ties by tag), at least ``min_shared``; other aliases become
+    characters (ties by tag), at least ``min_shared`` (2 or more); other aliases become
     new tags named after themselves.
 
-    Aliases and tags are exploded into distinct characters and joined on
-    the character; the catalogue is small and bounded (a tag list), so its
-    side is broadcast. Aliases have column ``alias``, the catalogue ``tag``."""
-    def chars(df: DataFrame, col: str) -> DataFrame:
-        return df.select(col, F.explode(F.array_distinct(F.split(F.lower(F.col(col)), ""))).alias("ch")).where(
-            F.trim("ch") != ""
-        )
-
-    shared = chars(aliases, "alias").join(F.broadcast(chars(catalogue, "tag")), "ch").groupBy("alias", "tag").agg(
-        F.count(F.lit(1)).alias("shared")
-    )
+    Each side is indexed by the pairs of its distinct characters, so only
+    strings that share two or more ever meet. Aliases have column ``alias``, the
+    catalogue ``tag``."""
+    def pairs(df: DataFrame, col: str) -> DataFrame:
+        letters = F.array_sort(F.filter(F.array_distinct(F.split(F.lower(F.col(col)), "")), lambda c: F.trim(c) != ""))
+        both = F.flatten(F.transform("letters", lambda c, i: F.transform(F.slice("letters", i + 2, F.size("letters")), lambda d: F.concat(c, d))))
+        return df.select(col).distinct().withColumn("letters", letters).select(col, F.col("letters").alias(f"{col}_letters"), F.explode(both).alias("pair"))
+
+    met = pairs(aliases, "alias").join(pairs(catalogue, "tag"), "pair").groupBy("alias", "tag").agg(
+        F.first("alias_letters").alias("a"), F.first("tag_letters").alias("b"))
+    shared = met.select("alias", "tag", F.size(F.array_intersect("a", "b")).cast("bigint").alias("shared"))
     best = shared.withColumn(
         "r", F.row_number().over(Window.partitionBy("alias").orderBy(F.desc("shared"), "tag"))
     ).where((F.col("r") == 1) & (F.col("shared") >= min_shared))
@@ -219,7 +243,7 @@ def main_from_sub(active_sub: DataFrame, relation: DataFrame) -> DataFrame:
     """Re-derive each security's main tag from its active sub tag
     (sec_code, tag) through ``relation``; unknown sub tags give 'other'."""
     rel = relation.select(F.col("sub_tag").alias("tag"), "main_tag")
-    return active_sub.join(F.broadcast(rel), "tag", "left").select("sec_code", F.coalesce("main_tag", F.lit("other")).alias("tag"))
+    return active_sub.join(rel, "tag", "left").select("sec_code", F.coalesce("main_tag", F.lit("other")).alias("tag"))
 
 
 def tag_options(tags: DataFrame, catalogue: DataFrame, sec_code: str) -> DataFrame:

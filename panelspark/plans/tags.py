@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.functions.symbols import normalize_code
 from panelspark.operators import stats
 from panelspark.operators import tags as tg
 from panelspark.plans.inputs import clean_bars, master, raw
+from panelspark.session import work_dir
 from panelspark.sources import ingest
 
 
@@ -47,3 +51,25 @@ def fuzzy_tag_join(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("alias").isNotNull()
     ).distinct()
     return tg.fuzzy_match(aliases, catalogue)
+
+
+def tag_events(news: DataFrame) -> DataFrame:
+    """``sec_code, kind, tag, at``: the tags that articles suggest for the stocks they name, in order of publication.
+
+    An article counts once, by its row with the smallest code."""
+    articles = news.groupBy("news_id").agg(F.min_by(F.struct("published_at", "up"), F.struct("sec_code", "published_at")).alias("n"))
+    items = articles.select("news_id", "n.published_at", F.posexplode("n.up").alias("place", "item"))
+    kind = F.when(F.col("item.tag_type") == "main_tag", "main").when(F.col("item.tag_type") == "sub_tag", "sub")
+    named = items.select(kind.alias("kind"), F.col("item.tag").alias("tag"), F.struct("published_at", "news_id", "place").alias("at"), F.explode("item.stocks").alias("stock"))
+    return named.where("kind is not null and tag is not null and stock.sec_code is not null").select(normalize_code("stock.sec_code").alias("sec_code"), "kind", "tag", "at")
+
+
+def tag_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every security's theme tags: its industry, then what the news suggested, with 'Chips' taken out of use.
+
+    The tag table is written and read back."""
+    start = master(spark, data_dir).select("sec_code", F.coalesce("industry", F.lit("other")).alias("main_tag"))
+    tags = tg.replay_tag_events(start, tag_events(raw(spark, data_dir, "news")), {"Solar": "Energy", "Vaccines": "Health"}, "Chips")
+    path = os.path.join(work_dir(spark, "tag_upkeep"), "tags")
+    tags.write.parquet(path)
+    return spark.read.schema(tags.schema).parquet(path)

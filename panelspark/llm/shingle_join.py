@@ -35,7 +35,7 @@ from panelspark.llm.words import find_words, mix, shingles, text_blocks
 
 KEYS = 2  #: groups that each document is put into
 GROUP = 2048  #: most documents in a group, and sets in a block of a frequent shingle
-CELLS = 1 << 20
+SAMPLED = 3 << 61  #: shingle hashes below this, 3 of 8, are counted to find possible copies
 ORDER_CELLS = 1 << 22
 BITS = 1024  #: parity bits of a set
 _MANY = np.uint32(0xFFFFFFFF)
@@ -62,8 +62,7 @@ def set_names(found: np.ndarray, first: np.ndarray) -> np.ndarray:
 def possible_copies(docs: DataFrame, width: int, lack: float) -> DataFrame:
     """``doc_id`` of all documents with a share of at most ``lack`` of shingles found in no other set.
 
-    Only hashes of the lower half are counted, which finds too many rather
-    than too few. Shingles that several texts of a batch share travel once.
+    Only 3 of 8 hashes are counted, which finds too many rather than too few. Shingles that several texts of a batch share travel once.
     """
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = "part int, batch long, head boolean, a binary, b binary, c binary"
@@ -76,7 +75,7 @@ def possible_copies(docs: DataFrame, width: int, lack: float) -> DataFrame:
                 found, first = distinct_shingles(data, offsets, width)
                 name = set_names(found, first).view(np.uint64).astype(np.uint32)
                 doc = np.repeat(np.arange(len(first) - 1, dtype=np.uint32), np.diff(first))
-                low = found < np.uint64(1 << 63)
+                low = found < np.uint64(SAMPLED)
                 found, doc = found[low], doc[low]
                 order = np.argsort(found, kind="stable")
                 found, doc = found[order], doc[order]
@@ -125,37 +124,61 @@ def possible_copies(docs: DataFrame, width: int, lack: float) -> DataFrame:
     return sent.groupBy("part").applyInPandas(count, schema).groupBy("batch").applyInPandas(choose, "doc_id long")
 
 
+def pack_tokens(tokens: np.ndarray) -> bytes:
+    """The upper 48 bits of each sorted shingle hash. For two sets of n and m shingles, a false match has a chance of n * m / 2**48."""
+    return np.ascontiguousarray((tokens >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+
+
+def unpack_tokens(packed: bytes) -> np.ndarray:
+    whole = np.zeros((len(packed) // 6, 8), np.uint8)
+    whole[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return whole.view(np.uint64).ravel()
+
+
+def id_filter(ids: DataFrame, documents: int) -> np.ndarray:
+    """Bits that say which cells of a hash table hold one of ``ids``: 16 to 32 per document, at most 32 MB in all."""
+    cells = 1 << min(max((16 * documents).bit_length(), 18), 28)
+    piece = 1 << 15  # what one bitmap holds
+    cell = cell_of("doc_id", cells)
+    found = ids.groupBy((cell / piece).cast("int").alias("piece")).agg(F.bitmap_construct_agg((cell % piece).cast("long")).alias("bits"))
+    marks = np.zeros((cells // piece, piece // 8), np.uint8)
+    for row in found.toLocalIterator():
+        marks[row["piece"]] = np.frombuffer(row["bits"], np.uint8)
+    return marks.ravel()
+
+
 def shingle_sets(docs: DataFrame, wanted: np.ndarray, width: int) -> DataFrame:
-    """``doc_id, n_shingles, node`` of all documents, with the set itself where ``wanted`` holds the id's cell.
+    """``doc_id, n_shingles, node`` of all documents, with the set itself where the bits of ``wanted`` hold the id's cell.
 
     The set comes with ``keys`` (its smallest members under several orders)
     and ``bits`` (the parity of its members in a few cells).
     """
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
     schema = "doc_id long, n_shingles long, node long, tokens binary, keys array<long>, bits binary"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mark = np.unpackbits(shared.value).astype(bool)
+        marks = shared.value
         for batch in batches:
             cell = batch["cell"].to_numpy(zero_copy_only=False)
+            listed = (marks[cell >> 3] >> (cell & 7) & 1).astype(bool)
             for rows, data, offsets in text_blocks(batch["text"]):
                 found, first = distinct_shingles(data, offsets, width)
                 size, name = np.diff(first), set_names(found, first)
                 tokens, keys, bits = [None] * len(size), [None] * len(size), [None] * len(size)
-                for i in np.flatnonzero(mark[cell[rows]] & (size > 0)):
+                for i in np.flatnonzero(listed[rows] & (size > 0)):
                     own = found[first[i]:first[i + 1]]
-                    tokens[i] = own.tobytes()
+                    tokens[i] = pack_tokens(own)
                     keys[i] = [int(mix(own * np.uint64(2 * k + 1)).min().view(np.int64)) for k in range(KEYS)]
                     bits[i] = np.packbits(np.bincount((own % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1).tobytes()
                 some = batch.slice(rows.start, rows.stop - rows.start)
                 yield pa.RecordBatch.from_arrays([some["doc_id"], pa.array(size, pa.int64()), pa.array(name, mask=size == 0), pa.array(tokens, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
                                                  ["doc_id", "n_shingles", "node", "tokens", "keys", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text", cell_of("doc_id").alias("cell")).mapInArrow(read, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text", cell_of("doc_id", 8 * len(wanted)).alias("cell")).mapInArrow(read, schema)
 
 
-def cell_of(column: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(CELLS)).cast("int")
+def cell_of(column: str, cells: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(cells)).cast("int")
 
 
 def similar(both: np.ndarray, one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
@@ -198,7 +221,7 @@ def group_links(sets: DataFrame, percent: int) -> DataFrame:
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["later", "node"])
-        return pd.DataFrame(link_group(rows["node"].to_numpy(), [np.frombuffer(x, np.uint64) for x in rows["tokens"]], percent), columns=["a", "b"])
+        return pd.DataFrame(link_group(rows["node"].to_numpy(), [unpack_tokens(x) for x in rows["tokens"]], percent), columns=["a", "b"])
 
     return placed.join(sets.select("node", "tokens"), "node").groupBy("key", "part").applyInPandas(link, "a long, b long")
 
@@ -214,7 +237,7 @@ def common_cells(sets: DataFrame) -> np.ndarray:
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(ORDER_CELLS, np.int64)
         for batch in batches:
-            every = np.frombuffer(b"".join(batch["tokens"]), np.uint64)
+            every = unpack_tokens(b"".join(batch["tokens"]))
             total += np.bincount((every % np.uint64(ORDER_CELLS)).astype(np.int64), minlength=ORDER_CELLS)
         if total.any():
             yield pd.DataFrame({"piece": range(pieces), "counts": [x.tobytes() for x in np.minimum(total, 65_535).astype(np.uint16).reshape(pieces, -1)]})
@@ -242,17 +265,17 @@ def token_groups(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            node, group, parts = batch["node"].to_numpy(), batch["group"].to_numpy(), []
+            node, parts = batch["node"].to_numpy(), []
             for tokens in batch["tokens"]:
-                own = np.frombuffer(tokens.as_buffer(), np.uint64)
+                own = unpack_tokens(tokens.as_py())
                 length = len(own) - -(-percent * len(own) // 100) + 1
                 parts.append(own[np.lexsort((own, common.value[(own % np.uint64(ORDER_CELLS)).astype(np.int64)]))[:length]])
             counts = [len(p) for p in parts]
             if counts:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts).view(np.int64)), pa.array(np.repeat(node, counts)), pa.array(np.repeat(group, counts))], ["token", "node", "group"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts).view(np.int64)), pa.array(np.repeat(node, counts))], ["token", "node"])
 
-    grouped = sets.join(classes, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    matrix = grouped.select("node", "group", "tokens").mapInArrow(rarest, "token long, node long, group long")
+    listed = sets.select("node", "tokens").mapInArrow(rarest, "token long, node long")
+    matrix = listed.join(classes, "node", "left").select("token", "node", F.coalesce("component", "node").alias("group"))
     between = matrix.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("rows")).where("low < high").select("token", "rows")
     return matrix.drop("group").join(between, "token").join(sets.select("node", "n", "bits"), "node")
 
@@ -328,7 +351,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            one, other = ([np.frombuffer(x, np.uint64) for x in batch[c]] for c in ("one", "other"))
+            one, other = ([unpack_tokens(x) for x in batch[c]] for c in ("one", "other"))
             both = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(one, other)], np.int64)
             size = lambda sets: np.array([len(s) for s in sets], np.int64)
             yield batch.loc[similar(both, size(one), size(other), percent), ["a", "b"]]
@@ -347,8 +370,7 @@ def duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     """
     spark = docs.sparkSession
     ship_package(spark)
-    wanted = np.zeros(CELLS, bool)
-    wanted[[r["cell"] for r in possible_copies(docs, width, 1 - percent / 100).select(cell_of("doc_id").alias("cell")).distinct().collect()]] = True  # at most CELLS
+    wanted = id_filter(possible_copies(docs, width, 1 - percent / 100), docs.count())
     every = stored(shingle_sets(docs, wanted, width), "shingle-sets")
     sets = stored(every.where("tokens is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("tokens").alias("tokens"), F.first("keys").alias("keys"), F.first("bits").alias("bits")), "distinct-sets")
     links = stored(group_links(sets, percent), "group-links")

@@ -40,7 +40,7 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a curriculum over all sources takes of each document."""
     mixed = mixing.mix_sources(table(spark, data_dir, "documents").select("doc_id", "source", "text"))
     taken = F.aggregate("passes", F.lit(0).cast("long"), lambda a, x: a + x["words"])
-    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), F.get("passes", F.lit(0))["position"].alias("position")).repartitionByRange("position").sortWithinPartitions("position")
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), F.get("passes", F.lit(0))["position"].alias("position")).repartitionByRange("position", F.xxhash64("doc_id")).sortWithinPartitions("position")  # the hash deals out documents without a position
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,8 +54,16 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token sequences of 2048, as pieces of documents with their ids."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Token sequences of 2048, as pieces of documents with their ids.
+
+    ``docs`` is read from files, whose numbers and rows hold the order that the
+    source mix gave them. Sequences are filled and numbered in that order; those
+    made of what was left over at the end of each task come last.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    placed = docs.select("doc_id", "text", part.alias("_part"), F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    ordered = placed.repartitionByRange("_part", "_file", "_row").sortWithinPartitions("_part", "_file", "_row")
+    return packing.pack_documents(ordered, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 STAGES = [("quality classifier", keep_good), ("near-duplicates", keep_one_of_each), ("personal data", hide_personal_data), ("source mix", mix), ("packing", pack)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.operators import ledger as lg
+from panelspark.operators import trips
 from panelspark.plans.inputs import clean_bars, raw
 from panelspark.plans.market import _numbered_calendar
 from panelspark.sources import ingest
@@ -44,3 +45,8 @@ def ledger_equity(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long position-days at or past take-profit (+20%) or stop-loss (-10%)."""
     return lg.breaches(_daily(spark, data_dir))
+
+
+def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's trades from opening to closing, with their return and best and worst point."""
+    return trips.round_trips(_positions(spark, data_dir), clean_bars(spark, data_dir))

@@ -213,12 +213,15 @@ def test_components_of_chains_and_stars(spark):
 # neighbours
 
 
-def test_neighbours_have_recall_and_exact_scores(spark):
+@pytest.mark.parametrize("limits", [{}, {"block_rows": 100}, {"block_rows": 100, "sample_rows": 4}], ids=["one region", "regions", "regions in parts"])
+def test_neighbours_have_recall_and_exact_scores(spark, limits):
     base = np.random.default_rng(4).standard_normal((1500, 16)).round(3)
     base[40:60] = base[7]
-    rows = [(i, v.tolist()) for i, v in enumerate(base)] + [(2000, None), (2100, [0.0] * 16), (2200, [float("nan")] * 16), (2300, [1.0] * 3), (2400, [None] * 16)]
+    rows = [(i, v.tolist()) for i, v in enumerate(base)] + [(2000, None), (2100, [0.0] * 16), (2200, [float("nan")] * 16), (2300, [1.0] * 3), (2400, [None] * 16), (2500, [1.0, 2.0]), (2501, [1.0, 5.0]), (2502, [1.0, 2.5])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    found = neighbours.search(vectors, vectors.where("vec_id % 50 = 0")).collect()
+    found = neighbours.search(vectors, vectors.where("vec_id % 50 = 0"), **limits).collect()
+    # a vector meets those of its length
+    assert [(r["rank"], r.vec_id, r.score) for r in found if r.query_id == 2500] == [(1, 2502, 0.5), (2, 2501, 3.0)]
     hits = 0
     for q in range(0, 1500, 50):
         away = np.sqrt(((base - base[q]) ** 2).sum(1))
@@ -226,7 +229,7 @@ def test_neighbours_have_recall_and_exact_scores(spark):
         mine = sorted((r for r in found if r.query_id == q), key=lambda r: r["rank"])
         assert [r["rank"] for r in mine] == list(range(1, 11)) and all(abs(r.score - away[r.vec_id]) < 1e-12 for r in mine)
         hits += len({r.vec_id for r in mine} & set(exact))
-    assert hits >= 0.9 * 300 and {r.query_id for r in found} == set(range(0, 1500, 50))
+    assert hits >= 0.9 * 300 and {r.query_id for r in found} == {*range(0, 1500, 50), 2500}
     assert neighbours.search(vectors.limit(0), vectors.limit(0)).count() == 0
     assert neighbours.search(vectors.where("vec_id < 3"), vectors.where("vec_id = 0")).count() == 2
 

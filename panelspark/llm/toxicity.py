@@ -63,15 +63,17 @@ class ToxicityModel:
         return np.where(words.counts > 0, out, 0.0)
 
 
-def fit_nnpu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 60, rate: float = 1.0, l1: float = 1.5e-3) -> tuple[np.ndarray, float]:
+def fit_nnpu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 100, rate: float = 0.5, noise: float = 0.03) -> tuple[np.ndarray, float]:
     """Weights and bias of least non-negative positive-unlabelled logistic risk.
 
     ``positive`` and ``unlabelled`` list the columns present in each document,
     ``prior`` is the share of positives among the unlabelled. Without positive
     or unlabelled rows the model always scores the prior. A first fit under an
-    ``l1`` penalty picks the columns, a second one without it sets their weights.
+    absolute penalty picks the columns, a second one without it sets their weights.
+    The penalty is ``noise`` over the root of the number of positives, as chance
+    moves a column's slope more where there are few of them.
     """
-    size = 1 << BITS
+    size, l1 = 1 << BITS, noise / np.sqrt(max(len(positive), 1))
     prior = min(max(prior, 1e-3), 0.5)
     w, b = np.zeros(size), float(np.log(prior / (1 - prior)))
     if not positive or not unlabelled:

@@ -280,7 +280,7 @@ def test_classifiers_on_held_out_labels(spark, odd_docs, no_docs):
     assert np.mean([a == b for a, b in seen]) >= 0.97
     toxic = toxicity.train_toxicity(docs.where(f"{apart} <> 0"), labels.where(f"{apart} <> 0 and toxic = 1"), 0.1)
     seen = [(truth[r.doc_id].toxic, r.score >= 0.5) for r in toxicity.score_toxicity(docs, toxic, ["doc_id"]).collect() if r.doc_id in truth and held_out(r.doc_id)]
-    assert np.mean([b for a, b in seen if a]) >= 0.6 and np.mean([b for a, b in seen if not a]) <= 0.02
+    assert np.mean([b for a, b in seen if a]) >= 0.7 and np.mean([b for a, b in seen if not a]) <= 0.02
     for scored in (quality_model.score_quality(odd_docs, quality, odd_docs.columns), toxicity.score_toxicity(odd_docs, toxic, odd_docs.columns)):
         rows = scored.collect()
         assert len(rows) == odd_docs.count() and all(0 <= r.score <= 1 for r in rows) and all(r.score == 0 for r in rows if not (r.text or "").strip())

@@ -11,8 +11,6 @@ from __future__ import annotations
 import base64
 import json
 import re
-import sys
-from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -25,7 +23,6 @@ from pyspark.sql import functions as F
 from panelspark.llm.session import ship_package, stored
 
 PIECE = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long, open boolean"
-_INSIDE_BLANKS = re.compile(r"\s (?=\s|\Z)")
 # How byte-level tokenizers of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _encoders: dict[tuple, Encoder] = {}
@@ -34,19 +31,17 @@ _encoders: dict[tuple, Encoder] = {}
 class Encoder:
     """Token ids of whole texts as little-endian 32-bit bytes.
 
-    A byte-level tokenizer never merges across a space before a word, so words
-    are encoded once and looked up afterwards. Texts where a space stands
-    among other white space are encoded whole. Strings of ``added`` tokens stand
-    for their id wherever they occur, and the text around them is encoded apart.
+    Strings of ``added`` tokens stand for their id wherever they occur, and the
+    text around them is encoded apart.
     """
 
-    def __init__(self, ranks: str, pattern: str, end_id: int, added: dict[str, int], most_words: int = 400_000):
+    def __init__(self, ranks: str, pattern: str, end_id: int, added: dict[str, int]):
         import tiktoken
 
         merges = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
-        self.encode = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={}).encode_ordinary
-        self.end, self.most, self.words = _bytes([end_id]), most_words, {}
-        self.added = {text: _bytes([token]) for text, token in added.items()}
+        self.encode = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={}).encode_to_numpy
+        self.end = end_id.to_bytes(4, "little")
+        self.added = {text: token.to_bytes(4, "little") for text, token in added.items()}
         self.cut = re.compile("(" + ("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)") + ")")
 
     def __call__(self, text: str) -> bytes:
@@ -55,22 +50,7 @@ class Encoder:
 
     def plain(self, text: str) -> bytes:
         """Ids of a text without added tokens."""
-        if _INSIDE_BLANKS.search(text):
-            return _bytes(self.encode(text))
-        first, *rest = text.split(" ")
-        known = self.words
-        if len(known) > self.most:
-            known.clear()
-        for word in set(rest).difference(known):
-            known[word] = _bytes(self.encode(" " + word))
-        return b"".join([_bytes(self.encode(first)), *map(known.__getitem__, rest)])
-
-
-def _bytes(ids: list[int]) -> bytes:
-    packed = array("I", ids)
-    if sys.byteorder == "big":
-        packed.byteswap()
-    return packed.tobytes()
+        return self.encode(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
 
 
 def added_tokens(tokenizer_path: Path) -> dict[str, int]:

@@ -11,10 +11,8 @@ from __future__ import annotations
 
 import datetime
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,16 +32,16 @@ QUOTE_SCHEMA = (
     "msg_offset bigint, kind string, sec_code string, quote_time timestamp_ntz, price double, "
     "volume double, bid1 double, ask1 double, published_at timestamp_ntz"
 )
+FEED_SCHEMA = QUOTE_SCHEMA + ", payload string, reason string, payload_hash bigint, table string, batch_id int"
 _QUOTE = "struct<quote_time: timestamp_ntz, msg_offset: bigint, price: double>"
 SPAN_SCHEMA = f"sec_code string, start timestamp_ntz, first {_QUOTE}, last {_QUOTE}, high double, low double, quotes bigint, last_volume double"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _local_time(t: Column) -> Column:
     """'YYYYMMDD HH:MM:SS' as naive local time, or all-digit epoch
     milliseconds (UTC) shifted to UTC+8; anything else is null."""
     m = r"^(\d{4})(\d{2})(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-    parts = [F.regexp_extract(t, m, i).try_cast("int") for i in range(1, 7)]
+    parts = [F.substring(t, at, length).try_cast("int") for at, length in ((1, 4), (5, 2), (7, 2), (10, 2), (13, 2), (16, 2))]
     text = F.when(
         t.rlike(m),
         F.try_make_timestamp_ntz(*parts[:5], parts[5].cast("decimal(16,6)")),
@@ -63,8 +61,13 @@ def _number(c: Column) -> Column:
     return F.when(~F.isnan(x), x)
 
 
+def _once(value: Column) -> Column:
+    """``value`` as a generated column, so that filters on what is derived from it do not compute it again."""
+    return F.explode(F.array(value))
+
+
 def parse_quotes(feed: DataFrame) -> DataFrame:
-    """Parse every message; adds ``reason`` (null for a valid quote).
+    """Parse every message, once; adds ``reason`` (null for a valid quote).
 
     A message is bad if its payload does not parse as a JSON object, lacks
     ``code`` or ``t``, or its price is not a positive number (numeric
@@ -73,9 +76,9 @@ def parse_quotes(feed: DataFrame) -> DataFrame:
     j = F.from_json(
         "payload", PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
     )
-    df = feed.select("msg_offset", "payload", "published_at", j.alias("j"))
-    price = _number(F.col("j.p"))
-    qt = _local_time(F.trim(F.col("j.t")))
+    df = feed.select("msg_offset", "payload", "published_at", _once(j).alias("j"))
+    df = df.select("*", _once(F.struct(_number(F.col("j.p")).alias("price"), _local_time(F.trim(F.col("j.t"))).alias("time"))).alias("read"))
+    price, qt = F.col("read.price"), F.col("read.time")
     parsed_ok = F.col("j").isNotNull() & F.col("j._corrupt").isNull()
     reason = (
         F.when(~parsed_ok, F.lit("unparsable"))
@@ -237,32 +240,29 @@ def quote_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parqu
     return reader.parquet(source_dir)
 
 
-def _rocksdb(spark: SparkSession) -> None:
-    """Keep the state of streams started from here on in RocksDB, outside the executors' heap."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-
-
-def first_deliveries(quotes: DataFrame) -> DataFrame:
-    """Of a stream of parsed quotes, those whose payload did not come before.
+def first_deliveries(parsed: DataFrame) -> DataFrame:
+    """One row per valid payload, that of its earliest offset, and every bad message.
 
-    Equal payloads agree in security and time, so each security and hour keeps
-    the hashes of its own payloads as state: 8 bytes a quote, of which a batch
-    only reads the hours that it brings quotes of. Of equal payloads in one
-    batch the earliest offset stays.
+    Payloads are compared by hash and quote time, so a valid quote's payload
+    need not travel; ``payload_hash`` is null for bad messages.
     """
-    names = [*QUOTE_COLUMNS]
-    hour = F.date_trunc("hour", "quote_time").cast("string")
-    keyed = quotes.select(*names, F.xxhash64("payload").alias("_hash"), F.coalesce(hour, F.lit("")).alias("_hour"), F.coalesce("sec_code", F.lit("")).alias("_code"))
+    valid = F.col("reason").isNull()
+    rest = [c for c in parsed.columns if c not in ("msg_offset", "payload", "quote_time")]
+    keyed = parsed.select(
+        F.when(valid, F.xxhash64("payload")).alias("payload_hash"), "quote_time", F.when(~valid, F.col("msg_offset")).alias("_bad"),
+        F.struct("msg_offset", *rest, F.when(~valid, F.col("payload")).alias("payload")).alias("m"),
+    )
+    return keyed.groupBy("payload_hash", "quote_time", "_bad").agg(F.min("m").alias("m")).select("m.*", "quote_time", "payload_hash")
 
-    def unseen(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches)).sort_values("msg_offset").drop_duplicates("_hash")
-        known = np.frombuffer(state.get[0], np.int64) if state.exists else np.zeros(0, np.int64)
-        rows = rows[~np.isin(rows["_hash"].to_numpy(), known)]
-        state.update((np.r_[known, rows["_hash"].to_numpy()].tobytes(),))
-        yield rows[names]
 
-    schema = quotes.select(*names).schema
-    return keyed.groupBy("_code", "_hour").applyInPandasWithState(unseen, schema, "hashes binary", "append", "NoTimeout")
+def _not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` without the quotes whose payload is already ``stored``; per day
+    of ``rows``, only the stored quotes between its first and last are read."""
+    spans = rows.where(F.col("quote_time").isNotNull()).groupBy(F.to_date("quote_time")).agg(F.min("quote_time").alias("first"), F.max("quote_time").alias("last")).collect()
+    near = F.lit(False)
+    for s in spans:
+        near = near | F.col("quote_time").between(F.lit(s["first"]).cast("timestamp_ntz"), F.lit(s["last"]).cast("timestamp_ntz"))
+    return rows.join(stored.where(near).select("payload_hash", "quote_time"), ["payload_hash", "quote_time"], "left_anti")
 
 
 def run_quote_ingest(
@@ -271,24 +271,25 @@ def run_quote_ingest(
     """Parse the feed stream, quarantine bad messages and append valid quotes,
     each once, to one table per kind, until the source is drained.
 
-    Which payloads came before is keyed state, so a batch costs no more as the
-    tables grow. Output folders are named by batch id and overwritten on retry.
+    The tables are folders of ``<out_root>/feed``: ``stock``, ``index`` and
+    ``quarantine``. A batch writes all three in one pass, into folders named by
+    its id that a retry replaces. What earlier batches stored tells which
+    payloads came before.
     """
-    _rocksdb(spark)
-    parsed = parse_quotes(quote_stream(spark, source_dir, file_glob, max_files_per_trigger))
-    bad = parsed.where("reason is not null")
-    every = first_deliveries(parsed.where("reason is null")).unionByName(bad, allowMissingColumns=True)
+    tables = os.path.join(out_root, "feed")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.where("reason is not null").write.mode("overwrite").parquet(os.path.join(out_root, "quarantine", f"batch_id={batch_id}"))
-        for kind in ("stock", "index"):
-            batch.where((F.col("kind") == kind) & F.col("reason").isNull()).select(*QUOTE_COLUMNS).write.mode("overwrite").parquet(
-                os.path.join(out_root, f"quotes_{kind}", f"batch_id={batch_id}")
-            )
-        batch.unpersist()
+        rows = first_deliveries(batch)
+        if batch_id:
+            rows = rows.persist()
+        fresh = _not_stored(rows, _feed_tables(spark, out_root).where(F.col("batch_id") < batch_id)) if batch_id else rows
+        table = F.when(F.col("reason").isNull(), F.col("kind")).otherwise(F.lit("quarantine"))
+        fresh.withColumns({"table": table, "batch_id": F.lit(batch_id)}).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("table", "batch_id").parquet(tables)
+        rows.unpersist()
 
-    _drain(every, sink, checkpoint)
+    _drain(parse_quotes(quote_stream(spark, source_dir, file_glob, max_files_per_trigger)), sink, checkpoint)
 
 
 def _drain(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -296,9 +297,13 @@ def _drain(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint
     stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
+def _feed_tables(spark: SparkSession, out_root: str) -> DataFrame:
+    return spark.read.schema(FEED_SCHEMA).parquet(os.path.join(out_root, "feed"))
+
+
 def read_quote_table(spark: SparkSession, out_root: str, kind: str) -> DataFrame:
     """All committed batches of one kind's quote table."""
-    return spark.read.schema(QUOTE_SCHEMA).parquet(os.path.join(out_root, f"quotes_{kind}")).select(*QUOTE_COLUMNS)
+    return _feed_tables(spark, out_root).where(F.col("table") == kind).select(*QUOTE_COLUMNS)
 
 
 # Spans: the quotes of a security within a few minutes, summed up so that two
@@ -357,7 +362,8 @@ class SpanTable:
             if refreshed and days:
                 refreshed(days, batch_id)
 
-        _drain(self.spark.readStream.schema(QUOTE_SCHEMA + ", batch_id int").parquet(os.path.join(quotes_root, "quotes_stock")), sink, checkpoint)
+        stored = self.spark.readStream.schema(FEED_SCHEMA).parquet(os.path.join(quotes_root, "feed"))
+        _drain(stored.where(F.col("table") == "stock").select(*QUOTE_COLUMNS), sink, checkpoint)
 
 
 def as_minute_bars(spans: DataFrame) -> DataFrame:

@@ -237,3 +237,24 @@ def test_quote_feed_in_part_files_equals_one_file(spark, sf001):
     one, several = (streaming.quotes_stream_ingest(spark, folder) for folder in (sf001, parts))
     assert one.count() == several.count() > 0
     assert one.exceptAll(several.select(one.columns)).isEmpty()
+
+
+def test_messages_are_parsed_once_whatever_is_filtered(spark, sf001):
+    good = qs.parse_quotes(read_raw(spark, sf001, "quote_feed")).where("reason is null")
+    plan = good._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
+def test_bad_messages_all_reach_quarantine_and_quotes_come_once(spark):
+    """A made-up feed in two drops, with bad messages and redeliveries within a drop and across drops."""
+    root = tempfile.mkdtemp(prefix="bad-")
+    good = '{"code":"600000.SH","p":10.0,"t":"20250106 09:30:05"}'
+    index = '{"entity_type":"index","code":"000001.SH","p":"3000","t":"20250106 09:30:05"}'
+    for k, payloads in enumerate([["{broken", good, "{broken", good, index], [good, "{broken", index, good.replace("10.0", "10.5")]]):
+        rows = [(10 * k + i, "quotes", "", p, dt.datetime(2025, 1, 6, 10)) for i, p in enumerate(payloads)]
+        spark.createDataFrame(rows, "msg_offset long, topic string, msg_key string, payload string, published_at timestamp_ntz").write.parquet(f"{root}/drop{k}")
+        qs.run_quote_ingest(spark, f"{root}/drop*", f"{root}/out", f"{root}/ckpt")
+    kept = {table: sorted(r.msg_offset for r in qs.read_quote_table(spark, f"{root}/out", table).collect()) for table in ("stock", "index", "quarantine")}
+    assert kept == {"stock": [1, 13], "index": [4], "quarantine": [0, 2, 11]}
+    bad = spark.read.parquet(f"{root}/out/feed").where("table = 'quarantine'").select("payload", "reason").distinct().collect()
+    assert [tuple(r) for r in bad] == [("{broken", "unparsable")]

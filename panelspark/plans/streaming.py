@@ -42,13 +42,14 @@ def stream_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 def previous_closes(bars: DataFrame, days: DataFrame) -> DataFrame:
     """Per quote day, each security's clean close on the previous trading
     day of the bar calendar. Days are few, the calendar bounded."""
-    cal = bars.select("trade_date").distinct()
-    prev = days.join(F.broadcast(cal.withColumnRenamed("trade_date", "d")), F.col("d") < F.col("trade_date")).groupBy("trade_date").agg(
-        F.max("d").alias("prev_day")
+    cal = bars.select(F.col("trade_date").alias("prev_day")).distinct()
+    prev = days.join(F.broadcast(cal), F.col("prev_day") < F.col("trade_date")).groupBy("trade_date").agg(F.max("prev_day").alias("prev_day"))
+    known = prev.collect()  # as values, they let the scan skip all other days before any bar is cleaned
+    closes = bars.where(F.col("trade_date").isin([r["prev_day"] for r in known])).select(
+        F.col("trade_date").alias("prev_day"), "sec_code", F.col("close").alias("prev_close")
     )
-    return prev.join(
-        bars.select(F.col("trade_date").alias("prev_day"), "sec_code", F.col("close").alias("prev_close")), "prev_day"
-    ).select("sec_code", "trade_date", "prev_close")
+    prev = bars.sparkSession.createDataFrame(known, "trade_date date, prev_day date")
+    return closes.join(F.broadcast(prev), "prev_day").select("sec_code", "trade_date", "prev_close")
 
 
 def stream_movers(spark: SparkSession, data_dir: str) -> DataFrame:

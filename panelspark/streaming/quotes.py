@@ -244,15 +244,21 @@ def first_deliveries(parsed: DataFrame) -> DataFrame:
     """One row per valid payload, that of its earliest offset, and every bad message.
 
     Payloads are compared by hash and quote time, so a valid quote's payload
-    need not travel; ``payload_hash`` is null for bad messages.
+    need not travel; ``payload_hash`` is null for bad messages. All quotes of a
+    security's minute come out together and in order of time, which spares
+    whatever sums them up most of its sorting and shuffling. In return, all
+    deliveries of one payload meet in one task, which sorts them on disk if need be.
     """
     valid = F.col("reason").isNull()
-    rest = [c for c in parsed.columns if c not in ("msg_offset", "payload", "quote_time")]
+    rest = [c for c in parsed.columns if c not in ("msg_offset", "payload", "quote_time", "sec_code")]
     keyed = parsed.select(
-        F.when(valid, F.xxhash64("payload")).alias("payload_hash"), "quote_time", F.when(~valid, F.col("msg_offset")).alias("_bad"),
+        "sec_code", F.date_trunc("minute", "quote_time").alias("_minute"), "quote_time",
+        F.when(valid, F.xxhash64("payload")).alias("payload_hash"), F.when(~valid, F.col("msg_offset")).alias("_bad"),
         F.struct("msg_offset", *rest, F.when(~valid, F.col("payload")).alias("payload")).alias("m"),
     )
-    return keyed.groupBy("payload_hash", "quote_time", "_bad").agg(F.min("m").alias("m")).select("m.*", "quote_time", "payload_hash")
+    placed = keyed.repartition("sec_code", "_minute", "_bad")
+    first = placed.groupBy("sec_code", "_minute", "quote_time", "payload_hash", "_bad").agg(F.min("m").alias("m"))
+    return first.select("m.*", "sec_code", "quote_time", "payload_hash")
 
 
 def _not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -352,7 +358,12 @@ class SpanTable:
         parts = self._read("summaries", SPAN_SCHEMA + ", batch_id int, day date").where(F.col("batch_id") <= batch_id)
         days = [r["day"] for r in parts.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
         if days:
-            write_partitions(join_summaries(parts.where(F.col("day").isin(days))), os.path.join(self.root, "spans"), "day", ["sec_code", "start"])
+            touched = parts.where(F.col("day").isin(days))
+            known = [r["day"] for r in touched.where(F.col("batch_id") < batch_id).select("day").distinct().collect()]
+            spans = touched.where(~F.col("day").isin(known)).withColumnRenamed("batch_id", "revised")  # the only summary of a new day is whole
+            if known:
+                spans = spans.unionByName(join_summaries(touched.where(F.col("day").isin(known))))
+            write_partitions(spans, os.path.join(self.root, "spans"), "day", ["sec_code", "start"])
         return days
 
     def follow(self, quotes_root: str, checkpoint: str, refreshed: Callable[[list[datetime.date], int], None] | None = None) -> None:

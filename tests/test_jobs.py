@@ -258,3 +258,22 @@ def test_bad_messages_all_reach_quarantine_and_quotes_come_once(spark):
     assert kept == {"stock": [1, 13], "index": [4], "quarantine": [0, 2, 11]}
     bad = spark.read.parquet(f"{root}/out/feed").where("table = 'quarantine'").select("payload", "reason").distinct().collect()
     assert [tuple(r) for r in bad] == [("{broken", "unparsable")]
+
+
+def test_quotes_of_a_minute_are_shuffled_to_one_place_and_sorted_once(spark, sf001):
+    """So whatever sums up minutes finds the quotes of each side by side."""
+    plan = qs.first_deliveries(qs.parse_quotes(read_raw(spark, sf001, "quote_feed")))._jdf.queryExecution().executedPlan().toString()
+    above, _, below = plan.partition("Exchange hashpartitioning(sec_code")
+    assert "Aggregate" in above and below and "Sort" not in below and "Exchange" not in below
+
+
+def test_a_batch_may_bring_a_new_day_and_more_of_an_old_one(spark):
+    """A made-up feed in two drops; the second revises a bar of the first day and opens another day."""
+    root = tempfile.mkdtemp(prefix="days-")
+    for k, quotes in enumerate([[("06 09:30:05", 10.0), ("06 09:31:00", 10.2)], [("06 09:30:50", 9.5), ("07 09:30:01", 11.0), ("07 09:30:02", 12.0)]]):
+        rows = [(10 * k + i, "quotes.stock", "", f'{{"code":"600000.SH","p":{p},"t":"202501{t}"}}', dt.datetime(2025, 1, 7, 10)) for i, (t, p) in enumerate(quotes)]
+        spark.createDataFrame(rows, "msg_offset long, topic string, msg_key string, payload string, published_at timestamp_ntz").write.parquet(f"{root}/drop{k}")
+        qs.run_quote_ingest(spark, f"{root}/drop*", f"{root}/quotes", f"{root}/c0")
+        bars = qs.run_minute_bars(spark, f"{root}/quotes", f"{root}/bars", f"{root}/c1")
+    got = {(r.minute.day, r.minute.minute): (r.open, r.high, r.low, r.close, r.quotes) for r in bars.collect()}
+    assert got == {(6, 30): (10.0, 10.0, 9.5, 9.5, 2), (6, 31): (10.2, 10.2, 10.2, 10.2, 1), (7, 30): (11.0, 12.0, 11.0, 12.0, 2)}
